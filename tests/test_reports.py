@@ -60,3 +60,28 @@ def test_rate_report_has_one_scan_and_no_join(spark, small_dir):
     assert plan.count("FileScan") == 1 or plan.count("Scan parquet") == 1
     assert "Join" not in plan
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_exploration_suite_matches_sql(spark, request, which):
+    from punctuality.jobs.exploration import EXPLORATION_REPORT_SUITE_SQL, exploration_report_suite
+
+    base = request.getfixturevalue(which)
+    got = rows_of_spark(exploration_report_suite(spark, base))
+    ok, msg = same_rows(got, rows_of_duck(duck(base), EXPLORATION_REPORT_SUITE_SQL))
+    assert ok, msg
+
+
+def test_exploration_writes_each_report(spark, small_dir):
+    from punctuality.jobs.exploration import run_exploration
+    from punctuality.storage import new_run_dir
+
+    out = new_run_dir(spark, "exploration-test")
+    run_exploration(spark, f"{small_dir}/flight_records.parquet", out)
+    got = rows_of_spark(spark.read.parquet(f"{out}/report_carrier"))
+    ok, msg = same_rows(got, rows_of_spark(R.delay_rate_by_carrier(spark, small_dir)))
+    assert ok, msg
+    weekday = [r.DAY_OF_WEEK for r in spark.read.parquet(f"{out}/report_weekday").collect()]
+    assert weekday == sorted(weekday)
+    assert spark.read.parquet(f"{out}/cause_totals").count() == 1
+    assert spark.table("FlightData").count() == spark.read.parquet(f"{small_dir}/flight_records.parquet").count()
