@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from punctuality.operators.cleaning import completeness_counts as count_complete
 from punctuality.operators.cleaning import modelling_rows
+from punctuality.operators.layout import spread
 from punctuality.operators.records import latest_schedule
 from punctuality.plans import features as FT
 from punctuality.plans.models import (
@@ -130,31 +131,34 @@ def flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "flight_records")
 
 
-def prepare(spark: SparkSession, base_dir: str, preset: str) -> Examples:
-    """Modelling rows of `preset`, encoded with dictionaries fitted on all of them, then split."""
+def prepare(spark: SparkSession, base_dir: str, preset: str, keep: bool = False, vectors: bool = False) -> Examples:
+    """Modelling rows of `preset`, encoded with dictionaries fitted on all of them, then split.
+
+    With `keep=True` the encoded rows are persisted (memory, spilling to disk)
+    because the caller reads them several times; the caller unpersists them.
+    With `vectors=True` they also carry `features`, the MLlib vector.
+    """
     rows = spread(modelling_rows(flights(spark, base_dir), FT.MODEL_PRESET[preset]))
+    if keep:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     enc = FT.fit_encoding(rows, preset)
-    encoded = with_split(FT.encode(rows, enc)).select(
-        *FLIGHT_KEY, F.col(LABEL).alias("label"), "slots", "split"
+    encoded = with_split(FT.encode(rows, enc, vectors="features" if vectors else None)).select(
+        *FLIGHT_KEY, F.col(LABEL).alias("label"), "slots", *(["features"] if vectors else []), "split"
     )
+    if keep:
+        encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        encoded.count()
+        rows.unpersist()
     return Examples(enc, encoded)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's parallelism before iterative training.
+def per_flight(rows: DataFrame) -> DataFrame:
+    """One row per distinct flight, with `rows`, the number of its copies.
 
-    Large inputs arrive in many file splits already; a small input stored as
-    one file would otherwise train in a single task.
+    Copies of a flight are identical, so any copy's vector stands for all.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
-def per_flight(rows: DataFrame) -> DataFrame:
-    """One row per distinct flight, with `rows`, the number of its copies."""
-    return rows.groupBy(*FLIGHT_KEY, "label", "slots", "split").agg(F.count(F.lit(1)).alias("rows"))
+    extra = [F.first("features").alias("features")] if "features" in rows.columns else []
+    return rows.groupBy(*FLIGHT_KEY, "label", "slots", "split").agg(F.count(F.lit(1)).alias("rows"), *extra)
 
 
 def label_codes(rows: DataFrame) -> dict[str, float]:
@@ -297,8 +301,7 @@ def naive_bayes_confusion_counts(spark: SparkSession, base_dir: str) -> DataFram
 
 def _naive_bayes_job(spark: SparkSession, base_dir: str, preset: str, name: str) -> DataFrame:
     out = new_run_dir(spark, name)
-    ex = prepare(spark, base_dir, preset)
-    ex.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    ex = prepare(spark, base_dir, preset, keep=True)
     _, model = _fit_naive_bayes(ex)
     preds = _naive_bayes_predictions(ex, model)
     preds.select(*FLIGHT_KEY, "label", "prediction", "probability_delayed", "rows").write.mode("overwrite").parquet(
@@ -324,8 +327,8 @@ def naive_bayes_linear_features(spark: SparkSession, base_dir: str) -> DataFrame
 # ------------------------------------------------------------- tree models
 
 
-def _vectors(ex: Examples, codes: dict[str, float] | None = None) -> DataFrame:
-    out = ex.rows.withColumn("features", FT.to_vector(ex.size))
+def _labelled(ex: Examples, codes: dict[str, float] | None = None) -> DataFrame:
+    out = ex.rows
     if codes is not None:
         out = out.withColumn("indexed_label", indexed("label", codes))
     return out
@@ -351,13 +354,11 @@ def _tree_job(spark: SparkSession, base_dir: str, kind: str) -> tuple[str, DataF
     out = new_run_dir(spark, name)
     base = flights(spark, base_dir)
     count_complete(base, ("tree",)).write.mode("overwrite").parquet(f"{out}/completeness")
-    ex = prepare(spark, base_dir, "compact_tree")
+    ex = prepare(spark, base_dir, "compact_tree", keep=True, vectors=True)
     codes = label_codes(ex.rows)
-    data = _vectors(ex, codes).persist(StorageLevel.MEMORY_AND_DISK)
-    train = data.where(F.col("split") == "train")
+    train = _labelled(ex, codes).where(F.col("split") == "train")
     model = fit_decision_tree(train) if kind == "tree" else fit_random_forest(train)
-    test = per_flight(ex.rows.where(F.col("split") == "test"))
-    test = test.withColumn("features", FT.to_vector(ex.size)).withColumn("indexed_label", indexed("label", codes))
+    test = per_flight(ex.rows.where(F.col("split") == "test")).withColumn("indexed_label", indexed("label", codes))
     _tree_predictions(model, test, codes).write.mode("overwrite").parquet(f"{out}/predictions")
     tree_nodes(spark, model, f"{out}/model").write.mode("overwrite").parquet(f"{out}/nodes")
     train_rows = train.count()
@@ -365,7 +366,7 @@ def _tree_job(spark: SparkSession, base_dir: str, kind: str) -> tuple[str, DataF
     holdout_summary(preds, name, train_rows, label="indexed_label", prediction="predicted_index", weight="rows").write.mode(
         "overwrite"
     ).parquet(f"{out}/summary")
-    data.unpersist()
+    ex.rows.unpersist()
     return out, spark.read.parquet(f"{out}/summary")
 
 
@@ -411,13 +412,13 @@ def _logistic_job(spark: SparkSession, base_dir: str, name: str, reg: float, max
     out = new_run_dir(spark, name)
     base = flights(spark, base_dir)
     count_complete(base, ("linear",)).write.mode("overwrite").parquet(f"{out}/completeness")
-    ex = prepare(spark, base_dir, "linear")
-    data = _vectors(ex).persist(StorageLevel.MEMORY_AND_DISK)
+    ex = prepare(spark, base_dir, "linear", keep=True, vectors=True)
+    data = ex.rows
     train = data.where(F.col("split") == "train")
     split_sizes_df = data.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     split_sizes_df.write.mode("overwrite").parquet(f"{out}/split_counts")
     model = fit_logistic(train, reg=reg, max_iter=max_iter)
-    test = per_flight(ex.rows.where(F.col("split") == "test")).withColumn("features", FT.to_vector(ex.size))
+    test = per_flight(ex.rows.where(F.col("split") == "test"))
     model.transform(test).select(
         *FLIGHT_KEY, "label", "prediction", class_probability("probability", 1).alias("probability_delayed"), "rows"
     ).write.mode("overwrite").parquet(f"{out}/predictions")
@@ -427,7 +428,7 @@ def _logistic_job(spark: SparkSession, base_dir: str, name: str, reg: float, max
         "overwrite"
     ).parquet(f"{out}/summary")
     coefficients_table(spark, model).write.mode("overwrite").parquet(f"{out}/coefficients")
-    data.unpersist()
+    ex.rows.unpersist()
     return spark.read.parquet(f"{out}/summary")
 
 
@@ -443,8 +444,8 @@ def logistic_regression_light_reg(spark: SparkSession, base_dir: str) -> DataFra
 
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intercept and non-zero coefficients of the penalised logistic model on the training side."""
-    ex = prepare(spark, base_dir, "linear")
-    train = _vectors(ex).where(F.col("split") == "train")
+    ex = prepare(spark, base_dir, "linear", vectors=True)
+    train = ex.rows.where(F.col("split") == "train")
     return coefficients_table(spark, fit_logistic(train))
 
 
@@ -478,15 +479,11 @@ def score_schedule(spark: SparkSession, flights_df: DataFrame, schedule: DataFra
     """
     rows = spread(modelling_rows(flights_df, "tree"))
     enc = FT.fit_encoding(rows, "compact_tree")
-    encoded = FT.encode(rows, enc).select(F.col(LABEL).alias("label"), "slots")
+    encoded = FT.encode(rows, enc, vectors="features").select(F.col(LABEL).alias("label"), "features")
     codes = label_codes(encoded)
-    train = (
-        encoded.withColumn("features", FT.to_vector(enc.size))
-        .withColumn("indexed_label", indexed("label", codes))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    train = encoded.withColumn("indexed_label", indexed("label", codes)).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_decision_tree(train)
-    current = FT.encode(latest_schedule(schedule), enc).withColumn("features", FT.to_vector(enc.size))
+    current = FT.encode(latest_schedule(schedule), enc, vectors="features")
     one = codes.get("1.0")
     prob = class_probability("probability", int(one)) if one is not None else F.lit(0.0)
     scored = model.transform(current).select(

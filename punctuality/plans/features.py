@@ -14,20 +14,20 @@ one row per distinct value of its column, so it is small; it is joined back
 with a broadcast only after its size is checked. Vectors are kept sparse as
 an array of (slot, value) structs: the raw airport-id blocks are thousands of
 slots wide, and a dense form would multiply the data by that width. MLlib
-estimators get `SparseVector`s built from these arrays in Arrow batches.
+estimators get the same layout as sparse vectors from `OneHotEncoder` and
+`VectorAssembler`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from punctuality.operators.records import small_dimension
 from punctuality.schema import FLIGHT_KEY, LABEL
-from punctuality.storage import cut_lineage
 
 NUMBER, ONEHOT_INT, ONEHOT_INDEX = "number", "onehot_int", "onehot_index"
 
@@ -149,27 +149,34 @@ class Encoding:
 def fit_encoding(rows: DataFrame, preset: str) -> Encoding:
     """Fit a feature set on modelling rows: dictionaries, widths and offsets.
 
-    One aggregate finds the integer maxima; one grouped pass builds all
-    dictionaries; only a handful of widths return to the driver.
+    One grouped pass counts the values of every encoded column; the integer
+    maxima and the frequency codes both come from that small table, which is
+    kept (memory, spilling to disk) because every encode joins it. Only a
+    handful of widths return to the driver.
     """
     blocks = PRESETS[preset]
     idx_cols = [b.column for b in blocks if b.kind == ONEHOT_INDEX]
     int_cols = [b.column for b in blocks if b.kind == ONEHOT_INT]
     maxima: dict[str, int] = {}
-    if int_cols:
-        row = rows.agg(*[F.max(c).alias(c) for c in int_cols]).first()
-        maxima = {c: int(row[c] or 0) for c in int_cols}
-    codes = None
     counts: dict[str, int] = {}
-    if idx_cols:
-        codes = cut_lineage(dictionaries(rows, idx_cols))
-        counts = {r["column"]: r["k"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
+    codes = None
+    if idx_cols or int_cols:
+        values = value_counts(rows, idx_cols + int_cols).persist(StorageLevel.MEMORY_AND_DISK)
+        summary = values.groupBy("column").agg(F.count(F.lit(1)).alias("k"), F.max("num").alias("top")).collect()
+        maxima = {r["column"]: int(r["top"] or 0) for r in summary if r["column"] in int_cols}
+        counts = {r["column"]: r["k"] for r in summary if r["column"] in idx_cols}
+        if idx_cols:
+            codes = (
+                frequency_codes(values.where(F.col("column").isin(idx_cols)))
+                .select("column", "value", "code", "rows")
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
     fitted, offset = [], 0
     for b in blocks:
         if b.kind == NUMBER:
             width = 1
         elif b.kind == ONEHOT_INT:
-            width = maxima[b.column]
+            width = maxima.get(b.column, 0)
         else:
             width = max(counts.get(b.column, 0) - 1, 0)
         fitted.append(FittedBlock(b.column, b.kind, offset, width))
@@ -177,37 +184,97 @@ def fit_encoding(rows: DataFrame, preset: str) -> Encoding:
     return Encoding(preset, fitted, codes, offset, counts)
 
 
+# Dictionaries up to this many values are broadcast to the encoding tasks; the
+# fit has counted them, so the bound is checked without another pass.
+BROADCAST_CODES = 2_000_000
+
+
 def _code_lookup(df: DataFrame, enc: Encoding, column: str, alias: str) -> DataFrame:
     lookup = enc.codes.where(F.col("column") == column).select(
         F.col("value").alias(f"_{alias}_value"), F.col("code").alias(alias)
     )
-    lookup = small_dimension(lookup) if enc.code_counts.get(column, 0) <= 1_000_000 else lookup
+    if enc.code_counts.get(column, 0) <= BROADCAST_CODES:
+        lookup = F.broadcast(lookup)
     return df.join(lookup, df[column].cast("string") == F.col(f"_{alias}_value"), "left").drop(f"_{alias}_value")
 
 
-def encode(df: DataFrame, enc: Encoding, out: str = "slots") -> DataFrame:
+def positions(df: DataFrame, enc: Encoding) -> DataFrame:
+    """Add `_p<i>`: each one-hot block's position, or its width when the block is all zero.
+
+    The position is the code (indexed columns) or the raw value (integer
+    columns). A value the dictionaries never saw, a value past the block, or a
+    NULL maps to the width, the dropped last category, so new data can be
+    scored with an old encoding instead of failing.
+    """
+    for i, b in enumerate(enc.blocks):
+        if b.kind == NUMBER:
+            continue
+        if b.kind == ONEHOT_INT:
+            p = F.col(b.column)
+        else:
+            df = _code_lookup(df, enc, b.column, f"_code{i}")
+            p = F.col(f"_code{i}")
+        hit = p.isNotNull() & (p >= 0) & (p < b.width)
+        df = df.withColumn(f"_p{i}", F.when(hit, p).otherwise(F.lit(b.width)).cast("int"))
+        if b.kind == ONEHOT_INDEX:
+            df = df.drop(f"_code{i}")
+    return df
+
+
+def _position_columns(enc: Encoding) -> list[str]:
+    return [f"_p{i}" for i, b in enumerate(enc.blocks) if b.kind != NUMBER]
+
+
+def encode(df: DataFrame, enc: Encoding, out: str = "slots", vectors: str | None = None) -> DataFrame:
     """Add `out`: the sorted non-zero (slot, value) pairs of each row's vector.
 
-    A value the dictionaries never saw, or a NULL, leaves its one-hot block all
-    zero instead of failing, so new data can be scored with an old encoding.
+    With `vectors`, also add that column as an MLlib vector of width
+    `enc.size` (see `assemble`).
     """
+    df = positions(df, enc)
     entries: list[Column] = []
     for i, b in enumerate(enc.blocks):
         if b.kind == NUMBER:
             entries.append(F.struct(F.lit(b.offset).alias("slot"), F.col(b.column).cast("double").alias("value")))
-        elif b.kind == ONEHOT_INT:
-            v = F.col(b.column)
-            hit = v.isNotNull() & (v >= 0) & (v < b.width)
-            entries.append(F.when(hit, F.struct((v + b.offset).cast("int").alias("slot"), F.lit(1.0).alias("value"))))
         else:
-            alias = f"_code{i}"
-            df = _code_lookup(df, enc, b.column, alias)
-            c = F.col(alias)
-            hit = c.isNotNull() & (c < b.width)
-            entries.append(F.when(hit, F.struct((c + b.offset).cast("int").alias("slot"), F.lit(1.0).alias("value"))))
+            p = F.col(f"_p{i}")
+            entries.append(
+                F.when(p < b.width, F.struct((p + b.offset).cast("int").alias("slot"), F.lit(1.0).alias("value")))
+            )
     arr = F.filter(F.array(*entries), lambda x: x.isNotNull() & (x["value"] != 0) & ~F.isnan(x["value"]))
-    drop = [f"_code{i}" for i, b in enumerate(enc.blocks) if b.kind == ONEHOT_INDEX]
-    return df.withColumn(out, arr).drop(*drop)
+    df = df.withColumn(out, arr)
+    if vectors:
+        df = assemble(df, enc, vectors)
+    return df.drop(*_position_columns(enc))
+
+
+def assemble(df: DataFrame, enc: Encoding, out: str = "features") -> DataFrame:
+    """The feature vector as an MLlib vector, built with stock `pyspark.ml` transformers.
+
+    Each one-hot block is a `OneHotEncoder` over its position column, told the
+    block's size through nominal column metadata (so fitting reads no data),
+    with the last category dropped; `VectorAssembler` then lays the blocks out
+    in order, keeping the result sparse. Everything runs in the JVM.
+    """
+    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+
+    inputs, onehot_in, onehot_out = [], [], []
+    for i, b in enumerate(enc.blocks):
+        if b.kind == NUMBER:
+            inputs.append(f"_n{i}")
+            df = df.withColumn(f"_n{i}", F.col(b.column).cast("double"))
+        elif b.width > 0:
+            meta = {"ml_attr": {"type": "nominal", "num_vals": b.width + 1, "name": f"_p{i}"}}
+            df = df.withColumn(f"_p{i}", F.col(f"_p{i}").cast("double").alias(f"_p{i}", metadata=meta))
+            onehot_in.append(f"_p{i}")
+            onehot_out.append(f"_v{i}")
+            inputs.append(f"_v{i}")
+    if onehot_in:
+        model = OneHotEncoder(inputCols=onehot_in, outputCols=onehot_out, dropLast=True).fit(df)
+        df = model.transform(df)
+    df = VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(df)
+    temp = [c for c in inputs if c.startswith("_n") or c.startswith("_v")]
+    return df.drop(*temp)
 
 
 def slot_rows(encoded: DataFrame, slots: str = "slots", label: str = LABEL) -> DataFrame:
@@ -222,20 +289,6 @@ def slot_rows(encoded: DataFrame, slots: str = "slots", label: str = LABEL) -> D
     )
 
 
-def to_vector(size: int, slots: str = "slots") -> Column:
-    """An MLlib `SparseVector` of width `size` from a (slot, value) array column.
-
-    Built in Arrow batches; the pairs are already sorted by slot.
-    """
-    from pyspark.ml.linalg import Vectors, VectorUDT
-
-    @F.udf(returnType=VectorUDT(), useArrow=True)
-    def sparse(indices, values):
-        return Vectors.sparse(size, list(indices), list(values))
-
-    return sparse(F.transform(slots, lambda x: x["slot"]), F.transform(slots, lambda x: x["value"]))
-
-
 # ------------------------------------------------------------ descriptions
 
 
