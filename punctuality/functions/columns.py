@@ -25,6 +25,17 @@ def is_delayed(col: str = "DEP_DELAY", threshold: float = DELAY_THRESHOLD) -> Co
     return F.coalesce(F.col(col) > F.lit(threshold), F.lit(False))
 
 
+def delayed_filter(col: str = "DEP_DELAY", threshold: float = DELAY_THRESHOLD) -> Column:
+    """The "delayed" rule as a plain comparison, for row filters.
+
+    NULL rows drop out of a filter anyway, and because cleaning only raises
+    negative delays to 0, the rule gives the same answer before and after
+    cleaning. Used on the raw column, it reaches the Parquet scan as a pushed
+    filter, so row groups with no late departure are skipped.
+    """
+    return F.col(col) > F.lit(threshold)
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """part * 100 / whole as an unrounded double; NULL when whole is 0 or NULL."""
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))

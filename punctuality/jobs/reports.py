@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctuality.functions.columns import day_number, is_delayed, utc_day_number
+from punctuality.functions.columns import day_number, delayed_filter, is_delayed, utc_day_number
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
 from punctuality.operators.reports import cause_totals, count_by, delay_rate, most_delayed
 from punctuality.schema import CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
@@ -254,7 +254,8 @@ def flight_counts_by_origin_city(spark: SparkSession, base_dir: str) -> DataFram
 
 def delayed_counts_by_origin_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delayed departures per origin city (the delayed side of the origin report)."""
-    counts = count_by(cleaned_flights(spark, base_dir), ["ORIGIN_CITY_NAME"], "delayed_flights", where=is_delayed())
+    late = load(spark, base_dir, "flight_records").where(delayed_filter())
+    counts = count_by(late, ["ORIGIN_CITY_NAME"], "delayed_flights")
     return counts.orderBy(F.col("delayed_flights").desc(), F.col("ORIGIN_CITY_NAME").asc_nulls_first())
 
 
@@ -277,9 +278,13 @@ def top_delayed_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delayed_flight_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every departure more than 15 minutes late, with its key, cities and delay."""
-    flights = cleaned_flights(spark, base_dir)
-    return flights.where(is_delayed()).select(*FLIGHT_KEY, "ORIGIN_CITY_NAME", "DEST_CITY_NAME", "DEP_DELAY")
+    """Every departure more than 15 minutes late, with its key, cities and delay.
+
+    The filter is applied to the raw delay (same answer as on the cleaned one),
+    so it is pushed into the Parquet scan.
+    """
+    late = load(spark, base_dir, "flight_records").where(delayed_filter())
+    return clean_delays(late).select(*FLIGHT_KEY, "ORIGIN_CITY_NAME", "DEST_CITY_NAME", "DEP_DELAY")
 
 
 def delay_flag_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
