@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder for checkpoints and job tables.
 
-    Uses `spark.checkpoint.dir`. Only when the session names none (a local
-    test session) a private temporary folder is made and set, so later
-    `checkpoint()` calls work too.
+    Uses `spark.checkpoint.dir`. A cluster session must name one (a folder
+    every executor can reach); only a local-mode session that names none gets
+    a private temporary folder, so later `checkpoint()` calls work too.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, object store) for job tables")
         root = tempfile.mkdtemp(prefix="punctuality-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
