@@ -265,6 +265,21 @@ def unseen_schedule_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return scheduled.join(known, ["column", "value"], "left_anti").select("column", "value", "rows")
 
 
+def feature_slot_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every feature set, what each vector slot stands for (column and value).
+
+    Reads the fitted dictionaries and widths of each set over the modelling
+    rows, so tree rules, coefficients and naive Bayes parameters, which name
+    slots by number, can be read.
+    """
+    out = None
+    for preset in ("tree", "linear", "wide", "compact_tree"):
+        rows = modelling_rows(flights(spark, base_dir), FT.MODEL_PRESET[preset])
+        part = FT.slot_map(spark, FT.fit_encoding(rows, preset)).select(F.lit(preset).alias("preset"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ------------------------------------------------------------- naive Bayes
 
 
@@ -386,6 +401,21 @@ def tree_holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/predictions").drop("rows")
 
 
+def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The decision tree's impurity-based importance per slot, with what the slot stands for."""
+    ex = prepare(spark, base_dir, "compact_tree", keep=True, vectors=True)
+    codes = label_codes(ex.rows)
+    model = fit_decision_tree(_labelled(ex, codes).where(F.col("split") == "train"))
+    weights = model.featureImportances
+    pairs = [(int(i), float(v)) for i, v in zip(weights.indices, weights.values) if v > 0]
+    table = spark.createDataFrame(pairs, "slot int, importance double")
+    slots = FT.slot_map(spark, ex.encoding)
+    path = f"{new_run_dir(spark, 'tree-importance')}/importance"
+    table.join(slots, "slot", "left").select("slot", "column", "value", "importance").write.mode("overwrite").parquet(path)
+    ex.rows.unpersist()
+    return spark.read.parquet(path)
+
+
 def tree_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted decision tree as a node table."""
     out, _ = _tree_job(spark, base_dir, "tree")

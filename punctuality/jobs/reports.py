@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctuality.functions.columns import day_number, delayed_filter, is_delayed, utc_day_number
+from punctuality.functions.columns import day_number, delayed_filter, is_delayed, percentage, utc_day_number
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
 from punctuality.operators.reports import cause_totals, count_by, delay_rate, most_delayed
 from punctuality.schema import CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
@@ -125,6 +125,11 @@ LATE_LOADED_RECORDS_SQL = (
     "count(*) FILTER (WHERE late > 60) AS late_rows FROM l GROUP BY YEAR, MONTH"
 )
 CLEAN_FLIGHT_DELAYS_SQL = f"{_CLEAN_CTE} SELECT * FROM f"
+CANCELLATION_RATE_BY_CARRIER_SQL = (
+    "SELECT UNIQUE_CARRIER, YEAR, MONTH, count(*) AS flights, count(*) FILTER (WHERE DEP_DELAY IS NULL) AS cancelled, "
+    "CAST(count(*) FILTER (WHERE DEP_DELAY IS NULL) AS DOUBLE) * 100 / count(*) AS cancelled_pct "
+    "FROM flight_records GROUP BY UNIQUE_CARRIER, YEAR, MONTH"
+)
 CLEANED_FLIGHT_PREVIEW_SQL = (
     f"{_CLEAN_CTE} SELECT * FROM f ORDER BY FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID, LOADED_AT LIMIT 20"
 )
@@ -326,3 +331,14 @@ def cleaned_flight_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first twenty cleaned rows by flight key and delivery time."""
     flights = cleaned_flights(spark, base_dir)
     return flights.orderBy(*FLIGHT_KEY, "LOADED_AT").limit(20)
+
+
+def cancellation_rate_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flights, cancellations (no departure delay recorded) and their share per carrier and month."""
+    flights = load(spark, base_dir, "flight_records")
+    agg = flights.groupBy("UNIQUE_CARRIER", "YEAR", "MONTH").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("DEP_DELAY").isNull()).alias("cancelled")
+    )
+    return agg.withColumn("cancelled_pct", percentage(F.col("cancelled"), F.col("flights"))).orderBy(
+        "UNIQUE_CARRIER", "YEAR", "MONTH"
+    )

@@ -341,3 +341,30 @@ def slot_categories(encoded: DataFrame, size: int, max_categories: int = 4, slot
         .select("slot", "value", (F.row_number().over(w) - 1 + F.col("has_zero").cast("int")).cast("int").alias("code"))
     )
     return zero_rows.unionByName(other)
+
+
+def slot_map(spark, enc: Encoding) -> DataFrame:
+    """What each slot of a fitted feature set stands for: slot, column, kind, value.
+
+    A number slot carries the column itself (value NULL); a one-hot slot
+    carries the raw value or dictionary value that sets it. Built from the
+    block widths and the dictionaries, so it has one row per slot.
+    """
+    frames = []
+    for b in enc.blocks:
+        tag = [F.lit(b.column).alias("column"), F.lit(b.kind).alias("kind")]
+        if b.kind == NUMBER:
+            frames.append(spark.range(1).select(F.lit(b.offset).alias("slot"), *tag, F.lit(None).cast("string").alias("value")))
+        elif b.kind == ONEHOT_INT:
+            frames.append(
+                spark.range(b.width).select(
+                    (F.col("id") + b.offset).cast("int").alias("slot"), *tag, F.col("id").cast("string").alias("value")
+                )
+            )
+        else:
+            block = enc.codes.where((F.col("column") == b.column) & (F.col("code") < b.width))
+            frames.append(block.select((F.col("code") + b.offset).cast("int").alias("slot"), *tag, F.col("value")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

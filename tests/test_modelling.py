@@ -321,3 +321,25 @@ def test_scheduled_scores_cover_current_flights(spark, odd_dir):
     assert not scores.duplicated(KEY).any()
     assert scores["probability_delayed"].between(0, 1).all()
     assert ((scores["probability_delayed"] > 0.5) == (scores["predicted_delayed"] == 1.0)).all()
+
+
+def test_slot_map_names_every_slot(spark, odd_dir):
+    got = M.feature_slot_map(spark, odd_dir).toPandas()
+    for preset, blocks, extra in (("tree", TREE_BLOCKS, ()), ("compact_tree", COMPACT_BLOCKS, ()),
+                                  ("linear", LINEAR_BLOCKS, ("YEAR", "DISTANCE"))):
+        df = modelling_frame(odd_dir, extra)
+        _, width = brute_vectors(df, blocks)
+        part = got[got["preset"] == preset]
+        assert sorted(part["slot"]) == list(range(width))
+    tree = got[got["preset"] == "tree"].set_index("slot")
+    df = modelling_frame(odd_dir)
+    codes = codes_of(df["UNIQUE_CARRIER"])
+    offset = 2 + int(df["DAY_OF_WEEK"].max())
+    first = [v for v, c in codes.items() if c == 0][0]
+    assert tree.loc[offset, "column"] == "UNIQUE_CARRIER" and tree.loc[offset, "value"] == first
+
+
+def test_tree_importance_sums_to_one(spark, small_dir):
+    imp = M.tree_feature_importance(spark, small_dir).toPandas()
+    assert abs(imp["importance"].sum() - 1.0) < 1e-9
+    assert imp["column"].notna().all()

@@ -85,3 +85,11 @@ def test_exploration_writes_each_report(spark, small_dir):
     assert weekday == sorted(weekday)
     assert spark.read.parquet(f"{out}/cause_totals").count() == 1
     assert spark.table("FlightData").count() == spark.read.parquet(f"{small_dir}/flight_records.parquet").count()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_cancellation_rate_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = rows_of_spark(R.cancellation_rate_by_carrier(spark, base))
+    ok, msg = same_rows(got, rows_of_duck(duck(base), R.CANCELLATION_RATE_BY_CARRIER_SQL))
+    assert ok, msg
