@@ -52,7 +52,12 @@ def read_flight_csv(spark: SparkSession, path: str, infer: bool = False) -> Data
     which Spark names `_c25`); `infer=True` reproduces a header-and-inference
     read, at the cost of an extra pass over the files.
     """
-    reader = spark.read.option("header", True)
+    # City names can carry leading or trailing spaces; keep them as delivered.
+    reader = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if infer:
         return reader.option("inferSchema", True).csv(path)
     schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("_c25", T.StringType(), True)])
