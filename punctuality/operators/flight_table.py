@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from punctuality.operators.records import apply_revisions, winning_revisions
 from punctuality.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
-from punctuality.storage import cut_lineage
+from punctuality.storage import cut_lineage, files_per_partition, stored_bytes
 
 PARTITION_COLUMNS = ["YEAR", "MONTH"]
 
@@ -25,8 +25,17 @@ def _spread(df: DataFrame, files_per_month: int) -> DataFrame:
     return df.repartition(*[F.col(c) for c in PARTITION_COLUMNS], bucket)
 
 
-def write_flight_table(flights: DataFrame, path: str, files_per_month: int = 4) -> str:
-    """Write (or replace) a whole flight table at `path`."""
+# The flight table spans about five years of months.
+MONTHS_SPANNED = 60
+
+
+def files_for(spark: SparkSession, source_path: str) -> int:
+    """Files per month for a flight table written from the table at `source_path`."""
+    return files_per_partition(stored_bytes(spark, source_path), MONTHS_SPANNED)
+
+
+def write_flight_table(flights: DataFrame, path: str, files_per_month: int = 1) -> str:
+    """Write (or replace) a whole flight table at `path`, `files_per_month` files per month."""
     (
         _spread(flights.select(*FLIGHT_COLUMNS), files_per_month)
         .write.mode("overwrite")
@@ -41,7 +50,7 @@ def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FLIGHT_SCHEMA).parquet(path).select(*FLIGHT_COLUMNS)
 
 
-def overwrite_months(merged: DataFrame, path: str, files_per_month: int = 4) -> None:
+def overwrite_months(merged: DataFrame, path: str, files_per_month: int = 1) -> None:
     """Replace only the month partitions present in `merged` (dynamic partition overwrite)."""
     (
         _spread(merged.select(*FLIGHT_COLUMNS), files_per_month)
@@ -52,14 +61,17 @@ def overwrite_months(merged: DataFrame, path: str, files_per_month: int = 4) ->
     )
 
 
-def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, files_per_month: int = 4) -> int:
+def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, files_per_month: int | None = None) -> int:
     """Upsert and delete corrections in the stored table in place; returns the months rewritten.
 
     Only the months that the corrections touch are read and rewritten. The set
     of touched months is bounded by the calendar span, so it is fetched as a
     short list and used as a partition filter. Rerunning with the same
-    corrections leaves the table unchanged.
+    corrections leaves the table unchanged. Files per month follow the stored
+    table's size unless given.
     """
+    if files_per_month is None:
+        files_per_month = files_for(spark, path)
     winners = cut_lineage(winning_revisions(revisions))
     months = [(r[0], r[1]) for r in winners.select(*PARTITION_COLUMNS).distinct().collect()]
     if not months:

@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,12 +45,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` into the shared checkpoint folder (reliable, eager).
 
-    Used before a job overwrites the files it read from, and to keep long
-    model-fitting plans short. Survives executor loss, unlike a local
-    checkpoint.
+    Used before a job overwrites the files it read from. Survives executor
+    loss, unlike a local checkpoint. The rows are kept in memory (spilling to
+    disk) while the checkpoint is written, so the plan runs once, not twice.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
@@ -59,3 +63,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under `path` (one file-system summary call)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def files_per_partition(total_bytes: int, partitions: int, target_bytes: int = 256 << 20, most: int = 4096) -> int:
+    """How many files each output partition should get so files come out near `target_bytes`."""
+    per_partition = total_bytes / max(partitions, 1)
+    return int(min(most, max(1, -(-per_partition // target_bytes))))
