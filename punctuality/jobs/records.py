@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.jobs.reports import cleaned_flights
-from punctuality.operators.flight_table import files_for, merge_revisions, read_flight_table, write_flight_table
+from punctuality.operators.flight_table import month_bytes, merge_revisions, read_flight_table, write_flight_table
 from punctuality.operators.records import RULES, dedupe_flights, latest_schedule, rule_checks
 from punctuality.operators.sketches import delay_percentiles, distinct_routes, sampled_delay_rate
 from punctuality.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from punctuality.sources.tables import load, table_path
-from punctuality.storage import new_run_dir
+from punctuality.storage import new_run_dir, stored_bytes
 
 _FLIGHT_COLS_SQL = ", ".join(FLIGHT_COLUMNS)
 _KEY_SQL = ", ".join(FLIGHT_KEY)
@@ -58,17 +58,19 @@ UNION ALL SELECT 'airports', count(*) FILTER (WHERE NOT coalesce(ok_airports, fa
 def dedupe_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the flight table with one row per flight, and return it as stored."""
     path = f"{new_run_dir(spark, 'dedupe')}/flights"
-    files = files_for(spark, table_path(base_dir, "flight_records"))
-    write_flight_table(dedupe_flights(load(spark, base_dir, "flight_records")), path, files)
+    source = load(spark, base_dir, "flight_records")
+    sizes = month_bytes(source, stored_bytes(spark, table_path(base_dir, "flight_records")))
+    write_flight_table(dedupe_flights(source), path, sizes)
     return read_flight_table(spark, path)
 
 
 def apply_flight_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the deduplicated flight table, merge the corrections into it in place, return it."""
     path = f"{new_run_dir(spark, 'revisions')}/flights"
-    files = files_for(spark, table_path(base_dir, "flight_records"))
-    write_flight_table(dedupe_flights(load(spark, base_dir, "flight_records")), path, files)
-    merge_revisions(spark, path, load(spark, base_dir, "flight_revisions"), files)
+    source = load(spark, base_dir, "flight_records")
+    sizes = month_bytes(source, stored_bytes(spark, table_path(base_dir, "flight_records")))
+    write_flight_table(dedupe_flights(source), path, sizes)
+    merge_revisions(spark, path, load(spark, base_dir, "flight_revisions"))
     return read_flight_table(spark, path)
 
 

@@ -4,44 +4,54 @@ Partitioning by (YEAR, MONTH) of the flight date lets a correction batch
 rewrite only the months it touches: the merge reads those partitions, applies
 the corrections, cuts the lineage to the old files with a reliable
 checkpoint, and replaces just those partitions (dynamic partition overwrite).
-Inside a month, rows are spread over `files_per_month` files by a hash of the
-flight key, so one month never lands in a single task.
+
+Each month is written as as many files as its size needs (see
+`operators.layout.bucket_by_size`): a month holding a large share of the
+flights is split over many tasks, a quiet month gets one file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from punctuality.operators.keyed_table import path_exists
+from punctuality.operators.layout import TARGET_FILE_BYTES, bucket_by_size
 from punctuality.operators.records import apply_revisions, winning_revisions
 from punctuality.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
-from punctuality.storage import cut_lineage, files_per_partition, stored_bytes
+from punctuality.storage import cut_lineage, stored_bytes
 
 PARTITION_COLUMNS = ["YEAR", "MONTH"]
 
 
-def _spread(df: DataFrame, files_per_month: int) -> DataFrame:
-    bucket = F.pmod(F.hash(*FLIGHT_KEY), F.lit(files_per_month))
-    return df.repartition(*[F.col(c) for c in PARTITION_COLUMNS], bucket)
+def month_bytes(rows: DataFrame, total_bytes: int) -> DataFrame | None:
+    """Estimated stored bytes per month: the month's share of rows times `total_bytes`.
 
+    One aggregate over the two partition columns; the result has one row per
+    month, so the share is taken over a tiny table. None when the whole table
+    fits in one file, so no month can need more than one.
+    """
+    if total_bytes <= TARGET_FILE_BYTES:
+        return None
+    counts = rows.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return counts.select(*PARTITION_COLUMNS, (share * F.lit(float(total_bytes))).alias("bytes"))
 
-# The flight table spans about five years of months.
-MONTHS_SPANNED = 60
 
+def _laid_out(flights: DataFrame, sizes: DataFrame | None) -> DataFrame:
+    rows = flights.select(*FLIGHT_COLUMNS)
+    if sizes is None:
+        return rows.repartition(*PARTITION_COLUMNS)
+    return bucket_by_size(rows, PARTITION_COLUMNS, sizes, FLIGHT_KEY)
 
-def files_for(spark: SparkSession, source_path: str) -> int:
-    """Files per month for a flight table written from the table at `source_path`."""
-    return files_per_partition(stored_bytes(spark, source_path), MONTHS_SPANNED)
 
+def write_flight_table(flights: DataFrame, path: str, sizes: DataFrame | None = None) -> str:
+    """Write (or replace) a whole flight table at `path`.
 
-def write_flight_table(flights: DataFrame, path: str, files_per_month: int = 1) -> str:
-    """Write (or replace) a whole flight table at `path`, `files_per_month` files per month."""
-    (
-        _spread(flights.select(*FLIGHT_COLUMNS), files_per_month)
-        .write.mode("overwrite")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    `sizes` (see `month_bytes`) sets how many files each month gets; without
+    it each month is one file.
+    """
+    _laid_out(flights, sizes).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
     return path
 
 
@@ -50,10 +60,10 @@ def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FLIGHT_SCHEMA).parquet(path).select(*FLIGHT_COLUMNS)
 
 
-def overwrite_months(merged: DataFrame, path: str, files_per_month: int = 1) -> None:
+def overwrite_months(merged: DataFrame, path: str, sizes: DataFrame | None = None) -> None:
     """Replace only the month partitions present in `merged` (dynamic partition overwrite)."""
     (
-        _spread(merged.select(*FLIGHT_COLUMNS), files_per_month)
+        _laid_out(merged, sizes)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
@@ -61,17 +71,15 @@ def overwrite_months(merged: DataFrame, path: str, files_per_month: int = 1) ->
     )
 
 
-def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, files_per_month: int | None = None) -> int:
+def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> int:
     """Upsert and delete corrections in the stored table in place; returns the months rewritten.
 
     Only the months that the corrections touch are read and rewritten. The set
     of touched months is bounded by the calendar span, so it is fetched as a
     short list and used as a partition filter. Rerunning with the same
-    corrections leaves the table unchanged. Files per month follow the stored
-    table's size unless given.
+    corrections leaves the table unchanged. Rewritten months get as many files
+    as their size needs.
     """
-    if files_per_month is None:
-        files_per_month = files_for(spark, path)
     winners = cut_lineage(winning_revisions(revisions))
     months = [(r[0], r[1]) for r in winners.select(*PARTITION_COLUMNS).distinct().collect()]
     if not months:
@@ -81,5 +89,11 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, files_
         touched = touched | ((F.col("YEAR") == y) & (F.col("MONTH") == m))
     current = read_flight_table(spark, path).where(touched)
     merged = cut_lineage(apply_revisions(current, winners, deduplicated=True))
-    overwrite_months(merged, path, files_per_month)
+    touched_bytes = sum(_partition_bytes(spark, path, y, m) for y, m in months)
+    overwrite_months(merged, path, month_bytes(merged, touched_bytes))
     return len(months)
+
+
+def _partition_bytes(spark: SparkSession, path: str, year: int, month: int) -> int:
+    folder = f"{path}/YEAR={year}/MONTH={month}"
+    return stored_bytes(spark, folder) if path_exists(spark, folder) else 0

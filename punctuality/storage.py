@@ -72,8 +72,3 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(hpath).getLength())
 
-
-def files_per_partition(total_bytes: int, partitions: int, target_bytes: int = 256 << 20, most: int = 4096) -> int:
-    """How many files each output partition should get so files come out near `target_bytes`."""
-    per_partition = total_bytes / max(partitions, 1)
-    return int(min(most, max(1, -(-per_partition // target_bytes))))
