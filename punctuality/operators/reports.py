@@ -77,14 +77,17 @@ def most_delayed(report: DataFrame, keys: list[str], k: int = 20, count_col: str
     return report.orderBy(F.col(count_col).desc(), *[F.col(c).asc_nulls_first() for c in keys]).limit(k)
 
 
-def cause_sums() -> list[Column]:
-    """Sums of the five cause columns (NULLs skipped; NULL when a group has none)."""
-    return [F.sum(F.col(src)).cast("double").alias(name) for name, src in CAUSES]
+def cause_sums(causes: list[tuple[str, str]] = CAUSES) -> list[Column]:
+    """Sums of the cause columns (NULLs skipped; NULL when a group has none)."""
+    return [F.sum(F.col(src)).cast("double").alias(name) for name, src in causes]
 
 
-def cause_totals(df: DataFrame, keys: list[str] | None = None, with_flights: bool = False) -> DataFrame:
-    """Minutes of delay per cause, over all rows or per group of `keys`."""
-    aggs = ([F.count(F.lit(1)).alias("flights")] if with_flights else []) + cause_sums()
+def cause_totals(
+    df: DataFrame, keys: list[str] | None = None, with_flights: bool = False,
+    causes: list[tuple[str, str]] = CAUSES,
+) -> DataFrame:
+    """Minutes of delay per cause (output name, source column), over all rows or per group of `keys`."""
+    aggs = ([F.count(F.lit(1)).alias("flights")] if with_flights else []) + cause_sums(causes)
     if not keys:
         return df.agg(*aggs)
     return df.groupBy(*keys).agg(*aggs)

@@ -146,15 +146,17 @@ class Encoding:
         return [(b.column, b.kind, b.offset, b.width) for b in self.blocks]
 
 
-def fit_encoding(rows: DataFrame, preset: str) -> Encoding:
-    """Fit a feature set on modelling rows: dictionaries, widths and offsets.
+def fit_encoding(rows: DataFrame, preset: str | list[Block]) -> Encoding:
+    """Fit a feature set (a preset name or a list of blocks) on modelling rows.
+
+    Returns the block layout (widths and offsets) and the dictionaries.
 
     One grouped pass counts the values of every encoded column; the integer
     maxima and the frequency codes both come from that small table, which is
     kept (memory, spilling to disk) because every encode joins it. Only a
     handful of widths return to the driver.
     """
-    blocks = PRESETS[preset]
+    blocks = PRESETS[preset] if isinstance(preset, str) else list(preset)
     idx_cols = [b.column for b in blocks if b.kind == ONEHOT_INDEX]
     int_cols = [b.column for b in blocks if b.kind == ONEHOT_INT]
     maxima: dict[str, int] = {}
@@ -181,7 +183,7 @@ def fit_encoding(rows: DataFrame, preset: str) -> Encoding:
             width = max(counts.get(b.column, 0) - 1, 0)
         fitted.append(FittedBlock(b.column, b.kind, offset, width))
         offset += width
-    return Encoding(preset, fitted, codes, offset, counts)
+    return Encoding(preset if isinstance(preset, str) else "custom", fitted, codes, offset, counts)
 
 
 # Dictionaries up to this many values are broadcast to the encoding tasks; the
