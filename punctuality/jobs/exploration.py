@@ -4,10 +4,11 @@ Run it as a batch job with an input and an output location:
 
     python -m punctuality.jobs.exploration --flights PATH --out DIR
 
-The five reports (origin city, carrier, route, weekday, month) are computed
-together from one scan and one shuffle with grouping sets, stored once in
-long form, and each report is then written as its own table from that small
-result.
+The cause totals and the five reports (origin city, carrier, route, weekday,
+month) are computed together from ONE scan and one shuffle with grouping sets
+(the empty set gives the cause totals). That small aggregate is stored once;
+the cause totals, the long-form reports and one table per report are then
+written from it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 
 from punctuality.jobs.reports import rate_report_sql
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
-from punctuality.operators.reports import EXPLORATION_REPORTS, cause_totals, order_report, report_suite
+from punctuality.operators.reports import (
+    EXPLORATION_REPORTS,
+    causes_from_suite,
+    order_report,
+    reports_from_suite,
+    suite_aggregate,
+)
 from punctuality.sources.tables import read_table, table_path
 from punctuality.storage import new_run_dir
 
@@ -36,11 +43,16 @@ EXPLORATION_REPORT_SUITE_SQL = " UNION ALL ".join(_long_sql(n, k) for n, k, _ in
 
 
 def run_exploration(spark: SparkSession, flights_path: str, out_dir: str) -> DataFrame:
-    """Clean, publish, and write `cause_totals`, `rate_reports` (long form) and one table per report."""
+    """Clean, publish, and write `cause_totals`, `rate_reports` (long form) and one table per report.
+
+    Also keeps `aggregate`, the single grouping-sets result everything else is
+    cut from (one row per report group plus the cause totals row).
+    """
     cleaned = publish(clean_delays(read_table(spark, flights_path, "flight_records")), CLEANED_VIEW)
-    view = spark.table(CLEANED_VIEW)
-    cause_totals(view).write.mode("overwrite").parquet(f"{out_dir}/cause_totals")
-    report_suite(view).write.mode("overwrite").parquet(f"{out_dir}/rate_reports")
+    suite_aggregate(spark.table(CLEANED_VIEW), with_causes=True).write.mode("overwrite").parquet(f"{out_dir}/aggregate")
+    suite = spark.read.parquet(f"{out_dir}/aggregate")
+    causes_from_suite(suite).write.mode("overwrite").parquet(f"{out_dir}/cause_totals")
+    reports_from_suite(suite).write.mode("overwrite").parquet(f"{out_dir}/rate_reports")
     long = spark.read.parquet(f"{out_dir}/rate_reports")
     types = dict(cleaned.dtypes)
     for name, keys, order in EXPLORATION_REPORTS:

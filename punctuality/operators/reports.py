@@ -122,40 +122,67 @@ EXPLORATION_REPORTS: list[tuple[str, list[str], str]] = [
 ]
 
 
-def report_suite(cleaned: DataFrame, reports: list[tuple[str, list[str], str]] = EXPLORATION_REPORTS) -> DataFrame:
-    """All rate reports in long form from ONE scan and ONE shuffle.
+def _all_keys(reports: list[tuple[str, list[str], str]]) -> list[str]:
+    out: list[str] = []
+    for _, keys, _ in reports:
+        out += [k for k in keys if k not in out]
+    return out
 
-    Uses grouping sets: each grouping set is one report. `grouping_id()` tells a
-    report's own NULL key apart from the NULL filler of the other sets.
-    Columns: report, key1 (text), key2 (text, second key or NULL), then the
-    report numbers, with the same semantics as `delay_rate`.
+
+def suite_aggregate(
+    cleaned: DataFrame, reports: list[tuple[str, list[str], str]] = EXPLORATION_REPORTS, with_causes: bool = False
+) -> DataFrame:
+    """One grouping-sets aggregate holding every report's groups (and optionally the cause totals).
+
+    Each grouping set is one report; with `with_causes` the empty grouping set
+    () adds one row with the cause sums over all rows. Columns: the report
+    keys, `_gid` (grouping id), `delayed_flights`, `_rows` and, with causes,
+    the cause sums. One scan and one shuffle produce everything.
     """
-    all_keys: list[str] = []
-    for _, keys, _ in reports:
-        for k in keys:
-            if k not in all_keys:
-                all_keys.append(k)
-    agg = (
-        cleaned.select(*all_keys, is_delayed().alias("_late"))
-        .groupingSets([[F.col(k) for k in keys] for _, keys, _ in reports], *[F.col(k) for k in all_keys])
+    all_keys = _all_keys(reports)
+    sets = [[F.col(k) for k in keys] for _, keys, _ in reports] + ([[]] if with_causes else [])
+    cause_cols = [src for _, src in CAUSES] if with_causes else []
+    return (
+        cleaned.select(*all_keys, *cause_cols, is_delayed().alias("_late"))
+        .groupingSets(sets, *[F.col(k) for k in all_keys])
         .agg(
             F.grouping_id(*all_keys).alias("_gid"),
             F.count_if("_late").alias("delayed_flights"),
             F.count(F.lit(1)).alias("_rows"),
+            *(cause_sums() if with_causes else []),
         )
-        .where(F.col("delayed_flights") > 0)
     )
+
+
+def causes_from_suite(suite: DataFrame, reports: list[tuple[str, list[str], str]] = EXPLORATION_REPORTS) -> DataFrame:
+    """The cause totals row of a `suite_aggregate` built with causes."""
+    everything = (1 << len(_all_keys(reports))) - 1
+    return suite.where(F.col("_gid") == everything).select(*[name for name, _ in CAUSES])
+
+
+def reports_from_suite(suite: DataFrame, reports: list[tuple[str, list[str], str]] = EXPLORATION_REPORTS) -> DataFrame:
+    """The reports of a `suite_aggregate` in long form.
+
+    Columns: report, key1 (text), key2 (text, second key or NULL), then the
+    report numbers, with the same semantics as `delay_rate`. `grouping_id()`
+    tells a report's own NULL key apart from the NULL filler of other sets.
+    """
+    all_keys = _all_keys(reports)
     report = key1 = key2 = unmatched = None
+    gids = []
     for name, keys, _ in reports:
         # grouping_id has bit (n-1-i) set when all_keys[i] is not part of the set.
         gid = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in keys)
+        gids.append(gid)
         this = F.col("_gid") == gid
+        first = F.col(keys[0]).cast("string")
         second = F.col(keys[1]).cast("string") if len(keys) > 1 else F.lit(None).cast("string")
-        report = (F.when(this, name) if report is None else report.when(this, name))
-        key1 = (F.when(this, F.col(keys[0]).cast("string")) if key1 is None else key1.when(this, F.col(keys[0]).cast("string")))
-        key2 = (F.when(this, second) if key2 is None else key2.when(this, second))
-        unmatched = (F.when(this, any_null(keys)) if unmatched is None else unmatched.when(this, any_null(keys)))
-    return agg.select(
+        report = F.when(this, name) if report is None else report.when(this, name)
+        key1 = F.when(this, first) if key1 is None else key1.when(this, first)
+        key2 = F.when(this, second) if key2 is None else key2.when(this, second)
+        unmatched = F.when(this, any_null(keys)) if unmatched is None else unmatched.when(this, any_null(keys))
+    kept = suite.where(F.col("_gid").isin(gids) & (F.col("delayed_flights") > 0))
+    return kept.select(
         report.alias("report"),
         key1.alias("key1"),
         key2.alias("key2"),
@@ -165,3 +192,8 @@ def report_suite(cleaned: DataFrame, reports: list[tuple[str, list[str], str]] =
         .otherwise(percentage(F.col("delayed_flights"), F.col("_rows")))
         .alias("delayed_pct"),
     )
+
+
+def report_suite(cleaned: DataFrame, reports: list[tuple[str, list[str], str]] = EXPLORATION_REPORTS) -> DataFrame:
+    """All rate reports in long form from one scan and one shuffle (grouping sets)."""
+    return reports_from_suite(suite_aggregate(cleaned, reports), reports)

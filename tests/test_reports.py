@@ -83,7 +83,10 @@ def test_exploration_writes_each_report(spark, small_dir):
     assert ok, msg
     weekday = [r.DAY_OF_WEEK for r in spark.read.parquet(f"{out}/report_weekday").collect()]
     assert weekday == sorted(weekday)
-    assert spark.read.parquet(f"{out}/cause_totals").count() == 1
+    ok, msg = same_rows(
+        rows_of_spark(spark.read.parquet(f"{out}/cause_totals")), rows_of_spark(R.delay_cause_totals(spark, small_dir))
+    )
+    assert ok, msg
     assert spark.table("FlightData").count() == spark.read.parquet(f"{small_dir}/flight_records.parquet").count()
 
 
