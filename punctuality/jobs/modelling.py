@@ -473,10 +473,14 @@ def logistic_regression_light_reg(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Intercept and non-zero coefficients of the penalised logistic model on the training side."""
+    """Intercept and non-zero coefficients of the penalised logistic model on the training side.
+
+    Fitted to convergence (up to 100 iterations) so the reported values are
+    the optimum of the penalised loss at the default penalty.
+    """
     ex = prepare(spark, base_dir, "linear", vectors=True)
     train = ex.rows.where(F.col("split") == "train")
-    return coefficients_table(spark, fit_logistic(train))
+    return coefficients_table(spark, fit_logistic(train, max_iter=100))
 
 
 # ------------------------------------------------------------ comparison
