@@ -3,7 +3,7 @@
 Each function takes a session and the folder holding the Parquet tables and
 returns a DataFrame. The `*_SQL` constants state the same results in plain
 SQL over the raw tables (as views named after them); they are written as the
-notebook-style join of a "delayed" and a "total" aggregate, so they check the
+classic join of a "delayed" and a "total" aggregate, so they check the
 one-pass plans independently.
 """
 

@@ -38,10 +38,11 @@ class Block:
     kind: str
 
 
-# Feature sets. "tree" and "linear" are the two modelling scripts' vectors,
-# "wide" the longer set with destination features, "compact_tree" the tree set
-# with airport ids coded by frequency so the block is as wide as the number of
-# airports rather than the largest id.
+# Feature sets. "tree" (calendar, weekday, carrier, origin airport and city)
+# suits tree models, "linear" (numeric calendar and distance, carrier, origin
+# airport) suits linear ones, "wide" adds market and destination blocks, and
+# "compact_tree" is the tree set with airport ids coded by frequency, so the
+# block is as wide as the number of airports rather than the largest id.
 PRESETS: dict[str, list[Block]] = {
     "tree": [
         Block("MONTH", NUMBER), Block("DAY_OF_MONTH", NUMBER), Block("DAY_OF_WEEK", ONEHOT_INT),
@@ -70,8 +71,8 @@ PRESETS: dict[str, list[Block]] = {
 # Which modelling-column set (completeness filter) each feature set uses.
 MODEL_PRESET = {"tree": "tree", "compact_tree": "tree", "linear": "linear", "wide": "wide"}
 
-# The eleven encodings of the modelling scripts: three string columns coded by
-# frequency, eight integer columns one-hot encoded on their raw value.
+# The eleven encodable columns of the modelling data: three string columns
+# coded by frequency, eight integer columns one-hot encoded on their raw value.
 ENCODED_STRINGS = ["UNIQUE_CARRIER", "ORIGIN_CITY_NAME", "DEST_CITY_NAME"]
 ENCODED_INTEGERS = [
     "MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "ORIGIN_AIRPORT_ID", "ORIGIN_CITY_MARKET_ID",
