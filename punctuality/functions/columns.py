@@ -21,7 +21,10 @@ def clamp_negative(col: str) -> Column:
 
 
 def is_delayed(col: str = "DEP_DELAY", threshold: float = DELAY_THRESHOLD) -> Column:
-    """True when the delay is strictly above `threshold`; NULL counts as not delayed."""
+    """True when the delay is strictly above `threshold`; NULL counts as not delayed.
+
+    Comparisons follow Spark SQL, where NaN is greater than every number.
+    """
     return F.coalesce(F.col(col) > F.lit(threshold), F.lit(False))
 
 

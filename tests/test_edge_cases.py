@@ -131,3 +131,36 @@ def test_split_does_not_depend_on_partitioning(spark, small_dir):
         F.countDistinct("split").alias("n")
     )
     assert sides.where("n > 1").count() == 0
+
+
+def test_watermark_finalises_days_and_drops_rows_past_the_allowance(spark):
+    import datetime as dt
+
+    from punctuality.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+    from punctuality.storage import new_run_dir
+    from punctuality.streaming.flight_streams import read_appended, start_watermarked_daily_counts
+
+    def row(day, delay, loaded):
+        values = dict.fromkeys(FLIGHT_COLUMNS)
+        values.update(FL_DATE=day, ORIGIN_AIRPORT_ID=1, UNIQUE_CARRIER="A", FL_NUM=1, DEP_DELAY=delay, LOADED_AT=loaded)
+        return tuple(values[c] for c in FLIGHT_COLUMNS)
+
+    d = dt.date
+    t = dt.datetime(2024, 1, 1)
+    batches = [
+        [row(d(2024, 1, 1), 20.0, t), row(d(2024, 1, 2), 0.0, t)],
+        [row(d(2024, 1, 9), 0.0, t), row(d(2024, 1, 1), None, t)],   # day 1 still open: counted
+        [row(d(2024, 1, 30), 0.0, t)],                                # moves the watermark past day 2
+        [row(d(2024, 1, 2), 30.0, t), row(d(2024, 2, 20), 0.0, t)],   # day 2 is final: dropped
+    ]
+    run = new_run_dir(spark, "watermark-test")
+    for batch in batches:
+        spark.createDataFrame(batch, FLIGHT_SCHEMA).write.mode("append").parquet(f"{run}/landing")
+        query = start_watermarked_daily_counts(spark, f"{run}/landing", f"{run}/daily", f"{run}/ck", allowance="10 days")
+        query.awaitTermination()
+        query.stop()
+    got = {r.FL_DATE: (r.flights, r.delayed, r.cancelled) for r in
+           read_appended(spark, f"{run}/daily", ["FL_DATE", "ORIGIN_AIRPORT_ID", "flights", "delayed", "cancelled"]).collect()}
+    assert got[d(2024, 1, 1)] == (2, 1, 1)
+    assert got[d(2024, 1, 2)] == (1, 0, 0)
+    assert d(2024, 2, 20) not in got
