@@ -37,8 +37,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of `job` under the shared root."""
     path = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    local = path.startswith("file:") or ("://" not in path and spark.sparkContext.master.startswith("local"))
+    if local:
+        os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
 
