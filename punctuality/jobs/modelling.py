@@ -138,7 +138,9 @@ def prepare(spark: SparkSession, base_dir: str, preset: str, keep: bool = False,
     because the caller reads them several times; the caller unpersists them.
     With `vectors=True` they also carry `features`, the MLlib vector.
     """
-    rows = spread(modelling_rows(flights(spark, base_dir), FT.MODEL_PRESET[preset]))
+    # Only the key, the label and the feature columns travel on from here.
+    needed = list(dict.fromkeys([*FLIGHT_KEY, LABEL, *[b.column for b in FT.PRESETS[preset]]]))
+    rows = spread(modelling_rows(flights(spark, base_dir), FT.MODEL_PRESET[preset]).select(*needed))
     if keep:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     enc = FT.fit_encoding(rows, preset)
@@ -511,7 +513,8 @@ def score_schedule(spark: SparkSession, flights_df: DataFrame, schedule: DataFra
     Unseen carriers, cities or airport ids (or NULLs) leave their one-hot block
     at zero, so every scheduled flight gets a score.
     """
-    rows = spread(modelling_rows(flights_df, "tree"))
+    needed = list(dict.fromkeys([LABEL, *[b.column for b in FT.PRESETS["compact_tree"]]]))
+    rows = spread(modelling_rows(flights_df, "tree").select(*needed))
     enc = FT.fit_encoding(rows, "compact_tree")
     encoded = FT.encode(rows, enc, vectors="features").select(F.col(LABEL).alias("label"), "features")
     codes = label_codes(encoded)
