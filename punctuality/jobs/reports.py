@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from punctuality.functions.columns import day_number, delayed_filter, is_delayed, percentage, utc_day_number
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
+from punctuality.operators.records import small_dimension
 from punctuality.operators.reports import cause_totals, count_by, delay_rate, most_delayed
 from punctuality.schema import CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
 from punctuality.sources.tables import load
@@ -125,6 +126,21 @@ LATE_LOADED_RECORDS_SQL = (
     "count(*) FILTER (WHERE late > 60) AS late_rows FROM l GROUP BY YEAR, MONTH"
 )
 CLEAN_FLIGHT_DELAYS_SQL = f"{_CLEAN_CTE} SELECT * FROM f"
+DELAY_RATE_BY_MARKET_ROUTE_SQL = (
+    f"{_CLEAN_CTE}, a AS (SELECT AIRPORT_ID, CITY_MARKET_ID FROM airports), "
+    "n AS (SELECT CITY_MARKET_ID, min(CITY_NAME) AS CITY_NAME FROM airports GROUP BY CITY_MARKET_ID), "
+    "g AS (SELECT f.ORIGIN_CITY_MARKET_ID, a.CITY_MARKET_ID AS DEST_CITY_MARKET_ID, f.DEP_DELAY AS dly "
+    "FROM f LEFT JOIN a ON f.DEST_AIRPORT_ID = a.AIRPORT_ID), "
+    "t1 AS (SELECT ORIGIN_CITY_MARKET_ID, DEST_CITY_MARKET_ID, count(*) AS d FROM g WHERE dly > 15 GROUP BY 1, 2), "
+    "t2 AS (SELECT ORIGIN_CITY_MARKET_ID, DEST_CITY_MARKET_ID, count(*) AS t FROM g GROUP BY 1, 2) "
+    "SELECT t1.ORIGIN_CITY_MARKET_ID, o.CITY_NAME AS ORIGIN_MARKET_NAME, t1.DEST_CITY_MARKET_ID, "
+    "d.CITY_NAME AS DEST_MARKET_NAME, t1.d AS delayed_flights, coalesce(t2.t, 0) AS total_flights, "
+    "CAST(t1.d AS DOUBLE) * 100 / t2.t AS delayed_pct "
+    "FROM t1 LEFT JOIN t2 ON t1.ORIGIN_CITY_MARKET_ID = t2.ORIGIN_CITY_MARKET_ID "
+    "AND t1.DEST_CITY_MARKET_ID = t2.DEST_CITY_MARKET_ID "
+    "LEFT JOIN n o ON t1.ORIGIN_CITY_MARKET_ID = o.CITY_MARKET_ID "
+    "LEFT JOIN n d ON t1.DEST_CITY_MARKET_ID = d.CITY_MARKET_ID"
+)
 CANCELLATION_RATE_BY_CARRIER_SQL = (
     "SELECT UNIQUE_CARRIER, YEAR, MONTH, count(*) AS flights, count(*) FILTER (WHERE DEP_DELAY IS NULL) AS cancelled, "
     "CAST(count(*) FILTER (WHERE DEP_DELAY IS NULL) AS DOUBLE) * 100 / count(*) AS cancelled_pct "
@@ -342,3 +358,30 @@ def cancellation_rate_by_carrier(spark: SparkSession, base_dir: str) -> DataFram
     return agg.withColumn("cancelled_pct", percentage(F.col("cancelled"), F.col("flights"))).orderBy(
         "UNIQUE_CARRIER", "YEAR", "MONTH"
     )
+
+
+def delay_rate_by_market_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay rate per directed pair of city markets, named from the airport list.
+
+    Routes keyed by market do not split when a city name is misspelt. The
+    destination market comes from the destination airport through the airport
+    list (a fixed-size dimension, broadcast after a row-count check, before
+    the aggregation); market names are attached to the small report after it.
+    A destination airport missing from the list gives a NULL market, reported
+    like any NULL key (total 0, no percentage).
+    """
+    airports = load(spark, base_dir, "airports")
+    dest_market = small_dimension(
+        airports.select(F.col("AIRPORT_ID").alias("DEST_AIRPORT_ID"), F.col("CITY_MARKET_ID").alias("DEST_CITY_MARKET_ID"))
+    )
+    flights = cleaned_flights(spark, base_dir).join(dest_market, "DEST_AIRPORT_ID", "left")
+    keys = ["ORIGIN_CITY_MARKET_ID", "DEST_CITY_MARKET_ID"]
+    report = delay_rate(flights, keys)
+    names = airports.groupBy("CITY_MARKET_ID").agg(F.min("CITY_NAME").alias("CITY_NAME"))
+    origin = names.select(F.col("CITY_MARKET_ID").alias("ORIGIN_CITY_MARKET_ID"), F.col("CITY_NAME").alias("ORIGIN_MARKET_NAME"))
+    dest = names.select(F.col("CITY_MARKET_ID").alias("DEST_CITY_MARKET_ID"), F.col("CITY_NAME").alias("DEST_MARKET_NAME"))
+    named = report.join(origin, "ORIGIN_CITY_MARKET_ID", "left").join(dest, "DEST_CITY_MARKET_ID", "left")
+    return named.select(
+        "ORIGIN_CITY_MARKET_ID", "ORIGIN_MARKET_NAME", "DEST_CITY_MARKET_ID", "DEST_MARKET_NAME",
+        "delayed_flights", "total_flights", "delayed_pct",
+    ).orderBy(F.col("delayed_flights").desc(), *[F.col(k).asc_nulls_first() for k in keys])

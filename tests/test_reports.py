@@ -34,6 +34,7 @@ CASES = [
     (R.late_loaded_records, R.LATE_LOADED_RECORDS_SQL),
     (R.clean_flight_delays, R.CLEAN_FLIGHT_DELAYS_SQL),
     (R.cleaned_flight_preview, R.CLEANED_FLIGHT_PREVIEW_SQL),
+    (R.delay_rate_by_market_route, R.DELAY_RATE_BY_MARKET_ROUTE_SQL),
 ]
 
 
