@@ -169,6 +169,7 @@ def label_codes(rows: DataFrame) -> dict[str, float]:
 
 
 def indexed(col: str, codes: dict[str, float]):
+    """The label's index from its text form (see `label_codes`)."""
     expr = F.lit(None).cast("double")
     for text, idx in codes.items():
         expr = F.when(F.col(col).cast("string") == text, F.lit(idx)).otherwise(expr)
@@ -176,6 +177,7 @@ def indexed(col: str, codes: dict[str, float]):
 
 
 def decoded(col: str, codes: dict[str, float]):
+    """The label's text form from its index (see `label_codes`)."""
     expr = F.lit(None).cast("string")
     for text, idx in codes.items():
         expr = F.when(F.col(col) == idx, F.lit(text)).otherwise(expr)
@@ -328,6 +330,7 @@ def _naive_bayes_job(spark: SparkSession, base_dir: str, preset: str, name: str)
     written = spark.read.parquet(f"{out}/predictions")
     holdout_summary(written, name, train_rows, weight="rows").write.mode("overwrite").parquet(f"{out}/summary")
     ex.rows.unpersist()
+    ex.encoding.release()
     return spark.read.parquet(f"{out}/summary")
 
 
@@ -384,6 +387,7 @@ def _tree_job(spark: SparkSession, base_dir: str, kind: str) -> tuple[str, DataF
         "overwrite"
     ).parquet(f"{out}/summary")
     ex.rows.unpersist()
+    ex.encoding.release()
     return out, spark.read.parquet(f"{out}/summary")
 
 
@@ -415,6 +419,7 @@ def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'tree-importance')}/importance"
     table.join(slots, "slot", "left").select("slot", "column", "value", "importance").write.mode("overwrite").parquet(path)
     ex.rows.unpersist()
+    ex.encoding.release()
     return spark.read.parquet(path)
 
 
@@ -461,6 +466,7 @@ def _logistic_job(spark: SparkSession, base_dir: str, name: str, reg: float, max
     ).parquet(f"{out}/summary")
     coefficients_table(spark, model).write.mode("overwrite").parquet(f"{out}/coefficients")
     ex.rows.unpersist()
+    ex.encoding.release()
     return spark.read.parquet(f"{out}/summary")
 
 
@@ -528,6 +534,7 @@ def score_schedule(spark: SparkSession, flights_df: DataFrame, schedule: DataFra
     ).withColumn("predicted_delayed", F.when(F.col("probability_delayed") > 0.5, 1.0).otherwise(0.0))
     scored.write.mode("overwrite").parquet(out_path)
     train.unpersist()
+    enc.release()
     return spark.read.parquet(out_path)
 
 

@@ -142,10 +142,17 @@ class Encoding:
     codes: DataFrame | None = None
     size: int = 0
     code_counts: dict[str, int] = field(default_factory=dict)
+    counts: DataFrame | None = None
 
     def describe(self) -> list[tuple[str, str, int, int]]:
         return [(b.column, b.kind, b.offset, b.width) for b in self.blocks]
 
+    def release(self) -> None:
+        """Drop the cached dictionaries once nothing will encode with them again."""
+        for frame in (self.codes, self.counts):
+            if frame is not None:
+                frame.unpersist()
+
 
 def fit_encoding(rows: DataFrame, preset: str | list[Block]) -> Encoding:
     """Fit a feature set (a preset name or a list of blocks) on modelling rows.
@@ -184,7 +191,8 @@ def fit_encoding(rows: DataFrame, preset: str | list[Block]) -> Encoding:
             width = max(counts.get(b.column, 0) - 1, 0)
         fitted.append(FittedBlock(b.column, b.kind, offset, width))
         offset += width
-    return Encoding(preset if isinstance(preset, str) else "custom", fitted, codes, offset, counts)
+    name = preset if isinstance(preset, str) else "custom"
+    return Encoding(name, fitted, codes, offset, counts, values if (idx_cols or int_cols) else None)
 
 
 # Dictionaries up to this many values are broadcast to the encoding tasks; the
