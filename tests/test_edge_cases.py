@@ -164,3 +164,43 @@ def test_watermark_finalises_days_and_drops_rows_past_the_allowance(spark):
     assert got[d(2024, 1, 1)] == (2, 1, 1)
     assert got[d(2024, 1, 2)] == (1, 0, 0)
     assert d(2024, 2, 20) not in got
+
+
+def test_streaming_merge_keeps_the_latest_revision_when_an_older_one_arrives_late(spark):
+    import datetime as dt
+
+    from punctuality.operators.flight_table import read_flight_table, write_flight_table
+    from punctuality.schema import FEED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA, REVISION_SCHEMA
+    from punctuality.storage import new_run_dir
+    from punctuality.streaming.deliveries import start_revision_merge
+
+    day = dt.date(2024, 3, 5)
+
+    def flight(num, delay, loaded):
+        values = dict.fromkeys(FLIGHT_COLUMNS)
+        values.update(YEAR=2024, MONTH=3, DAY_OF_MONTH=5, DAY_OF_WEEK=2, FL_DATE=day, UNIQUE_CARRIER="A",
+                      FL_NUM=num, ORIGIN_AIRPORT_ID=1, DEP_DELAY=delay, LOADED_AT=loaded)
+        return tuple(values[c] for c in FLIGHT_COLUMNS)
+
+    def revision(rid, kind, at, num, delay):
+        values = dict.fromkeys(FEED_COLUMNS)
+        values.update(YEAR=2024, MONTH=3, DAY_OF_MONTH=5, DAY_OF_WEEK=2, FL_DATE=day, UNIQUE_CARRIER="A",
+                      FL_NUM=num, ORIGIN_AIRPORT_ID=1, DEP_DELAY=delay)
+        return (rid, kind, at, *[values[c] for c in FEED_COLUMNS])
+
+    t0 = dt.datetime(2024, 3, 6)
+    run = new_run_dir(spark, "merge-stream-test")
+    table = f"{run}/flights"
+    write_flight_table(spark.createDataFrame([flight(1, 5.0, t0), flight(2, 7.0, t0)], FLIGHT_SCHEMA), table)
+    later, earlier = dt.datetime(2024, 3, 9), dt.datetime(2024, 3, 8)
+    batches = [
+        [revision(11, "U", later, 1, 50.0), revision(12, "D", later, 2, None)],
+        [revision(10, "U", earlier, 1, 10.0), revision(13, "D", later, 3, None)],  # older revision arrives late
+    ]
+    for batch in batches:
+        spark.createDataFrame(batch, REVISION_SCHEMA).write.mode("append").parquet(f"{run}/landing")
+        query = start_revision_merge(spark, f"{run}/landing", table, f"{run}/ck")
+        query.awaitTermination()
+        query.stop()
+    got = {(r.FL_NUM, r.DEP_DELAY, r.LOADED_AT) for r in read_flight_table(spark, table).collect()}
+    assert got == {(1, 50.0, later)}
