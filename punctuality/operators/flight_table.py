@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from punctuality.operators.keyed_table import path_exists
 from punctuality.operators.layout import TARGET_FILE_BYTES, bucket_by_size
@@ -91,6 +92,14 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> int
     merged = cut_lineage(apply_revisions(current, winners, deduplicated=True))
     touched_bytes = sum(_partition_bytes(spark, path, y, m) for y, m in months)
     overwrite_months(merged, path, month_bytes(merged, touched_bytes))
+    # A month whose flights were all deleted gets no rows above, so dynamic
+    # overwrite would leave its old files; replace it with an empty partition.
+    remaining = {(r[0], r[1]) for r in merged.select(*PARTITION_COLUMNS).distinct().collect()}
+    data_schema = T.StructType([f for f in FLIGHT_SCHEMA.fields if f.name not in PARTITION_COLUMNS])
+    for y, m in sorted(set(months) - remaining):
+        folder = f"{path}/YEAR={y}/MONTH={m}"
+        if path_exists(spark, folder):
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
     return len(months)
 
 

@@ -204,3 +204,27 @@ def test_streaming_merge_keeps_the_latest_revision_when_an_older_one_arrives_lat
         query.stop()
     got = {(r.FL_NUM, r.DEP_DELAY, r.LOADED_AT) for r in read_flight_table(spark, table).collect()}
     assert got == {(1, 50.0, later)}
+
+
+def test_merge_empties_a_month_whose_flights_are_all_deleted(spark):
+    import datetime as dt
+
+    from punctuality.operators.flight_table import merge_revisions, read_flight_table, write_flight_table
+    from punctuality.schema import FEED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA, REVISION_SCHEMA
+    from punctuality.storage import new_run_dir
+
+    def values(day, num):
+        out = dict.fromkeys(FLIGHT_COLUMNS)
+        out.update(YEAR=day.year, MONTH=day.month, DAY_OF_MONTH=day.day, DAY_OF_WEEK=day.isoweekday(), FL_DATE=day,
+                   UNIQUE_CARRIER="A", FL_NUM=num, ORIGIN_AIRPORT_ID=1, LOADED_AT=dt.datetime(2024, 6, 1))
+        return out
+
+    march, april = dt.date(2024, 3, 5), dt.date(2024, 4, 5)
+    flights = [tuple(values(d, n)[c] for c in FLIGHT_COLUMNS) for d, n in ((march, 1), (march, 2), (april, 3))]
+    deletes = [
+        (i, "D", dt.datetime(2024, 7, 1), *[values(march, n)[c] for c in FEED_COLUMNS]) for i, n in ((1, 1), (2, 2))
+    ]
+    table = f"{new_run_dir(spark, 'empty-month')}/flights"
+    write_flight_table(spark.createDataFrame(flights, FLIGHT_SCHEMA), table)
+    merge_revisions(spark, table, spark.createDataFrame(deletes, REVISION_SCHEMA))
+    assert [r.FL_NUM for r in read_flight_table(spark, table).collect()] == [3]
