@@ -520,11 +520,13 @@ def score_schedule(spark: SparkSession, flights_df: DataFrame, schedule: DataFra
     at zero, so every scheduled flight gets a score.
     """
     needed = list(dict.fromkeys([LABEL, *[b.column for b in FT.PRESETS["compact_tree"]]]))
-    rows = spread(modelling_rows(flights_df, "tree").select(*needed))
+    rows = spread(modelling_rows(flights_df, "tree").select(*needed)).persist(StorageLevel.MEMORY_AND_DISK)
     enc = FT.fit_encoding(rows, "compact_tree")
     encoded = FT.encode(rows, enc, vectors="features").select(F.col(LABEL).alias("label"), "features")
-    codes = label_codes(encoded)
+    codes = label_codes(rows.select(F.col(LABEL).alias("label")))
     train = encoded.withColumn("indexed_label", indexed("label", codes)).persist(StorageLevel.MEMORY_AND_DISK)
+    train.count()
+    rows.unpersist()
     model = fit_decision_tree(train)
     current = FT.encode(latest_schedule(schedule), enc, vectors="features")
     one = codes.get("1.0")
