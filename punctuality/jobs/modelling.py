@@ -112,6 +112,59 @@ UNSEEN_SCHEDULE_CATEGORIES_SQL = (
 )
 
 
+def feature_examples_sql(preset: str) -> str:
+    """SQL stating a feature set's (flight key, label, slot, value) rows from the raw flight table.
+
+    Dictionaries are ranked with window functions, block widths come from
+    max / count, and offsets are sums of the earlier widths.
+    """
+    cols = MODEL_COLUMNS[FT.MODEL_PRESET[preset]]
+    doubles = {"DEP_DEL15", "DEP_DELAY", "DISTANCE"}
+    filled = " AND ".join(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in doubles else "") for c in cols)
+    key = "FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID"
+    blocks = FT.PRESETS[preset]
+    ctes = [f"m AS (SELECT * FROM flight_records WHERE {filled})"]
+    widths, joins, code_cols = [], [], []
+    for i, b in enumerate(blocks):
+        if b.kind == FT.ONEHOT_INDEX:
+            ctes.append(
+                f"d{i} AS (SELECT {b.column} AS v, row_number() OVER (ORDER BY count(*) DESC, {b.column}) - 1 AS code "
+                f"FROM m GROUP BY {b.column})"
+            )
+            widths.append(f"(SELECT count(*) - 1 FROM d{i}) AS w{i}")
+            joins.append(f"LEFT JOIN d{i} ON m.{b.column} = d{i}.v")
+            code_cols.append(f"d{i}.code AS c{i}")
+        elif b.kind == FT.ONEHOT_INT:
+            widths.append(f"(SELECT max({b.column}) FROM m) AS w{i}")
+        else:
+            widths.append(f"1 AS w{i}")
+    ctes.append("w AS (SELECT " + ", ".join(widths) + ")")
+    block_cols = ", ".join(dict.fromkeys(f"m.{b.column}" for b in blocks if b.column not in key))
+    select = f"m.FL_DATE, m.UNIQUE_CARRIER, m.FL_NUM, m.ORIGIN_AIRPORT_ID, m.DEP_DEL15 AS label"
+    ctes.append(
+        f"f AS (SELECT DISTINCT {select}{', ' + block_cols if block_cols else ''}"
+        f"{', ' + ', '.join(code_cols) if code_cols else ''} FROM m {' '.join(joins)})"
+    )
+    parts = []
+    for i, b in enumerate(blocks):
+        offset = " + ".join([f"w.w{j}" for j in range(i)]) or "0"
+        head = f"SELECT {key}, label, CAST({offset} + "
+        if b.kind == FT.NUMBER:
+            parts.append(f"SELECT {key}, label, CAST({offset} AS INTEGER) AS slot, CAST({b.column} AS DOUBLE) AS value "
+                         f"FROM f, w WHERE {b.column} <> 0")
+        elif b.kind == FT.ONEHOT_INT:
+            parts.append(f"{head}{b.column} AS INTEGER), 1.0 FROM f, w WHERE {b.column} >= 0 AND {b.column} < w.w{i}")
+        else:
+            parts.append(f"{head}c{i} AS INTEGER), 1.0 FROM f, w WHERE c{i} < w.w{i}")
+    return "WITH " + ", ".join(ctes) + " " + " UNION ALL ".join(parts)
+
+
+TREE_FEATURE_EXAMPLES_SQL = feature_examples_sql("tree")
+LINEAR_FEATURE_EXAMPLES_SQL = feature_examples_sql("linear")
+WIDE_FEATURE_EXAMPLES_SQL = feature_examples_sql("wide")
+COMPACT_TREE_FEATURE_EXAMPLES_SQL = feature_examples_sql("compact_tree")
+
+
 # ------------------------------------------------------------ preparation
 
 

@@ -26,6 +26,10 @@ SQL_CASES = [
     (M.split_counts, M.SPLIT_COUNTS_SQL),
     (M.one_hot_widths, M.ONE_HOT_WIDTHS_SQL),
     (M.unseen_schedule_categories, M.UNSEEN_SCHEDULE_CATEGORIES_SQL),
+    (M.tree_feature_examples, M.TREE_FEATURE_EXAMPLES_SQL),
+    (M.linear_feature_examples, M.LINEAR_FEATURE_EXAMPLES_SQL),
+    (M.wide_feature_examples, M.WIDE_FEATURE_EXAMPLES_SQL),
+    (M.compact_tree_feature_examples, M.COMPACT_TREE_FEATURE_EXAMPLES_SQL),
 ]
 
 
