@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from punctuality.operators.keyed_table import path_exists
+from punctuality.operators.keyed_table import path_exists, upsert
 from punctuality.operators.layout import TARGET_FILE_BYTES, bucket_by_size
 from punctuality.operators.records import apply_revisions, winning_revisions
 from punctuality.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
@@ -72,7 +72,10 @@ def overwrite_months(merged: DataFrame, path: str, sizes: DataFrame | None = Non
     )
 
 
-def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> int:
+APPLIED_COLUMNS = [*FLIGHT_KEY, "REVISED_AT", "REVISION_ID", "CHANGE_TYPE", *PARTITION_COLUMNS]
+
+
+def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applied_path: str | None = None) -> int:
     """Upsert and delete corrections in the stored table in place; returns the months rewritten.
 
     Only the months that the corrections touch are read and rewritten. The set
@@ -80,14 +83,28 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> int
     short list and used as a partition filter. Rerunning with the same
     corrections leaves the table unchanged. Rewritten months get as many files
     as their size needs.
+
+    With `applied_path`, corrections arrive in parts (a stream): that table
+    remembers, per flight, the revision applied last (time, id, change type),
+    partitioned by month like the flight table. A part's winners are applied
+    only where they are newer than what was applied before, so a revision that
+    arrives after a newer one never overrides it, and replaying a part changes
+    nothing. This memory lives in shared storage, not in executor state.
     """
-    winners = cut_lineage(winning_revisions(revisions))
+    winners = winning_revisions(revisions)
     months = [(r[0], r[1]) for r in winners.select(*PARTITION_COLUMNS).distinct().collect()]
     if not months:
         return 0
     touched = F.lit(False)
     for y, m in months:
         touched = touched | ((F.col("YEAR") == y) & (F.col("MONTH") == m))
+    if applied_path is not None and path_exists(spark, applied_path):
+        seen = spark.read.parquet(applied_path).where(touched).select(
+            *FLIGHT_KEY, F.col("REVISED_AT").alias("_at"), F.col("REVISION_ID").alias("_id")
+        )
+        newer = (F.col("_at").isNull()) | (F.struct("REVISED_AT", "REVISION_ID") > F.struct("_at", "_id"))
+        winners = winners.join(seen, FLIGHT_KEY, "left").where(newer).drop("_at", "_id")
+    winners = cut_lineage(winners)
     current = read_flight_table(spark, path).where(touched)
     merged = cut_lineage(apply_revisions(current, winners, deduplicated=True))
     touched_bytes = sum(_partition_bytes(spark, path, y, m) for y, m in months)
@@ -100,6 +117,9 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> int
         folder = f"{path}/YEAR={y}/MONTH={m}"
         if path_exists(spark, folder):
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
+    if applied_path is not None:
+        # Recorded after the flight table, so a replay after a failure re-applies the same winners.
+        upsert(spark, applied_path, winners.select(*APPLIED_COLUMNS), FLIGHT_KEY, partition_by=PARTITION_COLUMNS)
     return len(months)
 
 
