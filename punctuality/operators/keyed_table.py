@@ -60,7 +60,10 @@ def upsert(
                 match = match & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
             cond = cond | match
         current = current.where(cond)
-    kept = current.join(changes.select(*keys), keys, "left_anti")
+    # Keys may be NULL (a report's NULL group), so they are matched null-safely.
+    changed = changes.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    match = [current[k].eqNullSafe(changed[f"_k_{k}"]) for k in keys]
+    kept = current.join(changed, match, "left_anti")
     merged = cut_lineage(kept.unionByName(upserts.select(*columns)))
     _write(merged, path, partition_by, dynamic=bool(partition_by))
 

@@ -228,3 +228,16 @@ def test_merge_empties_a_month_whose_flights_are_all_deleted(spark):
     write_flight_table(spark.createDataFrame(flights, FLIGHT_SCHEMA), table)
     merge_revisions(spark, table, spark.createDataFrame(deletes, REVISION_SCHEMA))
     assert [r.FL_NUM for r in read_flight_table(spark, table).collect()] == [3]
+
+
+def test_upsert_replaces_rows_with_null_keys(spark):
+    from punctuality.operators.keyed_table import read_keyed, upsert
+    from punctuality.storage import new_run_dir
+
+    path = f"{new_run_dir(spark, 'upsert-null')}/table"
+    schema = "UNIQUE_CARRIER string, total bigint"
+    upsert(spark, path, spark.createDataFrame([("A", 1), (None, 2)], schema), ["UNIQUE_CARRIER"])
+    upsert(spark, path, spark.createDataFrame([(None, 5)], schema), ["UNIQUE_CARRIER"])
+    upsert(spark, path, spark.createDataFrame([(None, 5), ("B", 1)], schema), ["UNIQUE_CARRIER"])
+    got = sorted((r.UNIQUE_CARRIER or "", r.total) for r in read_keyed(spark, path, ["UNIQUE_CARRIER", "total"]).collect())
+    assert got == [("", 5), ("A", 1), ("B", 1)]
