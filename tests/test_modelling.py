@@ -265,12 +265,28 @@ def test_tree_predictions_laws(spark, small_dir):
     assert ((preds["predicted_index"] == one) | ~picks_one).all()
 
 
+def _depth(nodes) -> int:
+    children = {r.node: (r.left_child, r.right_child) for r in nodes.itertuples()}
+    deepest, stack = 0, [(0, 0)]
+    while stack:
+        node, depth = stack.pop()
+        deepest = max(deepest, depth)
+        left, right = children[node]
+        if left >= 0:
+            stack += [(left, depth + 1), (right, depth + 1)]
+    return deepest
+
+
 def test_tree_and_forest_rules(spark, small_dir):
     nodes = M.tree_rules(spark, small_dir).toPandas()
     assert set(nodes["tree"]) == {0}
     assert nodes["is_leaf"].sum() == (~nodes["is_leaf"]).sum() + 1
+    assert _depth(nodes) <= 5
+    splits = nodes[~nodes["is_leaf"]]
+    assert (splits["threshold"].notna() | splits["left_categories"].notna()).all()
     forest = M.forest_rules(spark, small_dir).toPandas()
     assert sorted(set(forest["tree"])) == list(range(10))
+    assert max(_depth(forest[forest["tree"] == t]) for t in range(10)) <= 5
 
 
 def test_logistic_coefficients_at_default_penalty(spark, small_dir):
