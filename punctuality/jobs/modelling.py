@@ -159,6 +159,44 @@ def feature_examples_sql(preset: str) -> str:
     return "WITH " + ", ".join(ctes) + " " + " UNION ALL ".join(parts)
 
 
+def naive_bayes_parameters_sql(preset: str = "tree") -> str:
+    """SQL stating the smoothed naive Bayes log priors and slot log probabilities on the training side.
+
+    Training rows are modelling rows whose flight bucket is below 70; copies of
+    a flight each count. The width W is the sum of the feature set's block
+    widths; every slot 0..W-1 gets a row per class.
+    """
+    cols = MODEL_COLUMNS[FT.MODEL_PRESET[preset]]
+    doubles = {"DEP_DEL15", "DEP_DELAY", "DISTANCE"}
+    filled = " AND ".join(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in doubles else "") for c in cols)
+    blocks = FT.PRESETS[preset]
+    widths = []
+    for b in blocks:
+        if b.kind == FT.ONEHOT_INDEX:
+            widths.append(f"(SELECT count(DISTINCT {b.column}) - 1 FROM m)")
+        elif b.kind == FT.ONEHOT_INT:
+            widths.append(f"(SELECT max({b.column}) FROM m)")
+        else:
+            widths.append("1")
+    key = "FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID"
+    return (
+        f"WITH m AS (SELECT * FROM flight_records WHERE {filled}), "
+        f"ex AS ({feature_examples_sql(preset)}), "
+        f"wd AS (SELECT CAST({' + '.join(widths)} AS BIGINT) AS W), "
+        f"t AS (SELECT {key}, DEP_DEL15 AS label, count(*) AS n FROM m WHERE {_BUCKET_SQL} < 70 GROUP BY ALL), "
+        "nc AS (SELECT label, sum(n) AS n_c FROM t GROUP BY label), "
+        "s AS (SELECT t.label, ex.slot, sum(ex.value * t.n) AS s FROM t JOIN ex USING "
+        f"({key}) GROUP BY ALL), "
+        "tot AS (SELECT label, sum(s) AS tot FROM s GROUP BY label), "
+        "g AS (SELECT label, unnest(range(0, W)) AS slot FROM nc, wd) "
+        "SELECT label, -1 AS slot, ln((n_c + 1) / ((SELECT sum(n_c) FROM nc) + (SELECT count(*) FROM nc))) AS log_prob "
+        "FROM nc UNION ALL "
+        "SELECT g.label, CAST(g.slot AS INTEGER), ln((coalesce(s.s, 0) + 1) / (coalesce(tot.tot, 0) + wd.W)) "
+        "FROM g CROSS JOIN wd LEFT JOIN s ON g.label = s.label AND g.slot = s.slot LEFT JOIN tot ON g.label = tot.label"
+    )
+
+
+NAIVE_BAYES_MODEL_PARAMETERS_SQL = naive_bayes_parameters_sql("tree")
 TREE_FEATURE_EXAMPLES_SQL = feature_examples_sql("tree")
 LINEAR_FEATURE_EXAMPLES_SQL = feature_examples_sql("linear")
 WIDE_FEATURE_EXAMPLES_SQL = feature_examples_sql("wide")

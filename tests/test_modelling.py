@@ -30,6 +30,7 @@ SQL_CASES = [
     (M.linear_feature_examples, M.LINEAR_FEATURE_EXAMPLES_SQL),
     (M.wide_feature_examples, M.WIDE_FEATURE_EXAMPLES_SQL),
     (M.compact_tree_feature_examples, M.COMPACT_TREE_FEATURE_EXAMPLES_SQL),
+    (M.naive_bayes_model_parameters, M.NAIVE_BAYES_MODEL_PARAMETERS_SQL),
 ]
 
 
