@@ -197,6 +197,44 @@ def naive_bayes_parameters_sql(preset: str = "tree") -> str:
 
 
 NAIVE_BAYES_MODEL_PARAMETERS_SQL = naive_bayes_parameters_sql("tree")
+
+
+def naive_bayes_predictions_sql(preset: str = "tree") -> str:
+    """SQL stating naive Bayes predictions per held-out flight (bucket 70 and up), with copies as `n`."""
+    cols = MODEL_COLUMNS[FT.MODEL_PRESET[preset]]
+    doubles = {"DEP_DEL15", "DEP_DELAY", "DISTANCE"}
+    filled = " AND ".join(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in doubles else "") for c in cols)
+    key = "FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID"
+    return (
+        f"WITH p AS ({naive_bayes_parameters_sql(preset)}), "
+        f"m AS (SELECT * FROM flight_records WHERE {filled}), "
+        f"ex AS ({feature_examples_sql(preset)}), "
+        f"q AS (SELECT {key}, DEP_DEL15 AS label, count(*) AS n FROM m WHERE {_BUCKET_SQL} >= 70 GROUP BY ALL), "
+        "c AS (SELECT label AS cls, log_prob AS prior FROM p WHERE slot = -1), "
+        "sc AS (SELECT q.FL_DATE, q.UNIQUE_CARRIER, q.FL_NUM, q.ORIGIN_AIRPORT_ID, c.cls, "
+        "c.prior + coalesce(sum(ex.value * p.log_prob), 0) AS score "
+        "FROM q CROSS JOIN c LEFT JOIN ex USING (FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID) "
+        "LEFT JOIN p ON p.label = c.cls AND p.slot = ex.slot "
+        "GROUP BY q.FL_DATE, q.UNIQUE_CARRIER, q.FL_NUM, q.ORIGIN_AIRPORT_ID, c.cls, c.prior), "
+        "best AS (SELECT FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID, "
+        "first(cls ORDER BY score DESC, cls ASC) AS prediction, max(score) AS top FROM sc GROUP BY ALL), "
+        "pr AS (SELECT sc.FL_DATE, sc.UNIQUE_CARRIER, sc.FL_NUM, sc.ORIGIN_AIRPORT_ID, "
+        "coalesce(sum(CASE WHEN sc.cls = 1.0 THEN exp(sc.score - b.top) END), 0) / sum(exp(sc.score - b.top)) AS prob "
+        "FROM sc JOIN best b USING (FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID) GROUP BY ALL) "
+        "SELECT q.FL_DATE, q.UNIQUE_CARRIER, q.FL_NUM, q.ORIGIN_AIRPORT_ID, q.label, b.prediction, "
+        "pr.prob AS probability_delayed, q.n "
+        "FROM q JOIN best b USING (FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID) "
+        "JOIN pr USING (FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID)"
+    )
+
+
+NAIVE_BAYES_HOLDOUT_PREDICTIONS_SQL = (
+    "SELECT FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID, label, prediction, probability_delayed "
+    f"FROM ({naive_bayes_predictions_sql('tree')})"
+)
+NAIVE_BAYES_CONFUSION_COUNTS_SQL = (
+    f"SELECT label, prediction, sum(n) AS rows FROM ({naive_bayes_predictions_sql('tree')}) GROUP BY label, prediction"
+)
 TREE_FEATURE_EXAMPLES_SQL = feature_examples_sql("tree")
 LINEAR_FEATURE_EXAMPLES_SQL = feature_examples_sql("linear")
 WIDE_FEATURE_EXAMPLES_SQL = feature_examples_sql("wide")

@@ -31,6 +31,8 @@ SQL_CASES = [
     (M.wide_feature_examples, M.WIDE_FEATURE_EXAMPLES_SQL),
     (M.compact_tree_feature_examples, M.COMPACT_TREE_FEATURE_EXAMPLES_SQL),
     (M.naive_bayes_model_parameters, M.NAIVE_BAYES_MODEL_PARAMETERS_SQL),
+    (M.naive_bayes_holdout_predictions, M.NAIVE_BAYES_HOLDOUT_PREDICTIONS_SQL),
+    (M.naive_bayes_confusion_counts, M.NAIVE_BAYES_CONFUSION_COUNTS_SQL),
 ]
 
 
