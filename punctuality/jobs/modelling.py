@@ -228,10 +228,79 @@ def naive_bayes_predictions_sql(preset: str = "tree") -> str:
     )
 
 
+def _modelling_ctes(preset: str) -> str:
+    cols = MODEL_COLUMNS[FT.MODEL_PRESET[preset]]
+    doubles = {"DEP_DEL15", "DEP_DELAY", "DISTANCE"}
+    filled = " AND ".join(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in doubles else "") for c in cols)
+    widths = []
+    for b in FT.PRESETS[preset]:
+        if b.kind == FT.ONEHOT_INDEX:
+            widths.append(f"(SELECT count(DISTINCT {b.column}) - 1 FROM m)")
+        elif b.kind == FT.ONEHOT_INT:
+            widths.append(f"(SELECT max({b.column}) FROM m)")
+        else:
+            widths.append("1")
+    return (
+        f"m AS (SELECT * FROM flight_records WHERE {filled}), ex AS ({feature_examples_sql(preset)}), "
+        f"wd AS (SELECT CAST({' + '.join(widths)} AS BIGINT) AS W), "
+        f"cp AS (SELECT FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID, DEP_DEL15 AS label, count(*) AS n, "
+        f"{_BUCKET_SQL} < 70 AS train FROM m GROUP BY ALL)"
+    )
+
+
+def naive_bayes_summary_sql(preset: str, model: str) -> str:
+    """SQL stating a naive Bayes job's one-row summary on the stable split."""
+    return (
+        f"WITH {_modelling_ctes(preset)}, pr AS ({naive_bayes_predictions_sql(preset)}), "
+        "lab AS (SELECT label, sum(n) AS k FROM pr GROUP BY label) "
+        f"SELECT '{model}' AS model, (SELECT sum(n) FROM cp WHERE train) AS train_rows, sum(n) AS test_rows, "
+        "CAST(sum(n) FILTER (WHERE prediction = label) AS DOUBLE) / sum(n) AS accuracy, "
+        "1 - CAST(sum(n) FILTER (WHERE prediction = label) AS DOUBLE) / sum(n) AS error, "
+        "CAST((SELECT max(k) FROM lab) AS DOUBLE) / sum(n) AS majority_rate FROM pr"
+    )
+
+
+def _gini_sql(n: str, n1: str) -> str:
+    return f"(CASE WHEN {n} > 0 THEN 1 - ({n1} / {n}) * ({n1} / {n}) - (1 - {n1} / {n}) * (1 - {n1} / {n}) ELSE 0 END)"
+
+
+TREE_ROOT_SPLIT_SQL = (
+    f"WITH {_modelling_ctes('tree')}, "
+    "tot AS (SELECT CAST(sum(n) AS DOUBLE) AS all_n, CAST(sum(n * label) AS DOUBLE) AS all_n1 FROM cp WHERE train), "
+    "pv AS (SELECT ex.slot, ex.value, CAST(sum(cp.n) AS DOUBLE) AS n, CAST(sum(cp.n * cp.label) AS DOUBLE) AS n1 "
+    "FROM cp JOIN ex USING (FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID) WHERE cp.train GROUP BY ALL), "
+    "z AS (SELECT slot, 0.0 AS value, max(all_n) - sum(n) AS n, max(all_n1) - sum(n1) AS n1 FROM pv, tot "
+    "GROUP BY slot HAVING max(all_n) - sum(n) > 0), "
+    "v AS (SELECT * FROM pv UNION ALL SELECT * FROM z), "
+    "c AS (SELECT slot, value, sum(n) OVER w AS ln, sum(n1) OVER w AS ln1, "
+    "lead(value) OVER (PARTITION BY slot ORDER BY value) AS nxt FROM v "
+    "WINDOW w AS (PARTITION BY slot ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+    f"g AS (SELECT slot, value, ln, all_n, {_gini_sql('all_n', 'all_n1')} - (ln / all_n * {_gini_sql('ln', 'ln1')} "
+    f"+ (all_n - ln) / all_n * {_gini_sql('(all_n - ln)', '(all_n1 - ln1)')}) AS gain FROM c, tot WHERE nxt IS NOT NULL) "
+    "SELECT CAST(slot AS INTEGER) AS slot, value AS threshold, gain, CAST(ln AS BIGINT) AS left_rows, "
+    "CAST(all_n - ln AS BIGINT) AS right_rows FROM g ORDER BY round(gain, 12) DESC, slot, value LIMIT 1"
+)
+VECTOR_SLOT_CATEGORIES_SQL = (
+    f"WITH {_modelling_ctes('tree')}, "
+    "allrows AS (SELECT sum(n) AS total FROM cp), "
+    "nz AS (SELECT ex.slot, ex.value, sum(cp.n) AS k FROM cp JOIN ex USING (FL_DATE, UNIQUE_CARRIER, FL_NUM, "
+    "ORIGIN_AIRPORT_ID) GROUP BY ALL), "
+    "slots AS (SELECT unnest(range(0, W)) AS slot FROM wd), "
+    "st AS (SELECT s.slot, count(nz.value) AS nonzero_values, coalesce(sum(nz.k), 0) < (SELECT total FROM allrows) "
+    "AS has_zero FROM slots s LEFT JOIN nz ON s.slot = nz.slot GROUP BY s.slot), "
+    "small AS (SELECT * FROM st WHERE nonzero_values + CAST(has_zero AS INTEGER) <= 4) "
+    "SELECT CAST(slot AS INTEGER) AS slot, 0.0 AS value, 0 AS code FROM small WHERE has_zero "
+    "UNION ALL SELECT CAST(nz.slot AS INTEGER), nz.value, CAST(row_number() OVER (PARTITION BY nz.slot ORDER BY nz.value) "
+    "- 1 + CAST(small.has_zero AS INTEGER) AS INTEGER) FROM nz JOIN small ON nz.slot = small.slot"
+)
+
+
 NAIVE_BAYES_HOLDOUT_PREDICTIONS_SQL = (
     "SELECT FL_DATE, UNIQUE_CARRIER, FL_NUM, ORIGIN_AIRPORT_ID, label, prediction, probability_delayed "
     f"FROM ({naive_bayes_predictions_sql('tree')})"
 )
+NAIVE_BAYES_JOB_SQL = naive_bayes_summary_sql("tree", "naive_bayes")
+NAIVE_BAYES_LINEAR_FEATURES_SQL = naive_bayes_summary_sql("linear", "naive_bayes_linear")
 NAIVE_BAYES_CONFUSION_COUNTS_SQL = (
     f"SELECT label, prediction, sum(n) AS rows FROM ({naive_bayes_predictions_sql('tree')}) GROUP BY label, prediction"
 )

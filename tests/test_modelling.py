@@ -33,6 +33,10 @@ SQL_CASES = [
     (M.naive_bayes_model_parameters, M.NAIVE_BAYES_MODEL_PARAMETERS_SQL),
     (M.naive_bayes_holdout_predictions, M.NAIVE_BAYES_HOLDOUT_PREDICTIONS_SQL),
     (M.naive_bayes_confusion_counts, M.NAIVE_BAYES_CONFUSION_COUNTS_SQL),
+    (M.naive_bayes_job, M.NAIVE_BAYES_JOB_SQL),
+    (M.naive_bayes_linear_features, M.NAIVE_BAYES_LINEAR_FEATURES_SQL),
+    (M.tree_root_split, M.TREE_ROOT_SPLIT_SQL),
+    (M.vector_slot_categories, M.VECTOR_SLOT_CATEGORIES_SQL),
 ]
 
 
