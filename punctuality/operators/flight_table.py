@@ -91,7 +91,7 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applie
     arrives after a newer one never overrides it, and replaying a part changes
     nothing. This memory lives in shared storage, not in executor state.
     """
-    winners = winning_revisions(revisions)
+    winners = cut_lineage(winning_revisions(revisions))
     months = [(r[0], r[1]) for r in winners.select(*PARTITION_COLUMNS).distinct().collect()]
     if not months:
         return 0
@@ -103,8 +103,7 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applie
             *FLIGHT_KEY, F.col("REVISED_AT").alias("_at"), F.col("REVISION_ID").alias("_id")
         )
         newer = (F.col("_at").isNull()) | (F.struct("REVISED_AT", "REVISION_ID") > F.struct("_at", "_id"))
-        winners = winners.join(seen, FLIGHT_KEY, "left").where(newer).drop("_at", "_id")
-    winners = cut_lineage(winners)
+        winners = cut_lineage(winners.join(seen, FLIGHT_KEY, "left").where(newer).drop("_at", "_id"))
     current = read_flight_table(spark, path).where(touched)
     merged = cut_lineage(apply_revisions(current, winners, deduplicated=True))
     touched_bytes = sum(_partition_bytes(spark, path, y, m) for y, m in months)
