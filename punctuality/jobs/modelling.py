@@ -634,10 +634,19 @@ def forest_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tree_root_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The best first split (slot, threshold) on the tree feature set's training side."""
-    ex = prepare(spark, base_dir, "tree")
-    train = per_flight(ex.rows.where(F.col("split") == "train"))
-    return best_root_split(train, weight="rows")
+    """The best first split (slot, threshold) on the tree feature set's training side.
+
+    The per-flight training rows are kept while the totals and the per-value
+    counts are taken from them; the one-row result is stored and returned.
+    """
+    ex = prepare(spark, base_dir, "tree", keep=True)
+    train = per_flight(ex.rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{new_run_dir(spark, 'root-split')}/split"
+    best_root_split(train, weight="rows").write.mode("overwrite").parquet(path)
+    train.unpersist()
+    ex.rows.unpersist()
+    ex.encoding.release()
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------- logistic regression
