@@ -490,10 +490,20 @@ def _fit_naive_bayes(ex: Examples) -> tuple[DataFrame, NaiveBayesModel]:
     return params, NaiveBayesModel(params, ex.size)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str, ex: Examples) -> DataFrame:
+    """Write a job's result to a fresh run folder, release the job's cached rows, and read it back."""
+    path = f"{new_run_dir(spark, name)}/result"
+    df.write.mode("overwrite").parquet(path)
+    ex.rows.unpersist()
+    ex.encoding.release()
+    return spark.read.parquet(path)
+
+
 def naive_bayes_model_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class log priors (slot -1) and per-slot log probabilities on the tree feature set."""
-    ex = prepare(spark, base_dir, "tree")
-    return naive_bayes_fit(ex.rows.where(F.col("split") == "train"), ex.size)
+    ex = prepare(spark, base_dir, "tree", keep=True)
+    params = naive_bayes_fit(ex.rows.where(F.col("split") == "train"), ex.size)
+    return _stored(spark, params, "naive-bayes-parameters", ex)
 
 
 def _naive_bayes_predictions(ex: Examples, model: NaiveBayesModel) -> DataFrame:
@@ -503,17 +513,19 @@ def _naive_bayes_predictions(ex: Examples, model: NaiveBayesModel) -> DataFrame:
 
 def naive_bayes_holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive Bayes prediction and delay probability per held-out flight."""
-    ex = prepare(spark, base_dir, "tree")
+    ex = prepare(spark, base_dir, "tree", keep=True)
     _, model = _fit_naive_bayes(ex)
-    return _naive_bayes_predictions(ex, model).select(*FLIGHT_KEY, "label", "prediction", "probability_delayed")
+    preds = _naive_bayes_predictions(ex, model).select(*FLIGHT_KEY, "label", "prediction", "probability_delayed")
+    return _stored(spark, preds, "naive-bayes-predictions", ex)
 
 
 def naive_bayes_confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out rows by (true label, predicted label)."""
-    ex = prepare(spark, base_dir, "tree")
+    ex = prepare(spark, base_dir, "tree", keep=True)
     _, model = _fit_naive_bayes(ex)
     preds = _naive_bayes_predictions(ex, model)
-    return preds.groupBy("label", "prediction").agg(F.sum("rows").cast("bigint").alias("rows"))
+    counts = preds.groupBy("label", "prediction").agg(F.sum("rows").cast("bigint").alias("rows"))
+    return _stored(spark, counts, "naive-bayes-confusion", ex)
 
 
 def _naive_bayes_job(spark: SparkSession, base_dir: str, preset: str, name: str) -> DataFrame:
@@ -693,9 +705,9 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     Fitted to convergence (up to 100 iterations) so the reported values are
     the optimum of the penalised loss at the default penalty.
     """
-    ex = prepare(spark, base_dir, "linear", vectors=True)
+    ex = prepare(spark, base_dir, "linear", keep=True, vectors=True)
     train = ex.rows.where(F.col("split") == "train")
-    return coefficients_table(spark, fit_logistic(train, max_iter=100))
+    return _stored(spark, coefficients_table(spark, fit_logistic(train, max_iter=100)), "logistic-coefficients", ex)
 
 
 # ------------------------------------------------------------ comparison
