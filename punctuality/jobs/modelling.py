@@ -304,6 +304,43 @@ NAIVE_BAYES_LINEAR_FEATURES_SQL = naive_bayes_summary_sql("linear", "naive_bayes
 NAIVE_BAYES_CONFUSION_COUNTS_SQL = (
     f"SELECT label, prediction, sum(n) AS rows FROM ({naive_bayes_predictions_sql('tree')}) GROUP BY label, prediction"
 )
+def slot_map_sql(presets: tuple[str, ...] = ("tree", "linear", "wide", "compact_tree")) -> str:
+    """SQL stating what each slot of each feature set stands for (preset, slot, column, kind, value)."""
+    doubles = {"DEP_DEL15", "DEP_DELAY", "DISTANCE"}
+    ctes, parts = [], []
+    for p, preset in enumerate(presets):
+        cols = MODEL_COLUMNS[FT.MODEL_PRESET[preset]]
+        filled = " AND ".join(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in doubles else "") for c in cols)
+        ctes.append(f"m{p} AS (SELECT * FROM flight_records WHERE {filled})")
+        widths = []
+        for i, b in enumerate(FT.PRESETS[preset]):
+            if b.kind == FT.ONEHOT_INDEX:
+                ctes.append(
+                    f"d{p}_{i} AS (SELECT CAST({b.column} AS VARCHAR) AS v, row_number() OVER (ORDER BY count(*) DESC, "
+                    f"{b.column}) - 1 AS code FROM m{p} GROUP BY {b.column})"
+                )
+                widths.append(f"(SELECT count(*) - 1 FROM d{p}_{i}) AS w{i}")
+            elif b.kind == FT.ONEHOT_INT:
+                widths.append(f"(SELECT max({b.column}) FROM m{p}) AS w{i}")
+            else:
+                widths.append(f"1 AS w{i}")
+        ctes.append(f"w{p} AS (SELECT {', '.join(widths)})")
+        for i, b in enumerate(FT.PRESETS[preset]):
+            offset = " + ".join([f"w{p}.w{j}" for j in range(i)]) or "0"
+            tag = f"'{preset}' AS preset"
+            if b.kind == FT.NUMBER:
+                parts.append(f"SELECT {tag}, CAST({offset} AS INTEGER) AS slot, '{b.column}' AS \"column\", "
+                             f"'{b.kind}' AS kind, CAST(NULL AS VARCHAR) AS value FROM w{p}")
+            elif b.kind == FT.ONEHOT_INT:
+                parts.append(f"SELECT {tag}, CAST({offset} + r AS INTEGER), '{b.column}', '{b.kind}', CAST(r AS VARCHAR) "
+                             f"FROM (SELECT unnest(range(0, w{i})) AS r FROM w{p}) CROSS JOIN w{p}")
+            else:
+                parts.append(f"SELECT {tag}, CAST({offset} + code AS INTEGER), '{b.column}', '{b.kind}', v "
+                             f"FROM d{p}_{i} CROSS JOIN w{p} WHERE code < w{p}.w{i}")
+    return "WITH " + ", ".join(ctes) + " " + " UNION ALL ".join(parts)
+
+
+FEATURE_SLOT_MAP_SQL = slot_map_sql()
 TREE_FEATURE_EXAMPLES_SQL = feature_examples_sql("tree")
 LINEAR_FEATURE_EXAMPLES_SQL = feature_examples_sql("linear")
 WIDE_FEATURE_EXAMPLES_SQL = feature_examples_sql("wide")

@@ -37,6 +37,7 @@ SQL_CASES = [
     (M.naive_bayes_linear_features, M.NAIVE_BAYES_LINEAR_FEATURES_SQL),
     (M.tree_root_split, M.TREE_ROOT_SPLIT_SQL),
     (M.vector_slot_categories, M.VECTOR_SLOT_CATEGORIES_SQL),
+    (M.feature_slot_map, M.FEATURE_SLOT_MAP_SQL),
 ]
 
 
