@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctuality.storage import cut_lineage
+from punctuality.llm.store import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def components(links: DataFrame) -> DataFrame:
     that takes about the logarithm of the longest path in steps. No task needs
     more than a few numbers per node, whatever the size of a component.
     """
-    stars = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = stored(stars, "components")
     state = _state(stars)
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -25,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x")).select("x.*")
-        stars = cut_lineage(small.where("a <> b").distinct())
+        stars = stored(small.where("a <> b").distinct(), "components")
         before, state = state, _state(stars)
         if state == before:
             break

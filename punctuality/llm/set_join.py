@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from punctuality.llm.blocks import chunks, cut, hashed, joined, mixed, partitions, per_group, texts, windows
 from punctuality.llm.components import components
-from punctuality.storage import cut_lineage
+from punctuality.llm.store import stored
 
 #: Cells in the sketch of shingle counts, and rows it is sent in.
 COMMON_BITS, COMMON_PARTS = 20, 16
@@ -45,8 +45,10 @@ COMMON_BITS, COMMON_PARTS = 20, 16
 COMMON_SHARE = 0.0025
 #: Ways to deal the shingles of a set before its empty segments are indexed too.
 ATTEMPTS = 5
-#: Cost of comparing two sets, in index entries.
-COMPARISON = 300
+#: Cost of comparing two sets, in index entries, and the share of shingles that unrelated documents have in common.
+COMPARISON, COINCIDENCE = 300, 1e-6
+
+_SUMMARY = "doc_id long, n_shingles long, node long, part int, print binary"
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -63,43 +65,39 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     component unless all its members have none. An empty table gives an empty one.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    found = cut_lineage(docs.mapInArrow(_summaries(words), "doc_id long, n_shingles long, node long, part int, counts binary"))
-    rows = found.where("part is null").select("doc_id", "n_shingles", "node")
+    found = stored(docs.mapInArrow(_summaries(words), _SUMMARY), "shingles")
+    rows = found.where("part is null")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"))
+    nodes = stored(nodes, "sets")
     bands = _bands(nodes.agg(F.max("size")).first()[0] or 1, percent)
-    sizes = F.array(*[F.lit(x) for x in bands])
-    band = F.size(F.filter(sizes, lambda x: x < F.col("size")))
-    numbers = dict(nodes.groupBy(band.alias("band")).count().collect())  # as many rows as bands
-    plan = _plan(bands, numbers, percent)
+    band = F.size(F.filter(F.array(*[F.lit(x) for x in bands]), lambda x: x < F.col("size")))
+    plan = _plan(bands, dict(nodes.groupBy(band.alias("band")).count().collect()), percent)  # a number per band
     limit = max(8, int(COMMON_SHARE * rows.count()))
-    merged = found.where("part is not null").groupBy("part").applyInArrow(per_group(_common, limit), "part int, bits binary")
+    merged = found.where("part is not null").select("part", "print").groupBy("part")
     common = np.ones(1 << COMMON_BITS, bool)
-    for part, bits in merged.collect():  # COMMON_PARTS rows of fixed size
+    for part, bits in merged.applyInArrow(per_group(_common, limit), "part int, bits binary").collect():  # of fixed size
         each = len(common) // COMMON_PARTS
         common[part * each : (part + 1) * each] = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
 
     entries = docs.mapInArrow(
         _entries(words, partitions(spark), bands, plan, common), "slice int, keys binary, counts binary, nodes binary"
     )
-    groups = cut_lineage(entries.groupBy("slice").applyInArrow(per_group(_groups), "members array<long>").distinct())
-    stars = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b"))
-
-    met = nodes.join(groups.select(F.explode("members").alias("node")).distinct(), "node", "left_semi")
-    one = rows.join(met, "node").where(F.col("doc_id").eqNullSafe(F.col("first"))).select("doc_id", "node").distinct()
-    sets = docs.join(one.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(words), "node long, size long, shingles binary")
-    sets = cut_lineage(sets.join(one.select("node"), "node", "left_semi").dropDuplicates(["node"]))
+    groups = stored(entries.groupBy("slice").applyInArrow(per_group(_groups), "members array<long>").distinct(), "groups")
+    met = groups.select(F.explode("members").alias("node")).distinct()
+    prints = rows.select("node", F.col("n_shingles").alias("size"), "print").join(met, "node", "left_semi")
+    prints = stored(prints.dropDuplicates(["node"]), "prints")
 
-    links = cut_lineage(_checked(stars.distinct(), sets, percent))
-    merged = cut_lineage(components(links))
-    rest = _between(groups.where(F.size("members") > 2), merged)
-    more = cut_lineage(_checked(rest, sets, percent))
-    merged = components(links.unionByName(more)) if not more.isEmpty() else merged
+    stars = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b"))
+    links = _links(stars.distinct(), prints, docs, nodes, words, percent)
+    merged = stored(components(links), "components")
+    more = _links(_between(groups.where(F.size("members") > 2), merged), prints, docs, nodes, words, percent)
+    if not more.isEmpty():
+        merged = components(links.unionByName(more))
     named = nodes.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     ids = named.join(least, "component").select("node", "component_id")
-    return rows.join(ids, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+    return rows.join(ids, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def _between(groups: DataFrame, merged: DataFrame) -> DataFrame:
@@ -112,16 +110,39 @@ def _between(groups: DataFrame, merged: DataFrame) -> DataFrame:
     return rows.join(other, "group").where("component < other").select(F.col("node").alias("a"), "b").distinct()
 
 
-def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
-    sizes = sets.select("node", "size")
+def _links(pairs: DataFrame, prints: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets reach the threshold.
+
+    Parity prints rule out most others before any text is read again: where two
+    prints differ, so do the sets.
+    """
     for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}")), side)
-    pairs = pairs.where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b")
+        pairs = pairs.join(prints.select(*[F.col(x).alias(x if x == "node" else f"{x}_{side}") for x in prints.columns]).withColumnRenamed("node", side), side)
+    pairs = pairs.where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+    pairs = stored(pairs.mapInArrow(_possible(percent), "a long, b long"), "pairs")
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ids = nodes.join(wanted, "node", "left_semi").select(F.col("first").alias("doc_id"))
+    sets = docs.where("text is not null").join(ids, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, shingles binary")
+    sets = stored(sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingles")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return stored(pairs.mapInArrow(_similar(percent), "a long, b long"), "links")
+
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _possible(percent: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+            differ = [_difference(x, y) for x, y in zip(batch["print_a"], batch["print_b"], strict=True)]
+            keep = np.array(differ, np.int64) * (100 + percent) <= sizes * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return run
+
+
+def _similar(percent: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
             for i, (x, y) in enumerate(zip(batch["set_a"], batch["set_b"], strict=True)):
@@ -130,7 +151,23 @@ def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    return pairs.mapInArrow(check, "a long, b long")
+    return run
+
+
+def _print(found: np.ndarray) -> bytes:
+    """For each cell of a table of four bits or more per shingle, whether an odd number of shingles falls into it."""
+    bits = max(6, int(4 * len(found)).bit_length())
+    cells = (mixed(found) & np.uint64((1 << bits) - 1)).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=1 << bits) & 1).astype(np.uint8)).tobytes()
+
+
+def _difference(a: pa.Scalar, b: pa.Scalar) -> int:
+    """The least number of shingles that two sets with these prints can differ in."""
+    a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
+    while len(a) != len(b):
+        a, b = sorted((a, b), key=len)
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -148,8 +185,8 @@ def _sets(words: int) -> Callable:
         for batch in batches:
             for some in chunks(batch["text"]):
                 found = [shingles(x, words) for x in texts(batch["text"][some])]
-                columns = [pa.array([_node(x) for x in found], pa.int64()), pa.array([len(x) for x in found], pa.int64())]
-                yield pa.record_batch([*columns, pa.array([x.tobytes() for x in found], pa.binary())], ["node", "size", "shingles"])
+                nodes = pa.array([_node(x) for x in found], pa.int64())
+                yield pa.record_batch([nodes, pa.array([x.tobytes() for x in found], pa.binary())], ["node", "shingles"])
 
     return run
 
@@ -158,21 +195,22 @@ def _summaries(words: int) -> Callable:
     """A row per document, then the task's sketch of how many documents have a shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("part", pa.int32()), ("counts", pa.binary())])
+        names = ["doc_id", "n_shingles", "node", "part", "print"]
         counts = np.zeros(1 << COMMON_BITS, np.uint32)
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, prints = [], [], []
             for text in texts(batch["text"]):
                 found = shingles(text, words)
                 sizes.append(len(found))
                 nodes.append(_node(found))
+                prints.append(_print(found))
                 np.add.at(counts, _cell(found), 1)
-            n = len(batch)
-            yield pa.record_batch([batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
+            columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(batch), pa.int32())]
+            yield pa.record_batch([batch["doc_id"].cast(pa.int64()), *columns, pa.array(prints, pa.binary())], names)
         if counts.any():
             rows = [x.tobytes() for x in np.split(counts, COMMON_PARTS)]
             none = pa.nulls(len(rows), pa.int64())
-            yield pa.record_batch([none, none, none, pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], schema=schema)
+            yield pa.record_batch([none, none, none, pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], names)
 
     return run
 
@@ -183,7 +221,7 @@ def _cell(found: np.ndarray) -> np.ndarray:
 
 def _common(limit: int, table: pa.Table) -> pa.Table:
     total = np.zeros((1 << COMMON_BITS) // COMMON_PARTS, np.int64)
-    for counts in table["counts"]:
+    for counts in table["print"]:
         total += np.frombuffer(counts.as_buffer(), np.uint32)
     bits = np.packbits(total > limit).tobytes()
     return pa.table({"part": table["part"][:1], "bits": pa.array([bits], pa.binary())})
@@ -213,7 +251,7 @@ def _plan(bands: list[int], numbers: dict[int, int], percent: int) -> np.ndarray
                 spare = segments - least
                 if spare >= weak + 2 * weak**0.5 or segments == 2 * least + 2:
                     break
-            unrelated = segments * 0.01 * each * np.exp(-2 * each) * (1 + allowed * 2 * each)
+            unrelated = segments * COINCIDENCE * each * np.exp(-2 * each) * (1 + allowed * 2 * each)
             costs.append((segments + allowed * high + COMPARISON * number * unrelated, allowed, segments, spare))
         out.append(min(costs)[1:])
     return np.array(out, np.int64)

@@ -40,7 +40,7 @@ _BLOCK = "_dedup_block"
 _LAST = np.iinfo(np.int64).max
 _WORD = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 _SALT = np.uint64(0xA0761D6478BD642F)
-_REPLY = f"{_BLOCK} int, part int, exact boolean, data binary"
+_REPLY = f"{_BLOCK} int, part int, exact boolean, data array<binary>"
 
 
 def remove_repeated_passages(docs: DataFrame, words: int = 13, blocks: int | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, blocks: int | Non
     docs = docs.drop("n_words", "n_removed")
     dealt = docs.withColumn(_BLOCK, block_of(blocks or 2 * slices, "doc_id", "text"))
     by_block = dealt.groupBy(_BLOCK)
-    cells = by_block.applyInArrow(per_group(_sketch, words, slices), f"part int, {_BLOCK} int, once binary, twice binary")
+    cells = by_block.applyInArrow(per_group(_sketch, words, slices), f"part int, {_BLOCK} int, once array<binary>, twice array<binary>")
     repeated = cells.groupBy("part").applyInArrow(per_group(_merge), _REPLY)
     exact = by_block.cogroup(repeated.groupBy(_BLOCK)).applyInArrow(
         per_pair(_candidates, words, slices), f"part int, {_BLOCK} int, digests binary, docs binary"
@@ -92,10 +92,10 @@ class _Windows:
         self.slice = (other % np.uint64(slices)).astype(np.int64)
 
     def cells(self, row: int) -> np.ndarray:
-        """For each window its cell in a row of its slice's sketch, below which stand the slice and the row."""
+        """For each window its cell in a row of its slice's sketch, with the slice in the upper bits."""
         shift = np.uint64(64 - CELL_BITS * (row + 1))
         cell = (self.digest >> shift).astype(np.int64) & ((1 << CELL_BITS) - 1)
-        return (self.slice * ROWS + row) << CELL_BITS | cell
+        return self.slice << CELL_BITS | cell
 
 
 def _packed(cells: np.ndarray) -> bytes:
@@ -111,36 +111,41 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _parts(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(slice and row, cells) of sorted cells."""
+    """(slice, cells) of sorted cells."""
     for part, at in cut(np.arange(len(cells)), cells >> CELL_BITS):
         yield part, cells[at] & ((1 << CELL_BITS) - 1)
 
 
 def _sketch(words: int, slices: int, table: pa.Table) -> pa.Table:
     block, found = table[_BLOCK][0].as_py(), _Windows(table, words, slices)
-    out = []
+    rows: dict[int, tuple[list[bytes], list[bytes]]] = {}
     for row in range(ROWS):
         cells, counts = np.unique(found.cells(row), return_counts=True)
         twice = dict(_parts(cells[counts > 1]))
-        none = np.empty(0, np.int64)
-        out += [(part, block, _packed(x), _packed(twice.get(part, none))) for part, x in _parts(cells)]
-    return _table(out, ("part", pa.int32()), (_BLOCK, pa.int32()), ("once", pa.binary()), ("twice", pa.binary()))
+        for part, some in _parts(cells):
+            once, more = rows.setdefault(part, ([], []))
+            once.append(_packed(some))
+            more.append(_packed(twice.get(part, some[:0])))
+    out, kind = [(part, block, *x) for part, x in rows.items()], pa.list_(pa.binary())
+    return _table(out, ("part", pa.int32()), (_BLOCK, pa.int32()), ("once", kind), ("twice", kind))
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """Adds up a row of a sketch over all blocks, and tells each of them which of its cells hold two windows or more."""
-    seen, repeated = np.zeros((2, 1 << CELL_BITS), bool)
-    for once, twice in zip(table["once"], table["twice"], strict=True):
-        cells = _unpacked(once.as_py())
-        repeated[cells] |= seen[cells]
-        repeated[_unpacked(twice.as_py())] = True
-        seen[cells] = True
-    part, out = table["part"][0].as_py(), []
-    for block, once in zip(table[_BLOCK].to_pylist(), table["once"], strict=True):
-        cells = _unpacked(once.as_py())
-        if len(cells := cells[repeated[cells]]):
-            out.append((block, part, False, _packed(cells)))
-    return _replies(out)
+    """Adds up a slice's sketch over all blocks, and tells each of them which of its cells hold two windows or more."""
+    blocks = table[_BLOCK].to_pylist()
+    answers: list[list[bytes]] = [[] for _ in blocks]
+    for row in range(ROWS):
+        seen, repeated = np.zeros((2, 1 << CELL_BITS), bool)
+        for once, twice in zip(table["once"], table["twice"], strict=True):
+            cells = _unpacked(once[row].as_py())
+            repeated[cells] |= seen[cells]
+            repeated[_unpacked(twice[row].as_py())] = True
+            seen[cells] = True
+        for answer, once in zip(answers, table["once"], strict=True):
+            cells = _unpacked(once[row].as_py())
+            answer.append(_packed(cells[repeated[cells]]))
+    part = table["part"][0].as_py()
+    return _replies([(block, part, False, data) for block, data in zip(blocks, answers, strict=True)])
 
 
 class _Repeated:
@@ -151,7 +156,8 @@ class _Repeated:
         cells: list[list[np.ndarray]] = [[] for _ in range(ROWS)]
         for part, exact, data in zip(*(replies[x].to_pylist() for x in ("part", "exact", "data")), strict=True):
             if not exact:
-                cells[part % ROWS].append(part << CELL_BITS | _unpacked(data))
+                for row, some in enumerate(data):
+                    cells[row].append(part << CELL_BITS | _unpacked(some))
         for row, some in enumerate(cells):
             keep &= _among(found.cells(row), np.concatenate([np.empty(0, np.int64), *some]))
         at = np.flatnonzero(keep)
@@ -202,7 +208,7 @@ def _earliest(table: pa.Table) -> pa.Table:
     earlier[order] = first[np.cumsum(new) - 1] < doc[order]
     part, ends = table["part"][0].as_py(), np.cumsum([len(x) for x in digests])
     each = zip(table[_BLOCK].to_pylist(), np.split(earlier, ends[:-1]), strict=True)
-    return _replies([(block, part, True, np.packbits(x).tobytes()) for block, x in each])
+    return _replies([(block, part, True, [np.packbits(x).tobytes()]) for block, x in each])
 
 
 def _cut_texts(words: int, slices: int, table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -211,7 +217,7 @@ def _cut_texts(words: int, slices: int, table: pa.Table, replies: pa.Table) -> p
     if len(replies):
         again = _Repeated(found, replies)
         earlier = np.zeros(len(again.digest), bool)
-        bits = {p: d for p, e, d in zip(*(replies[x].to_pylist() for x in ("part", "exact", "data")), strict=True) if e}
+        bits = {p: d[0] for p, e, d in zip(*(replies[x].to_pylist() for x in ("part", "exact", "data")), strict=True) if e}
         for part, at in cut(np.arange(len(again.slice)), again.slice):
             earlier[at] = np.unpackbits(np.frombuffer(bits[part], np.uint8), count=len(at)).astype(bool)
         doc = found.ids[found.doc[again.at]]
@@ -240,7 +246,7 @@ def _table(rows: list[tuple], *columns: tuple[str, pa.DataType]) -> pa.Table:
 
 
 def _replies(rows: list[tuple]) -> pa.Table:
-    return _table(rows, (_BLOCK, pa.int32()), ("part", pa.int32()), ("exact", pa.bool_()), ("data", pa.binary()))
+    return _table(rows, (_BLOCK, pa.int32()), ("part", pa.int32()), ("exact", pa.bool_()), ("data", pa.list_(pa.binary())))
 
 
 def passages_removed(spark, folder: str) -> DataFrame:
