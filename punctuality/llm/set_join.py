@@ -22,7 +22,8 @@ compared.
 Equal sets are one node. Shared entries first link nodes in a star around one
 node each; after an exact check the links are merged into components, and only
 pairs of nodes that share an entry but not yet a component are compared as well.
-So a group of near copies costs a few comparisons per member, and no link
+Parity prints, of a few bits per shingle, rule out most pairs before any text is
+read again: where two prints differ, so do the sets. So a group of near copies costs a few comparisons per member, and no link
 between different components is missed.
 """
 
@@ -45,6 +46,8 @@ COMMON_BITS, COMMON_PARTS = 20, 16
 COMMON_SHARE = 0.0025
 #: Ways to deal the shingles of a set before its empty segments are indexed too.
 ATTEMPTS = 5
+#: Nodes of a group that are compared as one chunk.
+GROUP = 2000
 #: Cost of comparing two sets, in index entries, and the share of shingles that unrelated documents have in common.
 COMPARISON, COINCIDENCE = 300, 1e-6
 
@@ -87,10 +90,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     prints = rows.select("node", F.col("n_shingles").alias("size"), "print").join(met, "node", "left_semi")
     prints = stored(prints.dropDuplicates(["node"]), "prints")
 
-    stars = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b"))
-    links = _links(stars.distinct(), prints, docs, nodes, words, percent)
+    links = _links(_starred(groups, prints, percent), docs, nodes, words, percent)
     merged = stored(components(links), "components")
-    more = _links(_between(groups.where(F.size("members") > 2), merged), prints, docs, nodes, words, percent)
+    more = _links(_between(groups.where(F.size("members") > 2), merged, prints, percent), docs, nodes, words, percent)
     if not more.isEmpty():
         merged = components(links.unionByName(more))
     named = nodes.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -100,27 +102,57 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     return rows.join(ids, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _between(groups: DataFrame, merged: DataFrame) -> DataFrame:
-    """Pairs of nodes that stand in one group but in different components."""
-    rows = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("node"))
-    rows = rows.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_groups = rows.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = rows.join(mixed_groups.select("group"), "group")
-    other = rows.select("group", F.col("node").alias("b"), F.col("component").alias("other"))
-    return rows.join(other, "group").where("component < other").select(F.col("node").alias("a"), "b").distinct()
-
+def _between(groups: DataFrame, merged: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of one group but different components, as far as their prints allow a link.
 
-def _links(pairs: DataFrame, prints: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets reach the threshold.
-
-    Parity prints rule out most others before any text is read again: where two
-    prints differ, so do the sets.
+    Groups are compared inside tasks. Of a large one, each task gets two chunks.
     """
+    chunks = F.ceil(F.size("members") / GROUP).cast("int")
+    rows = groups.select(F.xxhash64("members").alias("group"), chunks.alias("chunks"), F.explode("members").alias("node"))
+    rows = rows.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = rows.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rows = rows.join(several.select("group"), "group", "left_semi").join(prints, "node")
+    own = F.pmod(F.hash("node"), F.col("chunks"))
+    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    rows = rows.withColumn("group", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")))
+    rows = rows.select("group", "node", "component", "size", "print").withColumn(
+        "task", F.pmod("group", F.lit(4 * partitions(groups.sparkSession)))
+    )
+    return rows.groupBy("task").applyInArrow(per_group(_compared, percent), "a long, b long").distinct()
+
+
+def _compared(percent: int, table: pa.Table) -> pa.Table:
+    group, node, component, size = (table[x].to_numpy() for x in ("group", "node", "component", "size"))
+    prints = [np.frombuffer(x, np.uint8) for x in table["print"].to_pylist()]
+    out = [np.empty((0, 2), np.int64)]
+    for _, at in cut(np.argsort(group, kind="stable"), group):
+        length = min(len(prints[i]) for i in at)
+        bits = np.stack([_folded(prints[i], length) for i in at]).view(np.uint64)
+        for i in range(len(at) - 1):
+            x, rest = at[i], at[i + 1 :]
+            differ = np.bitwise_count(bits[i] ^ bits[i + 1 :]).sum(axis=1, dtype=np.int64)
+            near = (differ * (100 + percent) <= (size[x] + size[rest]) * (100 - percent)) & (component[x] != component[rest])
+            near &= np.minimum(size[x], size[rest]) * 100 >= np.maximum(size[x], size[rest]) * percent
+            found = node[rest[near]]
+            out.append(np.stack([np.minimum(node[x], found), np.maximum(node[x], found)], axis=1))
+    pairs = np.unique(np.concatenate(out), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _starred(groups: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each group's first node with its others, as far as their prints allow a link."""
+    first = F.col("members")[0].alias("a")
+    pairs = groups.select(first, F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(prints.select(*[F.col(x).alias(x if x == "node" else f"{x}_{side}") for x in prints.columns]).withColumnRenamed("node", side), side)
+        own = [F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("print").alias(f"print_{side}")]
+        pairs = pairs.join(prints.select(*own), side)
     pairs = pairs.where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-    pairs = stored(pairs.mapInArrow(_possible(percent), "a long, b long"), "pairs")
+    return pairs.mapInArrow(_possible(percent), "a long, b long")
+
 
+def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets reach the threshold."""
+    pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = nodes.join(wanted, "node", "left_semi").select(F.col("first").alias("doc_id"))
     sets = docs.where("text is not null").join(ids, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, shingles binary")
@@ -161,13 +193,18 @@ def _print(found: np.ndarray) -> bytes:
     return np.packbits((np.bincount(cells, minlength=1 << bits) & 1).astype(np.uint8)).tobytes()
 
 
+def _folded(bits: np.ndarray, length: int) -> np.ndarray:
+    """A print as it would be with fewer cells."""
+    while len(bits) > length:
+        bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+    return bits
+
+
 def _difference(a: pa.Scalar, b: pa.Scalar) -> int:
     """The least number of shingles that two sets with these prints can differ in."""
     a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
-    while len(a) != len(b):
-        a, b = sorted((a, b), key=len)
-        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
-    return int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
+    length = min(len(a), len(b))
+    return int(np.bitwise_count(_folded(a, length) ^ _folded(b, length)).sum(dtype=np.int64))
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
