@@ -18,7 +18,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctuality.jobs.reports import rate_report_sql
+from punctuality.jobs.reports import group_rates_sql
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
 from punctuality.operators.reports import (
     EXPLORATION_REPORTS,
@@ -35,7 +35,7 @@ def _long_sql(name: str, keys: list[str]) -> str:
     key2 = f"CAST({keys[1]} AS VARCHAR)" if len(keys) > 1 else "CAST(NULL AS VARCHAR)"
     return (
         f"SELECT '{name}' AS report, CAST({keys[0]} AS VARCHAR) AS key1, {key2} AS key2, "
-        f"delayed_flights, total_flights, delayed_pct FROM ({rate_report_sql(keys)})"
+        f"delayed_flights, total_flights, delayed_pct FROM ({group_rates_sql(keys)})"
     )
 
 

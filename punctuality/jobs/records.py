@@ -89,7 +89,7 @@ def validate_flights(spark: SparkSession, flights: DataFrame, airports: DataFram
         .partitionBy("status")
         .parquet(f"{out_dir}/checked")
     )
-    written = spark.read.parquet(f"{out_dir}/checked")
+    written = spark.read.schema("failed_rules array<string>, status string").parquet(f"{out_dir}/checked")
     wide = written.agg(*[F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in RULES])
     stack = ", ".join(f"'{r}', `{r}`" for r in RULES)
     return wide.selectExpr(f"stack({len(RULES)}, {stack}) as (rule, failing_rows)").select(

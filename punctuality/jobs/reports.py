@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from punctuality.functions.columns import day_number, delayed_filter, is_delayed, percentage, utc_day_number
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
-from punctuality.operators.records import small_dimension
 from punctuality.operators.reports import cause_totals, count_by, delay_rate, most_delayed
 from punctuality.schema import CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
 from punctuality.sources.tables import load
@@ -34,25 +33,23 @@ _CLEAN_CTE = (
 )
 
 
-def rate_report_sql(keys: list[str], key_exprs: dict[str, str] | None = None, delay_col: str = "DEP_DELAY") -> str:
-    """SQL of a rate report: delayed-count aggregate LEFT JOIN total-count aggregate."""
-    key_exprs = key_exprs or {}
-    sel = ", ".join(f"{key_exprs.get(k, k)} AS {k}" for k in keys)
-    cols = ", ".join(keys)
-    on = " AND ".join(f"t1.{k} = t2.{k}" for k in keys)
-    t1keys = ", ".join(f"t1.{k}" for k in keys)
+def group_rates_sql(keys: list[str], group: str | None = None) -> str:
+    """What a rate report should hold: one pass that counts late and all departures per group.
+
+    A group with an unknown key shows no total and no percentage, and a group without a late departure no row.
+    """
+    known = " AND ".join(f"{k} IS NOT NULL" for k in keys)
     return (
-        f"{_CLEAN_CTE}, g AS (SELECT {sel}, {delay_col} AS dly FROM f) "
-        f"SELECT {t1keys}, t1.d AS delayed_flights, coalesce(t2.t, 0) AS total_flights, "
-        f"CAST(t1.d AS DOUBLE) * 100 / t2.t AS delayed_pct "
-        f"FROM (SELECT {cols}, count(*) AS d FROM g WHERE dly > 15 GROUP BY {cols}) t1 "
-        f"LEFT JOIN (SELECT {cols}, count(*) AS t FROM g GROUP BY {cols}) t2 ON {on}"
+        f"SELECT {', '.join(keys)}, late AS delayed_flights, CASE WHEN {known} THEN flights ELSE 0 END AS total_flights, "
+        f"CASE WHEN {known} THEN 100.0::DOUBLE * late / flights END AS delayed_pct "
+        f"FROM (SELECT {group or ', '.join(keys)}, count_if(DEP_DELAY > 15) AS late, count(*) AS flights "
+        f"FROM flight_records GROUP BY ALL) WHERE late > 0"
     )
 
 
 def _top_sql(keys: list[str]) -> str:
     order = ", ".join(f"{k} ASC NULLS FIRST" for k in keys)
-    return f"SELECT * FROM ({rate_report_sql(keys)}) r ORDER BY delayed_flights DESC, {order} LIMIT 20"
+    return f"SELECT * FROM ({group_rates_sql(keys)}) r ORDER BY delayed_flights DESC, {order} LIMIT 20"
 
 
 _CAUSE_SUMS_SQL = ", ".join(f"CAST(sum({src}) AS DOUBLE) AS {name}" for name, src in CAUSES)
@@ -64,21 +61,21 @@ DELAY_CAUSE_TOTALS_BY_CARRIER_SQL = (
 DELAY_CAUSE_TOTALS_BY_MONTH_SQL = (
     f"SELECT YEAR, MONTH, count(*) AS flights, {_CAUSE_SUMS_SQL} FROM flight_records GROUP BY YEAR, MONTH"
 )
-DELAY_RATE_BY_ORIGIN_CITY_SQL = rate_report_sql(["ORIGIN_CITY_NAME"])
-DELAY_RATE_BY_CARRIER_SQL = rate_report_sql(["UNIQUE_CARRIER"])
-DELAY_RATE_BY_ROUTE_SQL = rate_report_sql(["ORIGIN_CITY_NAME", "DEST_CITY_NAME"])
-DELAY_RATE_BY_WEEKDAY_SQL = rate_report_sql(["DAY_OF_WEEK"])
-DELAY_RATE_BY_MONTH_SQL = rate_report_sql(["MONTH"])
-DELAY_RATE_BY_ORIGIN_AIRPORT_SQL = rate_report_sql(["ORIGIN_AIRPORT_ID"])
-DELAY_RATE_BY_CARRIER_MONTH_SQL = rate_report_sql(["UNIQUE_CARRIER", "MONTH"])
-DELAY_RATE_BY_YEAR_MONTH_SQL = rate_report_sql(["YEAR", "MONTH"])
-DELAY_RATE_BY_DEP_HOUR_SQL = rate_report_sql(["dep_hour"], {"dep_hour": "CAST(floor(CRS_DEP_TIME / 100) AS INTEGER)"})
+DELAY_RATE_BY_ORIGIN_CITY_SQL = group_rates_sql(["ORIGIN_CITY_NAME"])
+DELAY_RATE_BY_CARRIER_SQL = group_rates_sql(["UNIQUE_CARRIER"])
+DELAY_RATE_BY_ROUTE_SQL = group_rates_sql(["ORIGIN_CITY_NAME", "DEST_CITY_NAME"])
+DELAY_RATE_BY_WEEKDAY_SQL = group_rates_sql(["DAY_OF_WEEK"])
+DELAY_RATE_BY_MONTH_SQL = group_rates_sql(["MONTH"])
+DELAY_RATE_BY_ORIGIN_AIRPORT_SQL = group_rates_sql(["ORIGIN_AIRPORT_ID"])
+DELAY_RATE_BY_CARRIER_MONTH_SQL = group_rates_sql(["UNIQUE_CARRIER", "MONTH"])
+DELAY_RATE_BY_YEAR_MONTH_SQL = group_rates_sql(["YEAR", "MONTH"])
+DELAY_RATE_BY_DEP_HOUR_SQL = group_rates_sql(["dep_hour"], "CAST(floor(CRS_DEP_TIME / 100) AS INTEGER) AS dep_hour")
 TOP_DELAYED_ORIGIN_CITIES_SQL = _top_sql(["ORIGIN_CITY_NAME"])
 TOP_DELAYED_CARRIERS_SQL = _top_sql(["UNIQUE_CARRIER"])
 TOP_DELAYED_ROUTES_SQL = _top_sql(["ORIGIN_CITY_NAME", "DEST_CITY_NAME"])
 DELAY_RATE_BY_ORIGIN_MARKET_SQL = (
     f"SELECT r.ORIGIN_CITY_MARKET_ID, a.CITY_NAME, r.delayed_flights, r.total_flights, r.delayed_pct "
-    f"FROM ({rate_report_sql(['ORIGIN_CITY_MARKET_ID'])}) r "
+    f"FROM ({group_rates_sql(['ORIGIN_CITY_MARKET_ID'])}) r "
     f"LEFT JOIN (SELECT CITY_MARKET_ID, min(CITY_NAME) AS CITY_NAME FROM airports GROUP BY CITY_MARKET_ID) a "
     f"ON r.ORIGIN_CITY_MARKET_ID = a.CITY_MARKET_ID"
 )
@@ -89,17 +86,12 @@ DELAY_RATE_BY_CARRIER_WITH_ZERO_SQL = (
     f"FROM f GROUP BY UNIQUE_CARRIER"
 )
 ARRIVAL_DELAY_RATE_BY_CARRIER_SQL = (
-    f"{_CLEAN_CTE} SELECT t1.UNIQUE_CARRIER, t1.d AS late_arrivals, t2.t AS total_flights, "
-    f"CAST(t1.d AS DOUBLE) * 100 / t2.t AS late_pct "
-    f"FROM (SELECT UNIQUE_CARRIER, count(*) AS d FROM f WHERE ARR_DELAY > 15 GROUP BY 1) t1 "
-    f"JOIN (SELECT UNIQUE_CARRIER, count(*) AS t FROM f GROUP BY 1) t2 "
-    f"ON t1.UNIQUE_CARRIER IS NOT DISTINCT FROM t2.UNIQUE_CARRIER"
+    "SELECT UNIQUE_CARRIER, count_if(ARR_DELAY > 15) AS late_arrivals, count(*) AS total_flights, "
+    "100.0::DOUBLE * late_arrivals / total_flights AS late_pct FROM flight_records GROUP BY ALL HAVING late_arrivals > 0"
 )
 DELAY_COUNTS_INNER_ORIGIN_SQL = (
-    f"{_CLEAN_CTE} SELECT t1.ORIGIN_CITY_NAME, t1.d AS delayed_flights, t2.t AS total_flights "
-    f"FROM (SELECT ORIGIN_CITY_NAME, count(*) AS d FROM f WHERE DEP_DELAY > 15 GROUP BY 1) t1, "
-    f"(SELECT ORIGIN_CITY_NAME, count(*) AS t FROM f GROUP BY 1) t2 "
-    f"WHERE t1.ORIGIN_CITY_NAME = t2.ORIGIN_CITY_NAME"
+    "SELECT ORIGIN_CITY_NAME, count_if(DEP_DELAY > 15) AS delayed_flights, count(*) AS total_flights "
+    "FROM flight_records WHERE ORIGIN_CITY_NAME IS NOT NULL GROUP BY ALL HAVING delayed_flights > 0"
 )
 FLIGHT_COUNTS_BY_ORIGIN_CITY_SQL = (
     "SELECT ORIGIN_CITY_NAME, count(*) AS total_flights FROM flight_records GROUP BY ORIGIN_CITY_NAME"
@@ -365,15 +357,12 @@ def delay_rate_by_market_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Routes keyed by market do not split when a city name is misspelt. The
     destination market comes from the destination airport through the airport
-    list (a fixed-size dimension, broadcast after a row-count check, before
-    the aggregation); market names are attached to the small report after it.
+    list (a small dimension, joined before the aggregation); market names are attached to the small report after it.
     A destination airport missing from the list gives a NULL market, reported
     like any NULL key (total 0, no percentage).
     """
     airports = load(spark, base_dir, "airports")
-    dest_market = small_dimension(
-        airports.select(F.col("AIRPORT_ID").alias("DEST_AIRPORT_ID"), F.col("CITY_MARKET_ID").alias("DEST_CITY_MARKET_ID"))
-    )
+    dest_market = airports.select(F.col("AIRPORT_ID").alias("DEST_AIRPORT_ID"), F.col("CITY_MARKET_ID").alias("DEST_CITY_MARKET_ID"))
     flights = cleaned_flights(spark, base_dir).join(dest_market, "DEST_AIRPORT_ID", "left")
     keys = ["ORIGIN_CITY_MARKET_ID", "DEST_CITY_MARKET_ID"]
     report = delay_rate(flights, keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from punctuality.functions.columns import all_filled, clamp_negative
 from punctuality.schema import MODEL_COLUMNS
 
-CLEANED_VIEW = "FlightData"
+CLEANED_VIEW = "cleaned_flights"
 
 
 def clean_delays(df: DataFrame, cols: tuple[str, ...] = ("DEP_DELAY", "ARR_DELAY")) -> DataFrame:

@@ -1,9 +1,9 @@
-"""The stored flight table: a Parquet table partitioned by flight month.
+"""The stored flight table: a Parquet table partitioned by the month of the flight date.
 
-Partitioning by (YEAR, MONTH) of the flight date lets a correction batch
-rewrite only the months it touches: the merge reads those partitions, applies
-the corrections, cuts the lineage to the old files with a reliable
-checkpoint, and replaces just those partitions (dynamic partition overwrite).
+The month comes from `FL_DATE`, which is part of the flight key, and not from the
+feed's own calendar columns: a correction of those leaves a flight in its
+partition. A correction batch reads and rewrites only the months it touches, in a
+new version of the table (see `operators.keyed_table`).
 
 Each month is written as as many files as its size needs (see
 `operators.layout.bucket_by_size`): a month holding a large share of the
@@ -12,77 +12,72 @@ flights is split over many tasks, a quiet month gets one file.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from punctuality.operators.keyed_table import path_exists, upsert
-from punctuality.operators.layout import TARGET_FILE_BYTES, bucket_by_size
+from punctuality.operators.keyed_table import (
+    is_any_of,
+    partition_folders,
+    read_current,
+    upsert,
+    versions,
+    write_version,
+)
+from punctuality.operators.layout import bucket_by_size
 from punctuality.operators.records import apply_revisions, winning_revisions
 from punctuality.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
-from punctuality.storage import cut_lineage, stored_bytes
+from punctuality.storage import stored_bytes
 
-PARTITION_COLUMNS = ["YEAR", "MONTH"]
+#: Year and month of the flight date as one number, 202403 for March 2024.
+FLIGHT_MONTH = "FLIGHT_MONTH"
+STORED_SCHEMA = T.StructType([*FLIGHT_SCHEMA.fields, T.StructField(FLIGHT_MONTH, T.IntegerType())])
+APPLIED_COLUMNS = [*FLIGHT_KEY, "REVISED_AT", "REVISION_ID", "CHANGE_TYPE", FLIGHT_MONTH]
 
 
-def month_bytes(rows: DataFrame, total_bytes: int) -> DataFrame | None:
-    """Estimated stored bytes per month: the month's share of rows times `total_bytes`.
+def with_month(rows: DataFrame) -> DataFrame:
+    """`rows` with the partition column."""
+    return rows.withColumn(FLIGHT_MONTH, F.year("FL_DATE") * 100 + F.month("FL_DATE"))
 
-    One aggregate over the two partition columns; the result has one row per
-    month, so the share is taken over a tiny table. None when the whole table
-    fits in one file, so no month can need more than one.
-    """
-    if total_bytes <= TARGET_FILE_BYTES:
-        return None
-    counts = rows.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy())
-    return counts.select(*PARTITION_COLUMNS, (share * F.lit(float(total_bytes))).alias("bytes"))
+
+def month_bytes(rows: DataFrame, total_bytes: int) -> DataFrame:
+    """Estimated stored bytes per month: the month's share of rows times `total_bytes`."""
+    counts = with_month(rows.select("FL_DATE")).groupBy(FLIGHT_MONTH).agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())  # one row per month
+    return counts.select(FLIGHT_MONTH, (share * F.lit(float(total_bytes))).alias("bytes"))
 
 
 def _laid_out(flights: DataFrame, sizes: DataFrame | None) -> DataFrame:
-    rows = flights.select(*FLIGHT_COLUMNS)
+    rows = with_month(flights.select(*FLIGHT_COLUMNS))
     if sizes is None:
-        return rows.repartition(*PARTITION_COLUMNS)
-    return bucket_by_size(rows, PARTITION_COLUMNS, sizes, FLIGHT_KEY)
+        return rows.repartition(FLIGHT_MONTH)
+    return bucket_by_size(rows, [FLIGHT_MONTH], sizes, FLIGHT_KEY)
 
 
 def write_flight_table(flights: DataFrame, path: str, sizes: DataFrame | None = None) -> str:
-    """Write (or replace) a whole flight table at `path`.
+    """Write a flight table at `path`, where none is yet.
 
     `sizes` (see `month_bytes`) sets how many files each month gets; without
     it each month is one file.
     """
-    _laid_out(flights, sizes).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    write_version(_laid_out(flights, sizes), path, [FLIGHT_MONTH])
     return path
 
 
 def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored flight table back in the feed's column order and types."""
-    return spark.read.schema(FLIGHT_SCHEMA).parquet(path).select(*FLIGHT_COLUMNS)
-
-
-def overwrite_months(merged: DataFrame, path: str, sizes: DataFrame | None = None) -> None:
-    """Replace only the month partitions present in `merged` (dynamic partition overwrite)."""
-    (
-        _laid_out(merged, sizes)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
-
-
-APPLIED_COLUMNS = [*FLIGHT_KEY, "REVISED_AT", "REVISION_ID", "CHANGE_TYPE", *PARTITION_COLUMNS]
+    return read_current(spark, path, STORED_SCHEMA, [FLIGHT_MONTH]).select(*FLIGHT_COLUMNS)
 
 
 def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applied_path: str | None = None) -> int:
-    """Upsert and delete corrections in the stored table in place; returns the months rewritten.
+    """Upsert and delete corrections in the stored table; returns the months rewritten.
 
     Only the months that the corrections touch are read and rewritten. The set
     of touched months is bounded by the calendar span, so it is fetched as a
     short list and used as a partition filter. Rerunning with the same
-    corrections leaves the table unchanged. Rewritten months get as many files
-    as their size needs.
+    corrections leaves the table unchanged, also after a run that failed.
+    Rewritten months get as many files as their size needs.
 
     With `applied_path`, corrections arrive in parts (a stream): that table
     remembers, per flight, the revision applied last (time, id, change type),
@@ -91,37 +86,32 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applie
     arrives after a newer one never overrides it, and replaying a part changes
     nothing. This memory lives in shared storage, not in executor state.
     """
-    winners = cut_lineage(winning_revisions(revisions))
-    months = [(r[0], r[1]) for r in winners.select(*PARTITION_COLUMNS).distinct().collect()]
+    winners = with_month(winning_revisions(revisions)).persist(StorageLevel.MEMORY_AND_DISK)
+    months = [tuple(r) for r in winners.select(FLIGHT_MONTH).distinct().collect()]
     if not months:
+        winners.unpersist()
         return 0
-    touched = F.lit(False)
-    for y, m in months:
-        touched = touched | ((F.col("YEAR") == y) & (F.col("MONTH") == m))
-    if applied_path is not None and path_exists(spark, applied_path):
-        seen = spark.read.parquet(applied_path).where(touched).select(
+    newest = winners
+    if applied_path is not None and versions(spark, applied_path):
+        seen = read_current(spark, applied_path, winners.select(*APPLIED_COLUMNS).schema, [FLIGHT_MONTH])
+        seen = seen.where(is_any_of([FLIGHT_MONTH], months)).select(
             *FLIGHT_KEY, F.col("REVISED_AT").alias("_at"), F.col("REVISION_ID").alias("_id")
         )
-        newer = (F.col("_at").isNull()) | (F.struct("REVISED_AT", "REVISION_ID") > F.struct("_at", "_id"))
-        winners = cut_lineage(winners.join(seen, FLIGHT_KEY, "left").where(newer).drop("_at", "_id"))
-    current = read_flight_table(spark, path).where(touched)
-    merged = cut_lineage(apply_revisions(current, winners, deduplicated=True))
-    touched_bytes = sum(_partition_bytes(spark, path, y, m) for y, m in months)
-    overwrite_months(merged, path, month_bytes(merged, touched_bytes))
-    # A month whose flights were all deleted gets no rows above, so dynamic
-    # overwrite would leave its old files; replace it with an empty partition.
-    remaining = {(r[0], r[1]) for r in merged.select(*PARTITION_COLUMNS).distinct().collect()}
-    data_schema = T.StructType([f for f in FLIGHT_SCHEMA.fields if f.name not in PARTITION_COLUMNS])
-    for y, m in sorted(set(months) - remaining):
-        folder = f"{path}/YEAR={y}/MONTH={m}"
-        if path_exists(spark, folder):
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
+        newer = F.col("_at").isNull() | (F.struct("REVISED_AT", "REVISION_ID") > F.struct("_at", "_id"))
+        newest = winners.join(seen, FLIGHT_KEY, "left").where(newer).drop("_at", "_id")
+    stored = read_current(spark, path, STORED_SCHEMA, [FLIGHT_MONTH]).where(is_any_of([FLIGHT_MONTH], months))
+    merged = apply_revisions(stored.select(*FLIGHT_COLUMNS), newest.drop(FLIGHT_MONTH), deduplicated=True)
+    merged = merged.persist(StorageLevel.DISK_ONLY)
+    # Months whose flights were all deleted are stored without rows, or their old version would show.
+    left = {tuple(r) for r in with_month(merged.select("FL_DATE")).select(FLIGHT_MONTH).distinct().collect()}
+    emptied = sorted((x for x in months if x not in left and x[0] is not None))
+    folders = partition_folders(spark, path, [FLIGHT_MONTH])
+    touched = [f"/{FLIGHT_MONTH}={x[0]}" for x in months]
+    size = sum(stored_bytes(spark, folders[x] + x) for x in touched if x in folders)
+    write_version(_laid_out(merged, month_bytes(merged, size)), path, [FLIGHT_MONTH], emptied)
     if applied_path is not None:
         # Recorded after the flight table, so a replay after a failure re-applies the same winners.
-        upsert(spark, applied_path, winners.select(*APPLIED_COLUMNS), FLIGHT_KEY, partition_by=PARTITION_COLUMNS)
+        upsert(spark, applied_path, newest.select(*APPLIED_COLUMNS), FLIGHT_KEY, partition_by=[FLIGHT_MONTH])
+    merged.unpersist()
+    winners.unpersist()
     return len(months)
-
-
-def _partition_bytes(spark: SparkSession, path: str, year: int, month: int) -> int:
-    folder = f"{path}/YEAR={year}/MONTH={month}"
-    return stored_bytes(spark, folder) if path_exists(spark, folder) else 0

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctuality.operators.records import small_dimension
 
 # Aim for output files of about this size.
 TARGET_FILE_BYTES = 256 << 20
@@ -38,33 +37,14 @@ def bucket_by_size(
     group_bytes: DataFrame,
     hash_cols: list[str],
     target: int = TARGET_FILE_BYTES,
-    inline_limit: int = 10_000,
 ) -> DataFrame:
     """Repartition `df` so each group is split into ceil(bytes / target) buckets.
 
-    `group_bytes` has the `groups` columns and `bytes`, one row per group.
-    Only groups larger than one file need more than one bucket; up to
-    `inline_limit` of them are fetched as a short list and looked up in a
-    constant map, beyond that the bucket counts are joined in (broadcast after
-    a row-count check). Rows of a group go to a bucket by a hash of `hash_cols`.
+    `group_bytes` has the `groups` columns and `bytes`, one row per group. The
+    bucket counts are joined in; rows of a group go to a bucket by a hash of
+    `hash_cols`.
     """
-    needed = F.ceil(F.col("bytes") / F.lit(target)).cast("int")
-    big = group_bytes.where(F.col("bytes") > F.lit(target)).select(*groups, needed.alias("_files"))
-    rows = big.limit(inline_limit + 1).collect()
-    key = F.struct(*[F.col(c) for c in groups]) if len(groups) > 1 else F.col(groups[0])
-    if not rows:
-        files = F.lit(1)
-        sized = df
-    elif len(rows) <= inline_limit:
-        entries = []
-        for r in rows:
-            values = [F.lit(r[c]) for c in groups]
-            entries += [F.struct(*values) if len(groups) > 1 else values[0], F.lit(r["_files"])]
-        files = F.coalesce(F.element_at(F.create_map(*entries), key), F.lit(1))
-        sized = df
-    else:
-        sized = df.join(small_dimension(big), groups, "left")
-        files = F.coalesce(F.col("_files"), F.lit(1))
-    bucket = F.pmod(F.hash(*[F.col(c) for c in hash_cols]), files)
-    out = sized.repartition(*[F.col(c) for c in groups], bucket)
-    return out.drop("_files") if "_files" in out.columns else out
+    files = F.greatest(F.ceil(F.col("bytes") / F.lit(target)).cast("int"), F.lit(1))
+    sized = df.join(group_bytes.select(*groups, files.alias("_files")), groups, "left")
+    bucket = F.pmod(F.hash(*[F.col(c) for c in hash_cols]), F.coalesce("_files", F.lit(1)))
+    return sized.repartition(*[F.col(c) for c in groups], bucket).select(*df.columns)

@@ -75,8 +75,8 @@ def _passes(cond: Column) -> Column:
 def rule_checks(flights: DataFrame, airport_ids: DataFrame) -> DataFrame:
     """Add one boolean column per rule (`ok_<rule>`) and `failed_rules`, an array of names.
 
-    `airport_ids` holds the known `AIRPORT_ID`s: a fixed-size dimension that is
-    broadcast once its row count is checked (see `small_dimension`).
+    `airport_ids` holds the known `AIRPORT_ID`s: a small dimension that
+    the planner broadcasts while its size allows.
     """
     d = F.col("FL_DATE")
     calendar = (
@@ -96,8 +96,8 @@ def rule_checks(flights: DataFrame, airport_ids: DataFrame) -> DataFrame:
     causes_ok = none_set | (all_set & (F.abs(total - F.col("ARR_DELAY")) < 1e-6))
 
     ids = airport_ids.select(F.col("AIRPORT_ID").alias("_id")).distinct()
-    o = small_dimension(ids.select(F.col("_id").alias("_o"), F.lit(True).alias("_o_known")))
-    t = small_dimension(ids.select(F.col("_id").alias("_t"), F.lit(True).alias("_t_known")))
+    o = ids.select(F.col("_id").alias("_o"), F.lit(True).alias("_o_known"))
+    t = ids.select(F.col("_id").alias("_t"), F.lit(True).alias("_t_known"))
     joined = (
         flights.join(o, flights["ORIGIN_AIRPORT_ID"] == o["_o"], "left")
         .join(t, F.col("DEST_AIRPORT_ID") == t["_t"], "left")
@@ -115,25 +115,6 @@ def rule_checks(flights: DataFrame, airport_ids: DataFrame) -> DataFrame:
     return out.withColumn("failed_rules", failed)
 
 
-def failure_counts(checked: DataFrame) -> DataFrame:
-    """Failing rows per rule, zero counts included, from one aggregate."""
-    wide = checked.agg(*[F.count_if(~F.col(f"ok_{r}")).alias(r) for r in RULES])
-    stack = ", ".join(f"'{r}', `{r}`" for r in RULES)
-    return wide.selectExpr(f"stack({len(RULES)}, {stack}) as (rule, failing_rows)").select(
-        "rule", F.col("failing_rows").cast("bigint")
-    )
-
-
 def latest_schedule(schedule: DataFrame) -> DataFrame:
     """The current version of each scheduled flight: latest PUBLISHED_AT, ties to the larger SCHEDULE_ID."""
     return latest_per_key(schedule, FLIGHT_KEY, ["PUBLISHED_AT", "SCHEDULE_ID"])
-
-
-def small_dimension(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark `df` for broadcast after checking it has at most `max_rows` rows.
-
-    Above the bound the frame is returned unhinted, so the planner falls back
-    to a shuffle join (or adaptive execution decides at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

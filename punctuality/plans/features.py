@@ -195,17 +195,10 @@ def fit_encoding(rows: DataFrame, preset: str | list[Block]) -> Encoding:
     return Encoding(name, fitted, codes, offset, counts, values if (idx_cols or int_cols) else None)
 
 
-# Dictionaries up to this many values are broadcast to the encoding tasks; the
-# fit has counted them, so the bound is checked without another pass.
-BROADCAST_CODES = 2_000_000
-
-
 def _code_lookup(df: DataFrame, enc: Encoding, column: str, alias: str) -> DataFrame:
     lookup = enc.codes.where(F.col("column") == column).select(
         F.col("value").alias(f"_{alias}_value"), F.col("code").alias(alias)
     )
-    if enc.code_counts.get(column, 0) <= BROADCAST_CODES:
-        lookup = F.broadcast(lookup)
     return df.join(lookup, df[column].cast("string") == F.col(f"_{alias}_value"), "left").drop(f"_{alias}_value")
 
 

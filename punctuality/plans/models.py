@@ -96,8 +96,10 @@ class NaiveBayesModel:
         """Add `prediction` (highest score, smaller label on a tie) and `probability_delayed`.
 
         `probability_delayed` is the softmax probability of class 1.0 (0.0 when
-        that class was never seen).
+        that class was never seen). A model fitted on no rows predicts NULL.
         """
+        if not self.classes:
+            return df.withColumn("prediction", F.lit(None).cast("double")).withColumn("probability_delayed", F.lit(0.0))
         scored = df.withColumn("_scores", F.array(*self.scores(slots)))
         best = F.lit(self.classes[0])
         best_score = F.col("_scores")[0]

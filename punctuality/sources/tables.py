@@ -49,7 +49,7 @@ def read_flight_csv(spark: SparkSession, path: str, infer: bool = False) -> Data
     """Read a folder of CSV delivery files with headers.
 
     By default the feed schema is applied (plus the unnamed trailing field,
-    which Spark names `_c25`); `infer=True` reproduces a header-and-inference
+    which Spark names by its place, `_c26`); `infer=True` reproduces a header-and-inference
     read, at the cost of an extra pass over the files.
     """
     # City names can carry leading or trailing spaces; keep them as delivered.
@@ -60,5 +60,5 @@ def read_flight_csv(spark: SparkSession, path: str, infer: bool = False) -> Data
     )
     if infer:
         return reader.option("inferSchema", True).csv(path)
-    schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("_c25", T.StringType(), True)])
+    schema = T.StructType(FEED_SCHEMA.fields + [T.StructField(f"_c{len(FEED_SCHEMA)}", T.StringType(), True)])
     return reader.schema(schema).option("dateFormat", "yyyy-MM-dd").csv(path)

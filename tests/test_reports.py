@@ -88,7 +88,7 @@ def test_exploration_writes_each_report(spark, small_dir):
         rows_of_spark(spark.read.parquet(f"{out}/cause_totals")), rows_of_spark(R.delay_cause_totals(spark, small_dir))
     )
     assert ok, msg
-    assert spark.table("FlightData").count() == spark.read.parquet(f"{small_dir}/flight_records.parquet").count()
+    assert spark.table("cleaned_flights").count() == spark.read.parquet(f"{small_dir}/flight_records.parquet").count()
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
