@@ -38,7 +38,7 @@ def canonical_lines(text: Column) -> Column:
     for variant, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def known_licenses(spark, texts: list[tuple[str, str]] = LICENSES) -> DataFrame:
