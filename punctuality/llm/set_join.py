@@ -92,9 +92,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     links = _links(_starred(groups, prints, percent), docs, nodes, words, percent)
     merged = stored(components(links), "components")
-    more = _links(_between(groups.where(F.size("members") > 2), merged, prints, percent), docs, nodes, words, percent)
-    if not more.isEmpty():
-        merged = components(links.unionByName(more))
+    large = groups.where(F.size("members") > 2)
+    # Two rounds join each node to its likeliest partner, so that few pairs are left for the last, which tests them all.
+    for nearest in (True, True, False):
+        more = _links(_between(large, merged, prints, percent, nearest), docs, nodes, words, percent)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            merged = stored(components(links), "components")
     named = nodes.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     ids = named.join(least, "component").select("node", "component_id")
@@ -102,9 +106,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     return rows.join(ids, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _between(groups: DataFrame, merged: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+def _between(groups: DataFrame, merged: DataFrame, prints: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of nodes of one group but different components, as far as their prints allow a link.
 
+    With `nearest`, each node comes with its most similar partner alone.
+
     Groups are compared inside tasks. Of a large one, each task gets two chunks.
     """
     chunks = F.ceil(F.size("members") / GROUP).cast("int")
@@ -118,22 +124,24 @@ def _between(groups: DataFrame, merged: DataFrame, prints: DataFrame, percent: i
     rows = rows.select("group", "node", "component", "size", "print").withColumn(
         "task", F.pmod("group", F.lit(4 * partitions(groups.sparkSession)))
     )
-    return rows.groupBy("task").applyInArrow(per_group(_compared, percent), "a long, b long").distinct()
+    return rows.groupBy("task").applyInArrow(per_group(_compared, percent, nearest), "a long, b long").distinct()
 
 
-def _compared(percent: int, table: pa.Table) -> pa.Table:
+def _compared(percent: int, nearest: bool, table: pa.Table) -> pa.Table:
     group, node, component, size = (table[x].to_numpy() for x in ("group", "node", "component", "size"))
     prints = [np.frombuffer(x, np.uint8) for x in table["print"].to_pylist()]
     out = [np.empty((0, 2), np.int64)]
     for _, at in cut(np.argsort(group, kind="stable"), group):
         length = min(len(prints[i]) for i in at)
         bits = np.stack([_folded(prints[i], length) for i in at]).view(np.uint64)
-        for i in range(len(at) - 1):
-            x, rest = at[i], at[i + 1 :]
-            differ = np.bitwise_count(bits[i] ^ bits[i + 1 :]).sum(axis=1, dtype=np.int64)
+        for i, x in enumerate(at):
+            start = 0 if nearest else i + 1
+            rest, differ = at[start:], np.bitwise_count(bits[i] ^ bits[start:]).sum(axis=1, dtype=np.int64)
             near = (differ * (100 + percent) <= (size[x] + size[rest]) * (100 - percent)) & (component[x] != component[rest])
             near &= np.minimum(size[x], size[rest]) * 100 >= np.maximum(size[x], size[rest]) * percent
             found = node[rest[near]]
+            if nearest and len(found):
+                found = found[[np.argmin(differ[near])]]
             out.append(np.stack([np.minimum(node[x], found), np.maximum(node[x], found)], axis=1))
     pairs = np.unique(np.concatenate(out), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
