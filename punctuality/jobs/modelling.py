@@ -7,10 +7,7 @@ their examples, predictions, model descriptions and summaries as tables
 under a fresh run folder, and return what they wrote.
 
 Tree models (decision tree, forest, scheduled-flight scoring) are trained on
-the tree feature set with airport ids coded by frequency ("compact_tree"):
-raw-id one-hot blocks are as wide as the largest airport id, and tree
-training keeps a dense binned copy of every row, which that width would blow
-up. The coding carries the same information (one slot per airport).
+counted combinations of feature values, see `plans.delay_trees`.
 """
 
 from __future__ import annotations
@@ -26,17 +23,15 @@ from punctuality.operators.cleaning import modelling_rows
 from punctuality.operators.layout import spread
 from punctuality.operators.records import latest_schedule
 from punctuality.plans import features as FT
+from punctuality.plans.delay_trees import FEATURES, DelayTrees, count_combinations, fit_delay_trees
 from punctuality.plans.models import (
     NaiveBayesModel,
     best_root_split,
     class_probability,
     coefficients_table,
-    fit_decision_tree,
     fit_logistic,
-    fit_random_forest,
     holdout_summary,
     naive_bayes_fit,
-    tree_nodes,
 )
 from punctuality.plans.split import assignment, label_balance, split_sizes, with_split
 from punctuality.schema import FLIGHT_KEY, LABEL, MODEL_COLUMNS
@@ -389,34 +384,12 @@ def prepare(spark: SparkSession, base_dir: str, preset: str, keep: bool = False,
     return Examples(enc, encoded)
 
 
-def per_flight(rows: DataFrame) -> DataFrame:
-    """One row per distinct flight, with `rows`, the number of its copies.
+def per_flight(scored: DataFrame, *results: str) -> DataFrame:
+    """One row per distinct flight with its label and `results`, and `rows`, the number of its copies.
 
-    Copies of a flight are identical, so any copy's vector stands for all.
+    Copies of a flight are identical, so they have the same results.
     """
-    extra = [F.first("features").alias("features")] if "features" in rows.columns else []
-    return rows.groupBy(*FLIGHT_KEY, "label", "slots", "split").agg(F.count(F.lit(1)).alias("rows"), *extra)
-
-
-def label_codes(rows: DataFrame) -> dict[str, float]:
-    """The label dictionary as a small map: text form -> index (0 = most frequent)."""
-    return {r["label_text"]: r["label_index"] for r in FT.label_dictionary(rows, "label").collect()}
-
-
-def indexed(col: str, codes: dict[str, float]):
-    """The label's index from its text form (see `label_codes`)."""
-    expr = F.lit(None).cast("double")
-    for text, idx in codes.items():
-        expr = F.when(F.col(col).cast("string") == text, F.lit(idx)).otherwise(expr)
-    return expr
-
-
-def decoded(col: str, codes: dict[str, float]):
-    """The label's text form from its index (see `label_codes`)."""
-    expr = F.lit(None).cast("string")
-    for text, idx in codes.items():
-        expr = F.when(F.col(col) == idx, F.lit(text)).otherwise(expr)
-    return expr
+    return scored.groupBy(*FLIGHT_KEY, "label", *results).agg(F.count(F.lit(1)).alias("rows"))
 
 
 # -------------------------------------------------------- feature queries
@@ -544,8 +517,7 @@ def naive_bayes_model_parameters(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def _naive_bayes_predictions(ex: Examples, model: NaiveBayesModel) -> DataFrame:
-    test = per_flight(ex.rows.where(F.col("split") == "test"))
-    return model.predict(test)
+    return per_flight(model.predict(ex.rows.where(F.col("split") == "test")), "prediction", "probability_delayed")
 
 
 def naive_bayes_holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -594,105 +566,85 @@ def naive_bayes_linear_features(spark: SparkSession, base_dir: str) -> DataFrame
 # ------------------------------------------------------------- tree models
 
 
-def _labelled(ex: Examples, codes: dict[str, float] | None = None) -> DataFrame:
-    out = ex.rows
-    if codes is not None:
-        out = out.withColumn("indexed_label", indexed("label", codes))
-    return out
+def tree_rows(flights_df: DataFrame) -> DataFrame:
+    """Modelling rows with the flight key, the label and the columns that tree models use."""
+    columns = dict.fromkeys([*FLIGHT_KEY, *FEATURES])
+    return modelling_rows(flights_df, "tree").select(*columns, F.col(LABEL).alias("label"))
 
 
-def _tree_predictions(model, test: DataFrame, codes: dict[str, float]) -> DataFrame:
-    one = codes.get("1.0")
-    prob = class_probability("probability", int(one)) if one is not None else F.lit(0.0)
-    return model.transform(test).select(
-        *FLIGHT_KEY,
-        "label",
-        "indexed_label",
-        F.col("prediction").alias("predicted_index"),
-        decoded("prediction", codes).alias("predicted_label"),
-        prob.alias("probability_delayed"),
-        *([c for c in ["rows"] if c in test.columns]),
-    )
+def _fit_trees(spark: SparkSession, base_dir: str, name: str) -> tuple[str, DataFrame, DataFrame, DelayTrees]:
+    """The job's folder, its rows with their side of the split, their counted combinations, and the fitted trees."""
+    out = new_run_dir(spark, name)
+    rows = with_split(tree_rows(flights(spark, base_dir)))
+    counts = count_combinations(rows, f"{out}/combinations", "split")
+    return out, rows, counts, fit_delay_trees(counts, F.col("split") == "train", forest=name == "random_forest")
 
 
-def _tree_job(spark: SparkSession, base_dir: str, kind: str) -> tuple[str, DataFrame]:
+def _tree_job(spark: SparkSession, base_dir: str, name: str) -> tuple[str, DataFrame]:
     """Fit a tree or forest on the training side and write predictions, nodes and summary."""
-    name = "decision_tree" if kind == "tree" else "random_forest"
-    out = new_run_dir(spark, name)
-    base = flights(spark, base_dir)
-    count_complete(base, ("tree",)).write.mode("overwrite").parquet(f"{out}/completeness")
-    ex = prepare(spark, base_dir, "compact_tree", keep=True, vectors=True)
-    codes = label_codes(ex.rows)
-    train = _labelled(ex, codes).where(F.col("split") == "train")
-    model = fit_decision_tree(train) if kind == "tree" else fit_random_forest(train)
-    test = per_flight(ex.rows.where(F.col("split") == "test")).withColumn("indexed_label", indexed("label", codes))
-    _tree_predictions(model, test, codes).write.mode("overwrite").parquet(f"{out}/predictions")
-    tree_nodes(spark, model, f"{out}/model").write.mode("overwrite").parquet(f"{out}/nodes")
-    train_rows = train.count()
+    out, rows, counts, trees = _fit_trees(spark, base_dir, name)
+    count_complete(flights(spark, base_dir), ("tree",)).write.parquet(f"{out}/completeness")
+    # Rows are scored where they are; only the small result columns are shuffled to join a flight's copies.
+    scored = trees.score(rows.where("split = 'test'")).withColumn("indexed_label", trees.indexed("label"))
+    results = ["indexed_label", "predicted_index", "predicted_label", "probability_delayed"]
+    per_flight(scored, *results).write.parquet(f"{out}/predictions")
+    trees.described(spark, f"{out}/model").write.parquet(f"{out}/nodes")
+    train_rows = counts.where("split = 'train'").agg(F.sum("rows")).first()[0]
     preds = spark.read.parquet(f"{out}/predictions")
-    holdout_summary(preds, name, train_rows, label="indexed_label", prediction="predicted_index", weight="rows").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/summary")
-    ex.rows.unpersist()
-    ex.encoding.release()
+    summary = holdout_summary(preds, name, train_rows, label="indexed_label", prediction="predicted_index", weight="rows")
+    summary.write.parquet(f"{out}/summary")
+    trees.encoding.release()
     return out, spark.read.parquet(f"{out}/summary")
 
 
 def decision_tree_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decision tree (Gini, depth 5, 32 bins): hold-out accuracy, error and majority rate."""
-    return _tree_job(spark, base_dir, "tree")[1]
+    return _tree_job(spark, base_dir, "decision_tree")[1]
 
 
 def random_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-tree random forest: hold-out accuracy, error and majority rate."""
-    return _tree_job(spark, base_dir, "forest")[1]
+    return _tree_job(spark, base_dir, "random_forest")[1]
 
 
 def tree_holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decision tree predictions per held-out flight, decoded to the label's text form."""
-    out, _ = _tree_job(spark, base_dir, "tree")
+    out, _ = _tree_job(spark, base_dir, "decision_tree")
     return spark.read.parquet(f"{out}/predictions").drop("rows")
 
 
 def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """The decision tree's impurity-based importance per slot, with what the slot stands for."""
-    ex = prepare(spark, base_dir, "compact_tree", keep=True, vectors=True)
-    codes = label_codes(ex.rows)
-    model = fit_decision_tree(_labelled(ex, codes).where(F.col("split") == "train"))
-    weights = model.featureImportances
+    out, _, _, trees = _fit_trees(spark, base_dir, "decision_tree")
+    weights = trees.model.featureImportances
     pairs = [(int(i), float(v)) for i, v in zip(weights.indices, weights.values) if v > 0]
-    table = spark.createDataFrame(pairs, "slot int, importance double")
-    slots = FT.slot_map(spark, ex.encoding)
-    path = f"{new_run_dir(spark, 'tree-importance')}/importance"
-    table.join(slots, "slot", "left").select("slot", "column", "value", "importance").write.mode("overwrite").parquet(path)
-    ex.rows.unpersist()
-    ex.encoding.release()
-    return spark.read.parquet(path)
+    table = spark.createDataFrame(pairs, "slot int, importance double").join(FT.full_slots(spark, trees.encoding), "slot")
+    table.select(F.col("full_slot").alias("slot"), "column", "value", "importance").write.parquet(f"{out}/importance")
+    trees.encoding.release()
+    return spark.read.parquet(f"{out}/importance")
 
 
 def tree_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted decision tree as a node table."""
-    out, _ = _tree_job(spark, base_dir, "tree")
+    out, _ = _tree_job(spark, base_dir, "decision_tree")
     return spark.read.parquet(f"{out}/nodes")
 
 
 def forest_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """All trees of the fitted random forest as one node table with a tree number."""
-    out, _ = _tree_job(spark, base_dir, "forest")
+    out, _ = _tree_job(spark, base_dir, "random_forest")
     return spark.read.parquet(f"{out}/nodes")
 
 
 def tree_root_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best first split (slot, threshold) on the tree feature set's training side.
 
-    The per-flight training rows are kept while the totals and the per-value
-    counts are taken from them; the one-row result is stored and returned.
+    The totals and the per-value counts come straight from the training rows;
+    the one-row result is stored and returned.
     """
     ex = prepare(spark, base_dir, "tree", keep=True)
-    train = per_flight(ex.rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{new_run_dir(spark, 'root-split')}/split"
-    best_root_split(train, weight="rows").write.mode("overwrite").parquet(path)
-    train.unpersist()
+    best_root_split(ex.rows.where(F.col("split") == "train")).write.mode("overwrite").parquet(path)
     ex.rows.unpersist()
     ex.encoding.release()
     return spark.read.parquet(path)
@@ -711,10 +663,9 @@ def _logistic_job(spark: SparkSession, base_dir: str, name: str, reg: float, max
     split_sizes_df = data.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     split_sizes_df.write.mode("overwrite").parquet(f"{out}/split_counts")
     model = fit_logistic(train, reg=reg, max_iter=max_iter)
-    test = per_flight(ex.rows.where(F.col("split") == "test"))
-    model.transform(test).select(
-        *FLIGHT_KEY, "label", "prediction", class_probability("probability", 1).alias("probability_delayed"), "rows"
-    ).write.mode("overwrite").parquet(f"{out}/predictions")
+    scored = model.transform(ex.rows.where(F.col("split") == "test"))
+    scored = scored.withColumn("probability_delayed", class_probability("probability", 1))
+    per_flight(scored, "prediction", "probability_delayed").write.mode("overwrite").parquet(f"{out}/predictions")
     train_rows = spark.read.parquet(f"{out}/split_counts").where("split = 'train'").first()
     preds = spark.read.parquet(f"{out}/predictions")
     holdout_summary(preds, name, int(train_rows["rows"]) if train_rows else 0, weight="rows").write.mode(
@@ -769,38 +720,51 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------- scoring
 
 
-def score_schedule(spark: SparkSession, flights_df: DataFrame, schedule: DataFrame, out_path: str) -> DataFrame:
-    """Train a tree on all modelling rows and score the current version of each scheduled flight.
+def store_delay_tree(spark: SparkSession, flights_df: DataFrame, path: str) -> None:
+    """Train a tree on all modelling rows of `flights_df` and store it, with all that scoring needs, in a new folder."""
+    trees = fit_delay_trees(count_combinations(tree_rows(flights_df), f"{path}/combinations"))
+    trees.save(spark, path)
+    trees.encoding.release()
+
+
+def score_schedule(spark: SparkSession, model_path: str, schedule: DataFrame, out_path: str) -> DataFrame:
+    """Score the current version of each scheduled flight with a stored tree.
 
     Unseen carriers, cities or airport ids (or NULLs) leave their one-hot block
     at zero, so every scheduled flight gets a score.
     """
-    needed = list(dict.fromkeys([LABEL, *[b.column for b in FT.PRESETS["compact_tree"]]]))
-    rows = spread(modelling_rows(flights_df, "tree").select(*needed)).persist(StorageLevel.MEMORY_AND_DISK)
-    enc = FT.fit_encoding(rows, "compact_tree")
-    encoded = FT.encode(rows, enc, vectors="features").select(F.col(LABEL).alias("label"), "features")
-    codes = label_codes(rows.select(F.col(LABEL).alias("label")))
-    train = encoded.withColumn("indexed_label", indexed("label", codes)).persist(StorageLevel.MEMORY_AND_DISK)
-    train.count()
-    rows.unpersist()
-    model = fit_decision_tree(train)
-    current = FT.encode(latest_schedule(schedule), enc, vectors="features")
-    one = codes.get("1.0")
-    prob = class_probability("probability", int(one)) if one is not None else F.lit(0.0)
-    scored = model.transform(current).select(
-        "SCHEDULE_ID", *FLIGHT_KEY, prob.alias("probability_delayed")
-    ).withColumn("predicted_delayed", F.when(F.col("probability_delayed") > 0.5, 1.0).otherwise(0.0))
-    scored.write.mode("overwrite").parquet(out_path)
-    train.unpersist()
-    enc.release()
+    scored = DelayTrees.load(spark, model_path).score(latest_schedule(schedule))
+    late = F.when(F.col("probability_delayed") > 0.5, 1.0).otherwise(0.0)
+    scored.select("SCHEDULE_ID", *FLIGHT_KEY, "probability_delayed", late.alias("predicted_delayed")).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
 def score_scheduled_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay predictions for the current version of every published future flight."""
-    return score_schedule(
-        spark,
-        flights(spark, base_dir),
-        load(spark, base_dir, "scheduled_flights"),
-        f"{new_run_dir(spark, 'schedule-scores')}/predictions",
+    run = new_run_dir(spark, "schedule-scores")
+    store_delay_tree(spark, flights(spark, base_dir), f"{run}/tree")
+    return score_schedule(spark, f"{run}/tree", load(spark, base_dir, "scheduled_flights"), f"{run}/predictions")
+
+
+def backtest(spark: SparkSession, model_path: str, flights_df: DataFrame, out_path: str) -> DataFrame:
+    """How well a stored tree predicts the given flights, per month. Writes each flight's prediction to `out_path`."""
+    scored = DelayTrees.load(spark, model_path).score(tree_rows(flights_df))
+    scored.select(*FLIGHT_KEY, "label", "probability_delayed").write.parquet(out_path)
+    late, said = F.col("label") == 1, F.col("probability_delayed") > 0.5
+    share = lambda which: F.avg(which.cast("double"))
+    return spark.read.parquet(out_path).groupBy(F.year("FL_DATE").alias("YEAR"), F.month("FL_DATE").alias("MONTH")).agg(
+        F.count(F.lit(1)).alias("scored_rows"), share(late).alias("delayed_rate"), F.avg("probability_delayed").alias("predicted_rate"),
+        share(late == said).alias("accuracy"), F.greatest(share(late), share(~late)).alias("majority_rate"),
     )
+
+
+def stored_model_backtest(spark: SparkSession, base_dir: str, first_day: str = "2024-01-01") -> DataFrame:
+    """Accuracy per month, from `first_day` on, of a tree that was trained on the flights before it and stored.
+
+    The same stored tree also scores the published schedule.
+    """
+    run = new_run_dir(spark, "backtest")
+    history, day = flights(spark, base_dir), F.lit(first_day).cast("date")
+    store_delay_tree(spark, history.where(F.col("FL_DATE") < day), f"{run}/tree")
+    score_schedule(spark, f"{run}/tree", load(spark, base_dir, "scheduled_flights"), f"{run}/schedule")
+    return backtest(spark, f"{run}/tree", history.where(F.col("FL_DATE") >= day), f"{run}/predictions")

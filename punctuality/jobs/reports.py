@@ -374,3 +374,65 @@ def delay_rate_by_market_route(spark: SparkSession, base_dir: str) -> DataFrame:
         "ORIGIN_CITY_MARKET_ID", "ORIGIN_MARKET_NAME", "DEST_CITY_MARKET_ID", "DEST_MARKET_NAME",
         "delayed_flights", "total_flights", "delayed_pct",
     ).orderBy(F.col("delayed_flights").desc(), *[F.col(k).asc_nulls_first() for k in keys])
+
+
+CARRIER_DELAY_CAUSE_SHARE_SQL = """
+WITH causes AS (
+    SELECT UNIQUE_CARRIER, YEAR, MONTH, coalesce(sum(WEATHER_DELAY), 0) AS w, coalesce(sum(NAS_DELAY), 0) AS n,
+        coalesce(sum(SECURITY_DELAY), 0) AS s, coalesce(sum(LATE_AIRCRAFT_DELAY), 0) AS l, coalesce(sum(CARRIER_DELAY), 0) AS c
+    FROM flight_records GROUP BY ALL)
+SELECT UNIQUE_CARRIER, YEAR, MONTH, w + n + s + l + c AS delay_minutes,
+    w * 100 / nullif(w + n + s + l + c, 0) AS weather_pct, n * 100 / nullif(w + n + s + l + c, 0) AS nas_pct,
+    s * 100 / nullif(w + n + s + l + c, 0) AS security_pct, l * 100 / nullif(w + n + s + l + c, 0) AS late_aircraft_pct,
+    c * 100 / nullif(w + n + s + l + c, 0) AS carrier_pct
+FROM causes
+"""
+
+
+def carrier_delay_cause_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cause's share of a carrier's delay minutes per month, to compare carriers of different size."""
+    causes = ["weather", "nas", "security", "late_aircraft", "carrier"]
+    sums = load(spark, base_dir, "flight_records").groupBy("UNIQUE_CARRIER", "YEAR", "MONTH").agg(
+        *[F.coalesce(F.sum(f"{c.upper()}_DELAY"), F.lit(0.0)).alias(c) for c in causes]
+    )
+    total = sum((F.col(c) for c in causes[1:]), F.col(causes[0]))
+    shares = [F.try_divide(F.col(c) * 100, "delay_minutes").alias(f"{c}_pct") for c in causes]
+    return sums.withColumn("delay_minutes", total).select("UNIQUE_CARRIER", "YEAR", "MONTH", "delay_minutes", *shares)
+
+
+STORM_AIRPORT_DAYS_SQL = """
+WITH flights AS (
+    SELECT ORIGIN_AIRPORT_ID, FL_DATE, UNIQUE_CARRIER, FL_NUM, max(DEP_DELAY) AS delay FROM flight_records GROUP BY ALL),
+days AS (
+    SELECT ORIGIN_AIRPORT_ID, FL_DATE, count(*) AS flights, count(*) FILTER (WHERE delay IS NULL) AS cancelled_flights,
+        count(*) FILTER (WHERE delay > 15) AS delayed_flights
+    FROM flights GROUP BY ALL),
+usual AS (
+    SELECT ORIGIN_AIRPORT_ID, CAST(sum(cancelled_flights + delayed_flights) AS DOUBLE) / sum(flights) AS u
+    FROM days GROUP BY ALL)
+SELECT ORIGIN_AIRPORT_ID, FL_DATE, flights, cancelled_flights, delayed_flights,
+    (cancelled_flights + delayed_flights) * 100.0 / flights AS disrupted_pct, u * 100 AS usual_pct
+FROM days JOIN usual USING (ORIGIN_AIRPORT_ID)
+WHERE cancelled_flights + delayed_flights >= 3
+    AND cancelled_flights + delayed_flights - flights * u > 3 * sqrt(flights * u * (1 - u))
+"""
+
+
+def storm_airport_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which far more of an airport's flights were cancelled or late than usual, as in a storm.
+
+    A day is listed from three disrupted flights on, when their number exceeds
+    the expected one by over three standard deviations of a binomial count.
+    """
+    flights = load(spark, base_dir, "flight_records").groupBy(*FLIGHT_KEY).agg(F.max("DEP_DELAY").alias("delay"))
+    days = flights.groupBy("ORIGIN_AIRPORT_ID", "FL_DATE").agg(
+        F.count("*").alias("flights"), F.count_if(F.col("delay").isNull()).alias("cancelled_flights"),
+        F.count_if(F.col("delay") > 15).alias("delayed_flights"),
+    ).withColumn("disrupted", F.col("cancelled_flights") + F.col("delayed_flights"))
+    usual = days.groupBy("ORIGIN_AIRPORT_ID").agg((F.sum("disrupted") / F.sum("flights")).alias("u"))
+    n, u, d = F.col("flights"), F.col("u"), F.col("disrupted")
+    storms = days.join(usual, "ORIGIN_AIRPORT_ID").where((d >= 3) & (d - n * u > 3 * F.sqrt(n * u * (1 - u))))
+    return storms.select(
+        "ORIGIN_AIRPORT_ID", "FL_DATE", "flights", "cancelled_flights", "delayed_flights",
+        (d * 100 / n).alias("disrupted_pct"), (u * 100).alias("usual_pct"),
+    )

@@ -7,7 +7,8 @@ A feature vector is a list of blocks laid end to end:
   is as wide as the column's maximum, value v sets slot v and the maximum
   itself sets none (a one-hot encoder with its last category dropped);
 - `onehot_index`: a column coded 0..k-1 by descending row count (ties by
-  ascending value), then one-hot encoded with width k-1 (code k-1 sets none).
+  ascending value), then one-hot encoded with width k-1 (code k-1 sets none);
+- `onehot_value`: as `onehot_int`, without the slots of values that no row has.
 
 Everything is fitted and applied with DataFrame operations. A dictionary has
 one row per distinct value of its column, so it is small; it is joined back
@@ -23,13 +24,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctuality.schema import FLIGHT_KEY, LABEL
 
-NUMBER, ONEHOT_INT, ONEHOT_INDEX = "number", "onehot_int", "onehot_index"
+NUMBER, ONEHOT_INT, ONEHOT_INDEX, ONEHOT_VALUE = "number", "onehot_int", "onehot_index", "onehot_value"
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,7 @@ class Block:
 # airport) suits linear ones, "wide" adds market and destination blocks, and
 # "compact_tree" is the tree set with airport ids coded by frequency, so the
 # block is as wide as the number of airports rather than the largest id.
+# "present_tree" is the tree set without the slots that are zero in every row.
 PRESETS: dict[str, list[Block]] = {
     "tree": [
         Block("MONTH", NUMBER), Block("DAY_OF_MONTH", NUMBER), Block("DAY_OF_WEEK", ONEHOT_INT),
@@ -54,6 +55,11 @@ PRESETS: dict[str, list[Block]] = {
         Block("UNIQUE_CARRIER", ONEHOT_INDEX), Block("ORIGIN_AIRPORT_ID", ONEHOT_INDEX),
         Block("ORIGIN_CITY_NAME", ONEHOT_INDEX),
     ],
+    "present_tree": [
+        Block("MONTH", NUMBER), Block("DAY_OF_MONTH", NUMBER), Block("DAY_OF_WEEK", ONEHOT_VALUE),
+        Block("UNIQUE_CARRIER", ONEHOT_INDEX), Block("ORIGIN_AIRPORT_ID", ONEHOT_VALUE),
+        Block("ORIGIN_CITY_NAME", ONEHOT_INDEX),
+    ],
     "linear": [
         Block("YEAR", NUMBER), Block("MONTH", NUMBER), Block("DAY_OF_MONTH", NUMBER),
         Block("DAY_OF_WEEK", NUMBER), Block("DISTANCE", NUMBER),
@@ -69,7 +75,7 @@ PRESETS: dict[str, list[Block]] = {
 }
 
 # Which modelling-column set (completeness filter) each feature set uses.
-MODEL_PRESET = {"tree": "tree", "compact_tree": "tree", "linear": "linear", "wide": "wide"}
+MODEL_PRESET = {"tree": "tree", "compact_tree": "tree", "present_tree": "tree", "linear": "linear", "wide": "wide"}
 
 # The eleven encodable columns of the modelling data: three string columns
 # coded by frequency, eight integer columns one-hot encoded on their raw value.
@@ -83,12 +89,12 @@ ENCODED_INTEGERS = [
 # ----------------------------------------------------------- dictionaries
 
 
-def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+def value_counts(df: DataFrame, cols: list[str], weight: str | None = None) -> DataFrame:
     """Rows per (column, exact value) for several columns in one pass.
 
     Columns: column, value (text), num (the value as a number for numeric
     columns, else NULL; used to order ties numerically), rows. NULL values
-    are left out.
+    are left out. `weight` names a column that says how many rows a row stands for.
     """
     types = dict(df.dtypes)
     pairs = []
@@ -101,25 +107,28 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
                 (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
             )
         )
-    exploded = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").where(F.col("value").isNotNull())
-    return exploded.groupBy("column", "value", "num").agg(F.count(F.lit(1)).alias("rows"))
+    n = F.col(weight) if weight else F.lit(1)
+    exploded = df.select(F.explode(F.array(*pairs)).alias("p"), n.alias("n")).select("p.*", "n").where(F.col("value").isNotNull())
+    return exploded.groupBy("column", "value", "num").agg(F.sum("n").cast("bigint").alias("rows"))
 
 
-def frequency_codes(counts: DataFrame) -> DataFrame:
+def frequency_codes(counts: DataFrame, by_value: list[str] | None = None) -> DataFrame:
     """Code each column's values 0..k-1 by descending rows, ties by ascending value.
 
+    The columns in `by_value` are coded by ascending value alone.
+
     The window is partitioned by column, so each dictionary is ranked in its
     own task; a dictionary has one row per distinct value, not per flight.
     """
     w = Window.partitionBy("column").orderBy(
-        F.col("rows").desc(), F.col("num").asc_nulls_last(), F.col("value").asc()
+        F.when(F.col("column").isin(by_value or []), 0).otherwise(F.col("rows")).desc(), F.col("num").asc_nulls_last(), F.col("value").asc()
     )
     return counts.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def dictionaries(df: DataFrame, cols: list[str]) -> DataFrame:
+def dictionaries(df: DataFrame, cols: list[str], weight: str | None = None) -> DataFrame:
     """Frequency codes for `cols`: column, value, code, rows."""
-    return frequency_codes(value_counts(df, cols)).select("column", "value", "code", "rows")
+    return frequency_codes(value_counts(df, cols, weight)).select("column", "value", "code", "rows")
 
 
 # --------------------------------------------------------------- encoding
@@ -131,6 +140,7 @@ class FittedBlock:
     kind: str
     offset: int
     width: int
+    full_width: int = 0  # with the slots that no row sets
 
 
 @dataclass
@@ -147,6 +157,18 @@ class Encoding:
     def describe(self) -> list[tuple[str, str, int, int]]:
         return [(b.column, b.kind, b.offset, b.width) for b in self.blocks]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Stores the layout and the dictionaries in a new folder."""
+        layout = [(b.column, b.kind, b.offset, b.width, b.full_width) for b in self.blocks]
+        spark.createDataFrame(layout, "column string, kind string, offset int, width int, full_width int").write.parquet(f"{path}/blocks")
+        self.codes.write.parquet(f"{path}/codes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Encoding:
+        """An encoding that `save` stored; it reads none of the rows it was fitted on."""
+        blocks = [FittedBlock(*row) for row in spark.read.parquet(f"{path}/blocks").orderBy("offset", "width").collect()]
+        return cls("stored", blocks, spark.read.parquet(f"{path}/codes"), sum(b.width for b in blocks))
+
     def release(self) -> None:
         """Drop the cached dictionaries once nothing will encode with them again."""
         for frame in (self.codes, self.counts):
@@ -154,7 +176,7 @@ class Encoding:
                 frame.unpersist()
 
 
-def fit_encoding(rows: DataFrame, preset: str | list[Block]) -> Encoding:
+def fit_encoding(rows: DataFrame, preset: str | list[Block], weight: str | None = None) -> Encoding:
     """Fit a feature set (a preset name or a list of blocks) on modelling rows.
 
     Returns the block layout (widths and offsets) and the dictionaries.
@@ -165,19 +187,20 @@ def fit_encoding(rows: DataFrame, preset: str | list[Block]) -> Encoding:
     handful of widths return to the driver.
     """
     blocks = PRESETS[preset] if isinstance(preset, str) else list(preset)
-    idx_cols = [b.column for b in blocks if b.kind == ONEHOT_INDEX]
+    by_value = [b.column for b in blocks if b.kind == ONEHOT_VALUE]
+    idx_cols = [b.column for b in blocks if b.kind == ONEHOT_INDEX] + by_value
     int_cols = [b.column for b in blocks if b.kind == ONEHOT_INT]
     maxima: dict[str, int] = {}
     counts: dict[str, int] = {}
     codes = None
     if idx_cols or int_cols:
-        values = value_counts(rows, idx_cols + int_cols).persist(StorageLevel.MEMORY_AND_DISK)
+        values = value_counts(rows, idx_cols + int_cols, weight).persist(StorageLevel.MEMORY_AND_DISK)
         summary = values.groupBy("column").agg(F.count(F.lit(1)).alias("k"), F.max("num").alias("top")).collect()
-        maxima = {r["column"]: int(r["top"] or 0) for r in summary if r["column"] in int_cols}
+        maxima = {r["column"]: int(r["top"] or 0) for r in summary if r["column"] in int_cols + by_value}
         counts = {r["column"]: r["k"] for r in summary if r["column"] in idx_cols}
         if idx_cols:
             codes = (
-                frequency_codes(values.where(F.col("column").isin(idx_cols)))
+                frequency_codes(values.where(F.col("column").isin(idx_cols)), by_value)
                 .select("column", "value", "code", "rows")
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
@@ -189,7 +212,7 @@ def fit_encoding(rows: DataFrame, preset: str | list[Block]) -> Encoding:
             width = maxima.get(b.column, 0)
         else:
             width = max(counts.get(b.column, 0) - 1, 0)
-        fitted.append(FittedBlock(b.column, b.kind, offset, width))
+        fitted.append(FittedBlock(b.column, b.kind, offset, width, maxima.get(b.column, 0) if b.kind == ONEHOT_VALUE else width))
         offset += width
     name = preset if isinstance(preset, str) else "custom"
     return Encoding(name, fitted, codes, offset, counts, values if (idx_cols or int_cols) else None)
@@ -220,7 +243,7 @@ def positions(df: DataFrame, enc: Encoding) -> DataFrame:
             p = F.col(f"_code{i}")
         hit = p.isNotNull() & (p >= 0) & (p < b.width)
         df = df.withColumn(f"_p{i}", F.when(hit, p).otherwise(F.lit(b.width)).cast("int"))
-        if b.kind == ONEHOT_INDEX:
+        if b.kind != ONEHOT_INT:
             df = df.drop(f"_code{i}")
     return df
 
@@ -308,9 +331,9 @@ def one_hot_widths(rows: DataFrame) -> DataFrame:
     return per_col.select("column", width.cast("int").alias("width"), F.col("distinct_values").cast("bigint"))
 
 
-def label_dictionary(rows: DataFrame, label: str = LABEL) -> DataFrame:
+def label_dictionary(rows: DataFrame, label: str = LABEL, weight: str | None = None) -> DataFrame:
     """The label's text form and its frequency code (0 = most frequent)."""
-    codes = dictionaries(rows.select(F.col(label).cast("string").alias("label_text")), ["label_text"])
+    codes = dictionaries(rows.withColumn("label_text", F.col(label).cast("string")), ["label_text"], weight)
     return codes.select(
         F.col("value").alias("label_text"), F.col("code").cast("double").alias("label_index"), F.col("rows")
     )
@@ -372,3 +395,13 @@ def slot_map(spark, enc: Encoding) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def full_slots(spark: SparkSession, enc: Encoding) -> DataFrame:
+    """(slot, full_slot, column, value): the number each slot has when the slots that no row sets are kept."""
+    start, number = 0, F.lit(None)
+    for b in enc.blocks:
+        place = F.col("value").cast("int") if b.kind == ONEHOT_VALUE else F.col("slot") - b.offset
+        number = F.when(F.col("column") == b.column, start + place).otherwise(number)
+        start += b.full_width
+    return slot_map(spark, enc).select("slot", number.cast("int").alias("full_slot"), "column", "value")

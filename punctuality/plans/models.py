@@ -122,22 +122,23 @@ class NaiveBayesModel:
 
 
 def fit_decision_tree(train: DataFrame, label: str = "indexed_label", max_depth: int = 5, max_bins: int = 32,
-                      seed: int = 1234):
+                      seed: int = 1234, weight: str | None = None):
     from pyspark.ml.classification import DecisionTreeClassifier
 
     return DecisionTreeClassifier(
         labelCol=label, featuresCol="features", maxDepth=max_depth, maxBins=max_bins, impurity="gini",
-        minInstancesPerNode=1, minInfoGain=0.0, seed=seed,
+        minInstancesPerNode=1, minInfoGain=0.0, seed=seed, weightCol=weight,
     ).fit(train)
 
 
 def fit_random_forest(train: DataFrame, label: str = "indexed_label", num_trees: int = 10, max_depth: int = 5,
-                      max_bins: int = 32, seed: int = 1234):
+                      max_bins: int = 32, seed: int = 1234, weight: str | None = None):
     from pyspark.ml.classification import RandomForestClassifier
 
     return RandomForestClassifier(
         labelCol=label, featuresCol="features", numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
         impurity="gini", featureSubsetStrategy="auto", bootstrap=True, subsamplingRate=1.0, seed=seed,
+        weightCol=weight,
     ).fit(train)
 
 
@@ -180,7 +181,7 @@ def tree_nodes(spark, model, path: str) -> DataFrame:
     """The fitted tree(s) as a node table, from the model's saved form.
 
     One row per node: tree (0 for a single tree), node id, prediction,
-    impurity, gain, row count, children (-1 at a leaf), split slot and
+    impurity, gain, row count (weighted), children (-1 at a leaf), split slot and
     threshold (or category set), and whether the node is a leaf.
     """
     model.write().overwrite().save(path)
@@ -195,7 +196,7 @@ def tree_nodes(spark, model, path: str) -> DataFrame:
         "prediction",
         "impurity",
         "gain",
-        F.col("rawCount").cast("bigint").alias("rows"),
+        F.round(F.aggregate("impurityStats", F.lit(0.0), lambda a, b: a + b)).cast("bigint").alias("rows"),
         F.col("leftChild").cast("int").alias("left_child"),
         F.col("rightChild").cast("int").alias("right_child"),
         F.when(F.col("leftChild") < 0, F.lit(None)).otherwise(F.col("split.featureIndex")).cast("int").alias("split_slot"),

@@ -371,3 +371,25 @@ def test_tree_importance_sums_to_one(spark, small_dir):
     imp = M.tree_feature_importance(spark, small_dir).toPandas()
     assert abs(imp["importance"].sum() - 1.0) < 1e-9
     assert imp["column"].notna().all()
+
+
+def test_tree_starts_with_the_best_root_split(spark, small_dir):
+    root = M.tree_rules(spark, small_dir).where("node = 0").first()
+    best = M.tree_root_split(spark, small_dir).first()
+    assert root.split_slot == best.slot
+    assert root.gain == pytest.approx(best.gain)
+    assert root.rows == best.left_rows + best.right_rows
+
+
+def test_stored_tree_scores_later_flights(spark, small_dir):
+    months = M.stored_model_backtest(spark, small_dir).toPandas()
+    later = duck(small_dir).execute(
+        f"SELECT YEAR, MONTH, count(*) AS n, avg(DEP_DEL15) AS late FROM flight_records WHERE {M._MODEL_TREE_SQL} "
+        "AND FL_DATE >= DATE '2024-01-01' GROUP BY ALL"
+    ).df()
+    both = months.merge(later, on=["YEAR", "MONTH"], how="outer")
+    assert (both["scored_rows"] == both["n"]).all()
+    assert both["delayed_rate"].values == pytest.approx(both["late"].values)
+    rows = months["scored_rows"]
+    late = (months["delayed_rate"] * rows).sum() / rows.sum()
+    assert (months["accuracy"] * rows).sum() / rows.sum() >= max(late, 1 - late) - 0.02

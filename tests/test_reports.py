@@ -35,6 +35,8 @@ CASES = [
     (R.clean_flight_delays, R.CLEAN_FLIGHT_DELAYS_SQL),
     (R.cleaned_flight_preview, R.CLEANED_FLIGHT_PREVIEW_SQL),
     (R.delay_rate_by_market_route, R.DELAY_RATE_BY_MARKET_ROUTE_SQL),
+    (R.carrier_delay_cause_share, R.CARRIER_DELAY_CAUSE_SHARE_SQL),
+    (R.storm_airport_days, R.STORM_AIRPORT_DAYS_SQL),
 ]
 
 
