@@ -4,6 +4,8 @@ Run it as a batch job with an input and an output location:
 
     python -m punctuality.jobs.exploration --flights PATH --out DIR
 
+where PATH is a Parquet table, or with `--csv` a folder of CSV delivery files.
+
 The cause totals and the five reports (origin city, carrier, route, weekday,
 month) are computed together from ONE scan and one shuffle with grouping sets
 (the empty set gives the cause totals). That small aggregate is stored once;
@@ -27,7 +29,7 @@ from punctuality.operators.reports import (
     reports_from_suite,
     suite_aggregate,
 )
-from punctuality.sources.tables import read_table, table_path
+from punctuality.sources.tables import read_flight_csv, read_table, table_path
 from punctuality.storage import new_run_dir
 
 
@@ -42,13 +44,15 @@ def _long_sql(name: str, keys: list[str]) -> str:
 EXPLORATION_REPORT_SUITE_SQL = " UNION ALL ".join(_long_sql(n, k) for n, k, _ in EXPLORATION_REPORTS)
 
 
-def run_exploration(spark: SparkSession, flights_path: str, out_dir: str) -> DataFrame:
+def run_exploration(spark: SparkSession, flights_path: str, out_dir: str, csv: bool = False) -> DataFrame:
     """Clean, publish, and write `cause_totals`, `rate_reports` (long form) and one table per report.
 
     Also keeps `aggregate`, the single grouping-sets result everything else is
-    cut from (one row per report group plus the cause totals row).
+    cut from (one row per report group plus the cause totals row). With `csv`,
+    `flights_path` is a folder of CSV delivery files with headers.
     """
-    cleaned = publish(clean_delays(read_table(spark, flights_path, "flight_records")), CLEANED_VIEW)
+    flights = read_flight_csv(spark, flights_path) if csv else read_table(spark, flights_path, "flight_records")
+    cleaned = publish(clean_delays(flights), CLEANED_VIEW)
     suite_aggregate(spark.table(CLEANED_VIEW), with_causes=True).write.mode("overwrite").parquet(f"{out_dir}/aggregate")
     suite = spark.read.parquet(f"{out_dir}/aggregate")
     causes_from_suite(suite).write.mode("overwrite").parquet(f"{out_dir}/cause_totals")
@@ -72,11 +76,12 @@ def exploration_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("--flights", required=True, help="flight table (Parquet)")
+    parser.add_argument("--flights", required=True, help="flight table (Parquet), or CSV folder with --csv")
+    parser.add_argument("--csv", action="store_true", help="read a folder of CSV delivery files")
     parser.add_argument("--out", required=True, help="output folder for the report tables")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("flight-exploration").getOrCreate()
-    run_exploration(spark, args.flights, args.out)
+    run_exploration(spark, args.flights, args.out, args.csv)
 
 
 if __name__ == "__main__":
