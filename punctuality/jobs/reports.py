@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from punctuality.functions.columns import day_number, delayed_filter, is_delayed, percentage, utc_day_number
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
-from punctuality.operators.reports import cause_totals, count_by, delay_rate, most_delayed
+from punctuality.operators.reports import EXPLORATION_REPORTS, cause_totals, count_by, delay_rate, most_delayed
 from punctuality.schema import CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
 from punctuality.sources.tables import load
 
+#: Days within which rows are delivered, to compare.
+DELIVERY_ALLOWANCES = (30, 60, 120)
+
 
 def cleaned_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flight table with negative departure and arrival delays set to 0."""
@@ -117,6 +120,19 @@ LATE_LOADED_RECORDS_SQL = (
     "SELECT YEAR, MONTH, count(*) AS rows, CAST(max(late) AS INTEGER) AS max_lateness_days, "
     "count(*) FILTER (WHERE late > 60) AS late_rows FROM l GROUP BY YEAR, MONTH"
 )
+LATE_DELIVERY_IMPACT_SQL = (
+    "WITH f AS (SELECT *, CAST(LOADED_AT AT TIME ZONE 'UTC' AS DATE) - FL_DATE AS days FROM flight_records), r AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS report, CAST({keys[0]} AS VARCHAR) AS key1, "
+        f"CAST({keys[1] if keys[1:] else 'NULL'} AS VARCHAR) AS key2, DEP_DELAY > 15 AS late, days FROM f"
+        for name, keys, _ in EXPLORATION_REPORTS
+    )
+    + ") SELECT report, key1, key2, allowance_days, count(*) AS total_flights, count(*) FILTER (WHERE days <= allowance_days) AS flights_in_time, "
+    "100.0::DOUBLE * count(*) FILTER (WHERE late) / count(*) AS delayed_pct, "
+    "100.0::DOUBLE * count(*) FILTER (WHERE late AND days <= allowance_days) / nullif(flights_in_time, 0) AS delayed_pct_in_time, "
+    "delayed_pct_in_time - delayed_pct AS change "
+    f"FROM r, (SELECT unnest({list(DELIVERY_ALLOWANCES)}) AS allowance_days) GROUP BY ALL"
+)
 CLEAN_FLIGHT_DELAYS_SQL = f"{_CLEAN_CTE} SELECT * FROM f"
 DELAY_RATE_BY_MARKET_ROUTE_SQL = (
     f"{_CLEAN_CTE}, a AS (SELECT AIRPORT_ID, CITY_MARKET_ID FROM airports), "
@@ -436,3 +452,38 @@ def storm_airport_days(spark: SparkSession, base_dir: str) -> DataFrame:
         "ORIGIN_AIRPORT_ID", "FL_DATE", "flights", "cancelled_flights", "delayed_flights",
         (d * 100 / n).alias("disrupted_pct"), (u * 100).alias("usual_pct"),
     )
+
+
+def late_delivery_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each delay report moves when rows delivered later than an allowance of days are left out.
+
+    It shows how long a stream should wait for late rows. Per group of the five
+    exploration reports and per allowance: all flights, those delivered in time,
+    the delayed percentage of either, and the difference. A row without a flight
+    date or delivery time is never in time; with no row in time, the percentage is NULL.
+    """
+    groups = [
+        F.struct(F.lit(name).alias("report"), *[
+            (F.col(keys[i]) if keys[i:] else F.lit(None)).cast("string").alias(f"key{i + 1}") for i in (0, 1)
+        ])
+        for name, keys, _ in EXPLORATION_REPORTS
+    ]
+    days = utc_day_number("LOADED_AT") - day_number("FL_DATE")
+    rows = load(spark, base_dir, "flight_records").select(
+        F.explode(F.array(*groups)).alias("group"), is_delayed().alias("late"), days.alias("days")
+    )
+    in_time = [
+        F.struct(
+            F.lit(n).alias("allowance_days"), F.count_if(F.col("days") <= n).alias("flights"),
+            F.count_if(F.col("late") & (F.col("days") <= n)).alias("late"),
+        )
+        for n in DELIVERY_ALLOWANCES
+    ]
+    counts = rows.groupBy("group.report", "group.key1", "group.key2").agg(
+        F.count("*").alias("total_flights"), F.count_if("late").alias("delayed"), F.array(*in_time).alias("in_time")
+    )
+    return counts.withColumn("in_time", F.explode("in_time")).select(
+        "report", "key1", "key2", "in_time.allowance_days", "total_flights", F.col("in_time.flights").alias("flights_in_time"),
+        percentage(F.col("delayed"), F.col("total_flights")).alias("delayed_pct"),
+        percentage(F.col("in_time.late"), F.col("in_time.flights")).alias("delayed_pct_in_time"),
+    ).withColumn("change", F.col("delayed_pct_in_time") - F.col("delayed_pct"))

@@ -100,18 +100,6 @@ def count_by(df: DataFrame, keys: list[str], name: str = "total_flights", where:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def attach_totals(delayed: DataFrame, totals: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join delayed counts to total counts on `keys` (the two-aggregate form).
-
-    Kept for callers that already hold both count tables; reports built here
-    use the one-pass `delay_rate` instead. Both sides are aggregates, one row
-    per key, so the join is small whatever the input size.
-    """
-    cond = [delayed[k] == totals[k] for k in keys]
-    joined = delayed.join(totals, cond, how)
-    return joined.select(*[delayed[k] for k in keys], delayed["delayed_flights"], totals["total_flights"])
-
-
 # The five reports of the exploration job: name, keys and presentation order.
 EXPLORATION_REPORTS: list[tuple[str, list[str], str]] = [
     ("origin", ["ORIGIN_CITY_NAME"], "delayed"),
@@ -192,8 +180,3 @@ def reports_from_suite(suite: DataFrame, reports: list[tuple[str, list[str], str
         .otherwise(percentage(F.col("delayed_flights"), F.col("_rows")))
         .alias("delayed_pct"),
     )
-
-
-def report_suite(cleaned: DataFrame, reports: list[tuple[str, list[str], str]] = EXPLORATION_REPORTS) -> DataFrame:
-    """All rate reports in long form from one scan and one shuffle (grouping sets)."""
-    return reports_from_suite(suite_aggregate(cleaned, reports), reports)

@@ -57,15 +57,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return saved
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Write `df` as a Parquet table at `path` and return the path."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under `path` (one file-system summary call)."""
     jvm = spark.sparkContext._jvm

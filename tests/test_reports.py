@@ -37,6 +37,7 @@ CASES = [
     (R.delay_rate_by_market_route, R.DELAY_RATE_BY_MARKET_ROUTE_SQL),
     (R.carrier_delay_cause_share, R.CARRIER_DELAY_CAUSE_SHARE_SQL),
     (R.storm_airport_days, R.STORM_AIRPORT_DAYS_SQL),
+    (R.late_delivery_impact, R.LATE_DELIVERY_IMPACT_SQL),
 ]
 
 
