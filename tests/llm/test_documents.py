@@ -122,6 +122,22 @@ def test_licenses_in_other_spellings(spark):
     assert {(r.doc_id, r.license, r.whole_text) for r in found.collect()} == {(1, "Apache-2.0", False), (2, "MIT", True)}
 
 
+def test_complete_license_files(spark):
+    from punctuality.llm.licenses import TEXTS
+
+    files = {file.stem: file.read_text("utf-8") for file in TEXTS.glob("*.txt")}
+    mit = files["MIT"].replace("<year> <copyright holders>", "2021 Jo Doe")
+    bsd = files["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd. nor").replace("1. ", "* ")
+    texts = [*files.items(), ("MIT", "The MIT License (MIT)\n" + mit.partition("\n")[2]), ("BSD-3-Clause", bsd)]
+    texts += [("Apache-2.0", files["Apache-2.0"].partition("   APPENDIX")[0]), ("GPL-3.0-only", " ".join(files["GPL-3.0-only"].partition("  How to Apply")[0].split("\n", 4)[4].split()))]
+    parts = [("MIT", f"# A tool\nIt does things.\n\n## License\n{mit}\nThanks to all."), (None, mit[: len(mit) // 2])]
+    rows = [(i, text) for i, (_, text) in enumerate(texts + parts)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known_licenses(spark)).where("has_terms").collect()
+    expected = {(i, name, i < len(texts)) for i, (name, _) in enumerate(texts + parts) if name}
+    assert {(r.doc_id, r.license, r.whole_text) for r in found} == expected
+    assert len(files) > 20
+
+
 def test_contamination_with_other_values(spark):
     # Made-up benchmark question and variants of it.
     item = "A train leaves the old station at 9 and travels 40 km before it stops for 9 minutes near the river, how far is it?"
