@@ -2,9 +2,10 @@
 
 Both sides are turned into templates: numbers, names and units become typed
 placeholders. Windows of template words are joined by their hash. Matches of a
-document and an item on one diagonal (the same distance between their positions)
-are one passage; it counts when it covers enough of the item and when each value
-of the item has one value in the document throughout.
+document and an item on neighbouring diagonals (nearly the same distance between
+their positions) are one passage, in which words may be changed, added or left
+out; it counts when it covers enough of the item and when each value of the item
+has one value in the document throughout.
 """
 
 from __future__ import annotations
@@ -17,17 +18,22 @@ from punctuality.llm.store import stored
 UNITS = "km|kg|cm|mm|ml|mg|lbs?|oz|mph|kmh|metres?|meters?|miles?|feet|inches|litres?|liters?|grams?|hours?|minutes?|seconds?|days?|weeks?|years?|dollars?|euros?|pounds?|percent"
 #: Benchmark windows up to which the join sends them to all executors: about 50 MB.
 BROADCAST_ROWS = 1_000_000
+#: How many words a passage may have more or less than the item, on balance, between any two places.
+DRIFT = 4
+#: Stands for the spaces within a name or number of several words.
+JOINT = "\u0004"
 
 
 def words_and_template(text: Column) -> tuple[Column, Column]:
     """A text's words, and as many template words.
 
     Words hold a letter or digit and have no white space. A word with a digit is
-    a number, a unit follows a number, and a name is a capitalised word after a
-    word without a full stop.
+    a number, a unit follows a number, and every capitalised word is a name, also
+    at the start of a sentence. Names or numbers in a row are one word.
     """
     text = F.trim(F.regexp_replace(F.regexp_replace(text, r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)", " "), r"\s+", " "))
-    template = F.regexp_replace(text, r"(?<=[\p{L},;] )\p{Lu}[^ ]*", "\u0001")
+    text = F.regexp_replace(text, r" (?:(?=\p{Lu})(?<=(?<![^ ])[^\p{L}\p{N} ]{0,2}\p{Lu}(?:\.|[^ ]{0,40}[\p{L}\p{N}])? )|(?=[0-9])(?<=[0-9] ))", JOINT)
+    template = F.regexp_replace(text, r"(?<![^ ])[^\p{L}\p{N} ]*\p{Lu}[^ ]*", "\u0001")
     template = F.regexp_replace(template, r"[^ ]*[0-9][^ ]*", "\u0002")
     template = F.regexp_replace(template, rf"(?<=\u0002 )({UNITS})(?![\p{{L}}])[^ ]*", "\u0003")
     template = F.regexp_replace(F.lower(template), r"[^\p{L}\p{N} \u0001-\u0003]+", "")
@@ -42,41 +48,57 @@ def _windows(template: Column, words: int) -> Column:
     )
 
 
+def _sent(windows: DataFrame) -> DataFrame:
+    """The benchmark's side of a join, for every executor if it is small."""
+    return F.broadcast(windows) if windows.count() <= BROADCAST_ROWS else windows
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = 8, share: float = 0.5) -> DataFrame:
     """(doc_id, item_id, covered, same_values) for each benchmark item that a document contains.
 
-    `covered` is the share of the item's windows found on the best diagonal, at
-    least `share`; `same_values` tells whether the values are the item's own, too.
-    Windows of which more than half are placeholders do not count. Items of fewer
-    than `words` words are not looked for. Null and empty texts match nothing;
-    rows with a null `doc_id` or `item_id` are left out.
+    `covered` is the share of the item's words found in the best passage, at
+    least `share` and at least `words` words; `same_values` tells whether the
+    values are the item's own, too. Windows are one word shorter than `words`, so
+    that a changed word in the middle of a short item leaves one on either side;
+    those of which more than half are placeholders do not count. Items of fewer
+    words are not looked for. Null and empty texts match nothing; rows with a
+    null `doc_id` or `item_id` are left out.
     """
+    length = words - 1
     own, template = words_and_template(F.col("text"))
     items = benchmark.where("item_id is not null and text is not null").select("item_id", own.alias("words"), template.alias("template"))
-    found = F.posexplode(_windows(F.col("template"), words)).alias("at", "window")
-    windows = items.select("item_id", "template", found)
-    plain = F.size(F.filter(F.slice("template", F.col("at") + 1, F.lit(words)), lambda x: ~x.rlike("^[\u0001-\u0003]$")))
-    windows = stored(windows.where(plain * 2 >= words).select("item_id", "at", "window").distinct(), "benchmark")
-    few = windows.count() <= BROADCAST_ROWS
+    found = F.posexplode(_windows(F.col("template"), length)).alias("at", "window")
+    windows = items.select("item_id", "template", F.size("template").alias("size"), found)
+    plain = F.size(F.filter(F.slice("template", F.col("at") + 1, F.lit(length)), lambda x: ~x.rlike("^[\u0001-\u0003]$")))
+    windows = stored(windows.where(plain * 2 >= length).select("item_id", "size", "at", "window").distinct(), "benchmark")
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    places = texts.select("doc_id", template.alias("template")).select("doc_id", F.posexplode(_windows(F.col("template"), words)).alias("place", "window"))
-    matches = places.join(F.broadcast(windows) if few else windows, "window")
-    diagonals = matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(F.count_distinct("at").alias("n"))
-    totals = windows.groupBy("item_id").agg(F.count_distinct("at").alias("total"))
-    diagonals = diagonals.join(totals, "item_id").withColumn("covered", F.col("n") / F.col("total")).where(F.col("covered") >= share)
-    diagonals = stored(diagonals.select("doc_id", "item_id", "shift", "covered"), "passages")
-
-    hit = texts.join(diagonals.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", own.alias("doc_words"))
-    both = diagonals.join(hit, "doc_id").join(items, "item_id")
+    places = texts.select("doc_id", template.alias("template")).select("doc_id", F.posexplode(_windows(F.col("template"), length)).alias("place", "window"))
+    matches = places.join(_sent(windows), "window")
+    covered = F.array_distinct(F.flatten(F.transform(F.collect_set("at"), lambda at: F.sequence(at, at + (length - 1)))))
+    diagonals = matches.groupBy("doc_id", "item_id", "size", (F.col("place") - F.col("at")).alias("shift")).agg(covered.alias("at"))
+    diagonals = diagonals.withColumn("least", F.explode(F.sequence(F.col("shift") - DRIFT, F.col("shift"))))
+    part = F.struct(F.size("at").alias("n"), "shift", "at")
+    passages = diagonals.groupBy("doc_id", "item_id", "size", "least").agg(F.sort_array(F.collect_list(part), asc=False).alias("parts"))
+    passages = passages.where(F.array_contains("parts.shift", F.col("least"))).withColumn("n", F.size(F.array_distinct(F.flatten("parts.at"))))
+    passages = passages.where((F.col("n") >= F.least("size", F.lit(words))) & (F.col("n") >= share * F.col("size")))
+    passages = stored(passages.select("doc_id", "item_id", (F.col("n") / F.col("size")).alias("covered"), "parts"), "passages")
+
+    hit = texts.join(passages.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", own.alias("doc_words"))
+    both = passages.join(hit, "doc_id").join(items, "item_id")
     plainly = lambda x: F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", "")
+    shift = lambda i: F.coalesce(F.get(F.filter("parts", lambda part: F.array_contains(part["at"], i)), F.lit(0))["shift"], F.get("parts", F.lit(0))["shift"])
     values = F.transform("words", lambda x, i: F.struct(
         F.element_at("template", i + 1).alias("kind"), plainly(x).alias("item"),
-        plainly(F.get("doc_words", i + F.col("shift"))).alias("doc"),
+        plainly(F.get("doc_words", i + shift(i))).alias("doc"),
+        ((i == 0) | F.get("words", i - 1).rlike(r"[.!?:][^\p{L}\p{N}]*$")).alias("first"),
     ))
     values = F.filter(values, lambda x: x.kind.rlike("^[\u0001-\u0003]$") & x.doc.isNotNull())
     both = both.select("doc_id", "item_id", "covered", values.alias("values"))
-    pairs, left = F.array_distinct("values"), F.array_distinct(F.transform("values", lambda x: F.struct(x.kind, x.item)))
+    # The first word of a sentence may be capitalised without being a name.
+    names = F.filter("values", lambda x: ~(x["first"] & (x.kind == "\u0001")))
+    pairs = F.array_distinct(F.transform(names, lambda x: F.struct(x.kind, x.item, x.doc)))
+    left = F.array_distinct(F.transform(names, lambda x: F.struct(x.kind, x.item)))
     both = both.where(F.size(pairs) == F.size(left))
     same = F.forall("values", lambda x: x.item == x.doc)
     return both.groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.max(same).alias("same_values"))

@@ -151,6 +151,20 @@ def test_contamination_with_other_values(spark):
     assert found == {(1, 1): True, (2, 1): False}  # in 3, one value of the item has two
 
 
+def test_contamination_with_changed_added_and_missing_words(spark):
+    # Made-up benchmark questions and near copies of them.
+    item = "Paris has a museum with many old paintings, and every visitor from Rome pays 12 euros to see them before the doors close again at night."
+    short = "how many red apples are left in the large basket after we eat two"
+    texts = [
+        item.replace("Paris", "New York"), item.replace("Rome", "San Marino"), item.replace("every visitor", "every single visitor"),
+        item.replace("many old", "old"), f"They say: {item}", f"{short} now".replace("left", "found"), "Paris has a museum with many old trains in it.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, f"{short} now")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark).collect()}
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 2)}
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark, small_dir):
     from punctuality.llm import language, toxicity
 
