@@ -40,7 +40,13 @@ def words_and_template(text: Column) -> tuple[Column, Column]:
     return F.split(text, " "), F.split(template, " ")
 
 
-def _windows(template: Column, words: int) -> Column:
+def plain_words(text: Column) -> Column:
+    """A text's words, numbers and arithmetic signs in lower case, without other punctuation."""
+    text = F.regexp_replace(F.lower(text), r"(?:(?![.,][0-9])[^\p{L}\p{N}\s+*/=<>^%×÷−-])+", " ")
+    return F.filter(F.split(F.regexp_replace(text, r"([+*/=<>^%×÷−-])", " $1 "), r"\s+"), lambda word: word != "")
+
+
+def _windows(template: Column, words: int | Column) -> Column:
     """The hash of each run of template words, in order."""
     return F.transform(
         F.slice(template, 1, F.greatest(F.size(template) - (words - 1), F.lit(0))),
@@ -53,6 +59,22 @@ def _sent(windows: DataFrame) -> DataFrame:
     return F.broadcast(windows) if windows.count() <= BROADCAST_ROWS else windows
 
 
+def _copies(texts: DataFrame, items: DataFrame, words: int) -> DataFrame:
+    """The documents that have all plain words of an item in a row: all its windows, of `words` words at most, on one diagonal."""
+    items = items.select("item_id", plain_words(F.col("text")).alias("plain")).where(F.size("plain") > 0)
+    items = items.withColumn("length", F.least(F.size("plain"), F.lit(words)))
+    windows = items.select("item_id", "length", F.size("plain").alias("size"), F.posexplode(_windows(F.col("plain"), F.col("length"))).alias("at", "window"))
+    windows = stored(windows, "short-items")
+    lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())  # at most `words` rows
+    places = texts.select("doc_id", plain_words(F.col("text")).alias("plain"))
+    places = places.select("doc_id", "plain", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length"))
+    places = places.select("doc_id", "length", F.posexplode(_windows(F.col("plain"), F.col("length"))).alias("place", "window"))
+    matches = (places if lengths else places.limit(0)).join(_sent(windows), ["length", "window"])
+    whole = matches.groupBy("doc_id", "item_id", "size", "length", (F.col("place") - F.col("at")).alias("shift")).agg(F.count_distinct("at").alias("n"))
+    whole = whole.where(F.col("n") == F.col("size") - F.col("length") + 1)
+    return whole.select("doc_id", "item_id", F.lit(1.0).alias("covered"), F.lit(True).alias("same_values")).distinct()
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = 8, share: float = 0.5) -> DataFrame:
     """(doc_id, item_id, covered, same_values) for each benchmark item that a document contains.
 
@@ -60,9 +82,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = 8
     least `share` and at least `words` words; `same_values` tells whether the
     values are the item's own, too. Windows are one word shorter than `words`, so
     that a changed word in the middle of a short item leaves one on either side;
-    those of which more than half are placeholders do not count. Items of fewer
-    words are not looked for. Null and empty texts match nothing; rows with a
-    null `doc_id` or `item_id` are left out.
+    those of which more than half are placeholders do not count. Items without a
+    window, because they are short or mostly values, are found as exact copies
+    only; one of a single word is found wherever that word is. Null and empty
+    texts match nothing; rows with a null `doc_id` or `item_id` are left out.
     """
     length = words - 1
     own, template = words_and_template(F.col("text"))
@@ -101,7 +124,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = 8
     left = F.array_distinct(F.transform(names, lambda x: F.struct(x.kind, x.item)))
     both = both.where(F.size(pairs) == F.size(left))
     same = F.forall("values", lambda x: x.item == x.doc)
-    return both.groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.max(same).alias("same_values"))
+    found = both.groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.max(same).alias("same_values"))
+    others = benchmark.where("item_id is not null and text is not null").join(windows.select("item_id").distinct(), "item_id", "left_anti")
+    return found.unionByName(_copies(texts, others, words))
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

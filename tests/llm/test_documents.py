@@ -165,6 +165,19 @@ def test_contamination_with_changed_added_and_missing_words(spark):
     assert found == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 2)}
 
 
+def test_contamination_with_short_questions(spark):
+    # Made-up benchmark questions, too short or too full of values for a template.
+    items = ["What is the capital of France?", "12 + 15 = ?", "Anna Berg, 3 Ben Cole, 4 Carl Dorn, 5 Dora Egg, 6 Emil Funk, 7 Frida Gross, 8 Gus Holm", "?!"]
+    texts = [
+        "Quiz: what is the capital of France? Paris.", "What is the capital of Spain?", "So 12 + 15 = 27.", "So 12 - 15 = -3.",
+        f"List: {items[2]}.", items[2].replace("Gus", "Pia"), None, "",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.covered, r.same_values) for r in contaminated_documents(docs, benchmark).collect()}
+    assert found == {(0, 0, 1.0, True), (2, 1, 1.0, True), (4, 2, 1.0, True)}
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark, small_dir):
     from punctuality.llm import language, toxicity
 
