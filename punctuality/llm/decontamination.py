@@ -5,7 +5,7 @@ placeholders. Windows of template words are joined by their hash. Matches of a
 document and an item on neighbouring diagonals (nearly the same distance between
 their positions) are one passage, in which words may be changed, added or left
 out; it counts when it covers enough of the item and when each value of the item
-has one value in the document throughout.
+has one value in the document throughout the passage.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = 8
 
     `covered` is the share of the item's words found in the best passage, at
     least `share` and at least `words` words; `same_values` tells whether the
-    values are the item's own, too. Windows are one word shorter than `words`, so
+    values in the passage are the item's own, too. Windows are one word shorter than `words`, so
     that a changed word in the middle of a short item leaves one on either side;
     those of which more than half are placeholders do not count. Items without a
     window, because they are short or mostly values, are found as exact copies
@@ -110,7 +110,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = 8
     hit = texts.join(passages.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", own.alias("doc_words"))
     both = passages.join(hit, "doc_id").join(items, "item_id")
     plainly = lambda x: F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", "")
-    shift = lambda i: F.coalesce(F.get(F.filter("parts", lambda part: F.array_contains(part["at"], i)), F.lit(0))["shift"], F.get("parts", F.lit(0))["shift"])
+    shift = lambda i: F.get(F.filter("parts", lambda part: F.array_contains(part["at"], i)), F.lit(0))["shift"]  # null outside the passage
     values = F.transform("words", lambda x, i: F.struct(
         F.element_at("template", i + 1).alias("kind"), plainly(x).alias("item"),
         plainly(F.get("doc_words", i + shift(i))).alias("doc"),

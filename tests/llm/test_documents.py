@@ -178,6 +178,15 @@ def test_contamination_with_short_questions(spark):
     assert found == {(0, 0, 1.0, True), (2, 1, 1.0, True), (4, 2, 1.0, True)}
 
 
+def test_contamination_by_the_first_part_of_a_question(spark):
+    # A made-up benchmark question, whose number 9 comes again in the part that the document leaves out.
+    item = "A train leaves the old station at 9 and travels slowly along the wide river before it stops, then after 9 minutes more it goes on to the sea"
+    text = item.partition(", then")[0] + " and nobody was there to see it come in at 7 but the keeper of 4 grey geese"
+    docs = spark.createDataFrame([(1, text), (2, text.replace("9", "5"))], "doc_id long, text string")
+    found = contaminated_documents(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.same_values) for r in found} == {(1, True), (2, False)}
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark, small_dir):
     from punctuality.llm import language, toxicity
 
