@@ -47,8 +47,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document's token ids in sequences of 1024."""
-    return pack(token_pieces(docs, byte_vocabulary()))
+    """Each document's token ids, with their place in sequences of 1024."""
+    return pack(token_pieces(docs, byte_vocabulary(), ids=True))
 
 
 STAGES: list[tuple[str, Stage]] = [
