@@ -29,9 +29,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id, if any has one."""
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")  # ids may be missing or repeated
+    groups = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    members = stored(groups.join(keyed.select("row_key", "doc_id"), "row_key"), "near-copies")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key"))
+    copies = members.select("row_key").join(first, "row_key", "left_anti")
+    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

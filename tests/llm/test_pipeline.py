@@ -12,3 +12,11 @@ def test_sequences_hold_the_token_ids(spark):
     rows = corpus_pipeline.pack_into_sequences(spark, docs, "").collect()
     assert all(len(r.ids) == r.length > 0 for r in rows)
     assert {r.doc_id for r in rows} == {1, 2}
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    text, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("a", "b"))
+    rows = [(7, text), (7, text), (3, text), (None, other), (None, other), (7, "something else"), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, text), (None, other), (7, "something else"), (None, None), (None, None)], key=str)
