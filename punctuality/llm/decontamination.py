@@ -111,9 +111,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = 8
     both = passages.join(hit, "doc_id").join(items, "item_id")
     plainly = lambda x: F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", "")
     shift = lambda i: F.get(F.filter("parts", lambda part: F.array_contains(part["at"], i)), F.lit(0))["shift"]  # null outside the passage
+    # Names around the item may have joined its first or last word.
+    own_part = lambda doc, item, i: F.when(((i == 0) & doc.endswith(item)) | ((i == F.size("words") - 1) & doc.startswith(item)), item).otherwise(doc)
     values = F.transform("words", lambda x, i: F.struct(
         F.element_at("template", i + 1).alias("kind"), plainly(x).alias("item"),
-        plainly(F.get("doc_words", i + shift(i))).alias("doc"),
+        own_part(plainly(F.get("doc_words", i + shift(i))), plainly(x), i).alias("doc"),
         ((i == 0) | F.get("words", i - 1).rlike(r"[.!?:][^\p{L}\p{N}]*$")).alias("first"),
     ))
     values = F.filter(values, lambda x: x.kind.rlike("^[\u0001-\u0003]$") & x.doc.isNotNull())

@@ -165,6 +165,14 @@ def test_contamination_with_changed_added_and_missing_words(spark):
     assert found == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 2)}
 
 
+def test_contamination_between_other_names(spark):
+    # A made-up benchmark question, copied between capitalised words.
+    item = "Rome has a museum with many old paintings, and every visitor pays 12 euros to see them before they go back to Rome"
+    docs = spark.createDataFrame([(1, f"Quiz {item} Answer follows")], "doc_id long, text string")
+    found = contaminated_documents(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.same_values) for r in found] == [(1, True)]
+
+
 def test_contamination_with_short_questions(spark):
     # Made-up benchmark questions, too short or too full of values for a template.
     items = ["What is the capital of France?", "12 + 15 = ?", "Anna Berg, 3 Ben Cole, 4 Carl Dorn, 5 Dora Egg, 6 Emil Funk, 7 Frida Gross, 8 Gus Holm", "?!"]
