@@ -23,8 +23,11 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language; those without a letter go. The prediction fills in a missing `lang`."""
-    found = identify_languages(docs, *fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents in a language; those without a letter go. The prediction fills in a missing `lang`, if there are examples to learn from."""
+    names, weights = fit_languages(docs)
+    if not names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, names, weights).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
@@ -46,8 +49,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no question of the benchmark."""
-    leaks = contaminated_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    row_key = F.xxhash64("doc_id", "text")  # ids may be missing or repeated
+    leaks = contaminated_documents(docs.select(row_key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaks = leaks.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.withColumn("row_key", row_key).join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
