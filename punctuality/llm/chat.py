@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: What comes after the first character of control strings: those of this template and of common others.
-_CONTROL = r"\|(?:turn|text|end|endoftext|im_start|im_end)\|>|/?s>|/?INST\]|/?<?/?SYS>>"
+_CONTROL = r"\|(?:turn|text|end|endoftext|im_start|im_end)\|>|/?s>|/?INST\]|/?SYS>>"
 
 
 def escaped(text: Column) -> Column:

@@ -20,6 +20,8 @@ UNITS = "km|kg|cm|mm|ml|mg|lbs?|oz|mph|kmh|metres?|meters?|miles?|feet|inches|li
 BROADCAST_ROWS = 1_000_000
 #: How many words a passage may have more or less than the item, on balance, between any two places.
 DRIFT = 4
+#: Plain words that an item needs to be recognised within other text.
+EVIDENCE = 4
 #: Stands for the spaces within a name or number of several words.
 JOINT = "\u0004"
 
@@ -62,6 +64,7 @@ def _sent(windows: DataFrame) -> DataFrame:
 def _copies(texts: DataFrame, items: DataFrame, words: int) -> DataFrame:
     """The documents that have all plain words of an item in a row: all its windows, of `words` words at most, on one diagonal."""
     items = items.select("item_id", plain_words(F.col("text")).alias("plain")).where(F.size("plain") > 0)
+    few, items = items.where(F.size("plain") < EVIDENCE), items.where(F.size("plain") >= EVIDENCE)
     items = items.withColumn("length", F.least(F.size("plain"), F.lit(words)))
     windows = items.select("item_id", "length", F.size("plain").alias("size"), F.posexplode(_windows(F.col("plain"), F.col("length"))).alias("at", "window"))
     windows = stored(windows, "short-items")
@@ -72,7 +75,11 @@ def _copies(texts: DataFrame, items: DataFrame, words: int) -> DataFrame:
     matches = (places if lengths else places.limit(0)).join(_sent(windows), ["length", "window"])
     whole = matches.groupBy("doc_id", "item_id", "size", "length", (F.col("place") - F.col("at")).alias("shift")).agg(F.count_distinct("at").alias("n"))
     whole = whole.where(F.col("n") == F.col("size") - F.col("length") + 1)
-    return whole.select("doc_id", "item_id", F.lit(1.0).alias("covered"), F.lit(True).alias("same_values")).distinct()
+    whole = whole.select("doc_id", "item_id")
+    if not few.isEmpty():
+        lines = texts.select("doc_id", F.explode(F.split("text", r"[\r\n]+")).alias("line")).select("doc_id", plain_words(F.col("line")).alias("plain"))
+        whole = whole.unionByName(lines.where(F.size("plain") < EVIDENCE).join(few, "plain").select("doc_id", "item_id"))
+    return whole.distinct().select("doc_id", "item_id", F.lit(1.0).alias("covered"), F.lit(True).alias("same_values"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = 8, share: float = 0.5) -> DataFrame:
@@ -84,8 +91,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = 8
     that a changed word in the middle of a short item leaves one on either side;
     those of which more than half are placeholders do not count. Items without a
     window, because they are short or mostly values, are found as exact copies
-    only; one of a single word is found wherever that word is. Null and empty
-    texts match nothing; rows with a null `doc_id` or `item_id` are left out.
+    only. Those of fewer than EVIDENCE words ("Yes", "42") say nothing within a
+    sentence, so they count where they make up a whole line. Null and empty texts match nothing; rows with a null `doc_id` or `item_id` are left out.
     """
     length = words - 1
     own, template = words_and_template(F.col("text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -12,8 +13,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from punctuality.llm.blocks import chunks
 from punctuality.llm.store import stored
 
 #: Pieces that one task packs together. Each such group leaves about one sequence partly empty.
@@ -23,6 +24,8 @@ PATIENCE = 8
 #: How the byte-level vocabulary splits text before it merges pairs.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+#: White space that is too long to be split by the pattern, which looks ahead from every place of it.
+LONG_SPACE = re.compile(r"([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,})")
 END = 2
 
 
@@ -48,19 +51,20 @@ def pack(pieces: DataFrame, length: int = 1024, group: int = GROUP) -> DataFrame
     """`pieces` with the `sequence_id` and the `offset` that each gets; sequences hold at most `length` ids.
 
     Full pieces are sequences by themselves. The others are dealt into groups of
-    about `group` by a hash, and each group is packed by best fit and then by
-    local search. All columns of `pieces` pass through; `sequence_id` and
-    `offset` are replaced. An empty table gives an empty table.
+    about `group`, and each group is packed by best fit and then by local search.
+    Only lengths are dealt; all columns of `pieces` pass through, but for
+    `sequence_id` and `offset`, which are replaced. An empty table gives an empty table.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    columns = pieces.columns
+    pieces = stored(pieces.withColumn("piece_number", F.monotonically_increasing_id()), "pieces")
     whole = pieces.where(F.col("length") >= length)
     whole = whole.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
     rest = pieces.where(F.col("length") < length)
     groups = -(-rest.count() // group)
-    columns = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    by = F.pmod(F.xxhash64("doc_id", "ids_crc32", "length"), F.lit(max(1, groups))).alias("group")
-    packed = rest.groupBy(by).applyInArrow(_per_key(length), StructType([*pieces.schema.fields, *columns]))
-    return whole.unionByName(packed)
+    by = F.pmod(F.xxhash64("piece_number"), F.lit(max(1, groups))).alias("group")
+    places = rest.select("piece_number", "length").groupBy(by).applyInArrow(_per_key(length), "piece_number long, sequence_id long, offset long")
+    return whole.unionByName(rest.join(places, "piece_number")).select(*columns, "sequence_id", "offset")
 
 
 def _per_key(length: int) -> Callable:
@@ -71,7 +75,7 @@ def _per_key(length: int) -> Callable:
         for number, members in enumerate(bins):
             sequence[members] = (key[0].as_py() << 32) + number
             offset[members] = np.cumsum(sizes[members]) - sizes[members]
-        return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        return pa.table({"piece_number": table["piece_number"], "sequence_id": sequence, "offset": offset})
 
     return run
 
@@ -148,16 +152,32 @@ def _emptied(source: int, bins: list[list[int]], fill: np.ndarray, others: np.nd
     return not bins[source]
 
 
+def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
+    """Gives the ids of a text, control tokens included."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    split, whole = (tiktoken.Encoding("bytes", pat_str=x, mergeable_ranks=merges, special_tokens=SPECIAL) for x in (PATTERN, "(?s).+"))
+
+    def encode(text: str) -> np.ndarray:
+        found, parts = [], LONG_SPACE.split(text)
+        # Long white space is one piece, but for its last character, which goes with what follows.
+        for at in range(1, len(parts), 2):
+            end = len(parts[at]) - (parts[at + 1] != "")
+            found += [split.encode_to_numpy(parts[at - 1], allowed_special="all"), whole.encode_to_numpy(parts[at][:end])]
+            parts[at + 1] = parts[at][end:] + parts[at + 1]
+        return np.concatenate([*found, split.encode_to_numpy(parts[-1], allowed_special="all")])
+
+    return encode
+
+
 def _tokenized(ranks: bytes, length: int, end: int, with_ids: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL)
+        encode = encoder(ranks)
         names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-        for batch in batches:
+        for batch in (batch.slice(x.start, x.stop - x.start) for batch in batches for x in chunks(batch["text"])):
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end).astype("<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     some = ids[a:b]

@@ -163,7 +163,8 @@ def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, perc
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = nodes.join(wanted, "node", "left_semi").select(F.col("first").alias("doc_id"))
-    sets = docs.where("text is not null").join(ids, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, shingles binary")
+    found = docs.join(ids, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))  # rows without an id can't be looked up
+    sets = found.where("text is not null").mapInArrow(_sets(words), "node long, shingles binary")
     sets = stored(sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingles")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
 
 import pytest
+from tokenizers import Tokenizer
 
 from punctuality.llm.decontamination import contaminated_documents
 from punctuality.llm.language import UNKNOWN, fit_languages, identify_languages
 from punctuality.llm.licenses import known_licenses, scan_licenses
-from punctuality.llm.packing import byte_vocabulary, pack, pack_sizes, token_pieces
+from punctuality.llm.packing import byte_vocabulary, encoder, pack, pack_sizes, token_pieces
 from punctuality.llm.set_join import similar_documents
 from punctuality.llm.substring_dedup import remove_repeated_passages
 from punctuality.llm.toxicity import NEGATED, REPORTED, compose, fit_toxicity, score_toxicity
@@ -81,6 +83,14 @@ def test_similar_documents_match_brute_force(docs, rows):
     assert len(set(component.values())) < len(component) - 30
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    text, other = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b"))
+    rows = [(4, text), (None, text + " more"), (None, other), (None, other + " more"), (None, None)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.n_shingles, r.component_id) for r in found.where("n_shingles > 0 and component_id = 4").collect()) == [(56, 4), (57, 4)]
+    assert found.where("component_id is null").count() == 3
+
+
 def test_operators_accept_tables_without_rows(docs):
     none = docs.where("false")
     assert remove_repeated_passages(none).count() == similar_documents(none).count() == 0
@@ -89,10 +99,6 @@ def test_operators_accept_tables_without_rows(docs):
 
 
 def test_packing_gives_back_every_token(docs, rows):
-    from tokenizers import Tokenizer
-
-    import os
-
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     packed = pack(token_pieces(docs, byte_vocabulary(), ids=True)).collect()
     parts: dict = {}
@@ -108,6 +114,13 @@ def test_packing_gives_back_every_token(docs, rows):
     assert max(sequences.values()) <= 1024 and len(sequences) <= -(-sum(sequences.values()) // 1024) + 2
 
 
+def test_very_long_white_space_is_tokenized_alike():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode, space = encoder(byte_vocabulary()), " " * 1_000_001
+    for text in (space, f"a{space}b", "a" + "\n" * 150_000 + "b c" + "\t " * 99_999 + ".x", f"{space}<|endoftext|>{space}é", "x" + " \u3000" * 60_000 + "  y"):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_local_search_finds_a_packing_that_best_fit_misses():
     sizes = [6, 5, 5, 4, 4, 3, 3]  # best fit decreasing needs four bins of 10
     bins = pack_sizes(sizes, 10)
@@ -175,15 +188,16 @@ def test_contamination_between_other_names(spark):
 
 def test_contamination_with_short_questions(spark):
     # Made-up benchmark questions, too short or too full of values for a template.
-    items = ["What is the capital of France?", "12 + 15 = ?", "Anna Berg, 3 Ben Cole, 4 Carl Dorn, 5 Dora Egg, 6 Emil Funk, 7 Frida Gross, 8 Gus Holm", "?!"]
+    items = ["What is the capital of France?", "12 + 15 = ?", "Anna Berg, 3 Ben Cole, 4 Carl Dorn, 5 Dora Egg, 6 Emil Funk, 7 Frida Gross, 8 Gus Holm", "?!", "Yes"]
     texts = [
         "Quiz: what is the capital of France? Paris.", "What is the capital of Spain?", "So 12 + 15 = 27.", "So 12 - 15 = -3.",
         f"List: {items[2]}.", items[2].replace("Gus", "Pia"), None, "",
+        "The weather is fine and yes, we go out.", "Is it?\n yes!\nGood.", "YES",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.covered, r.same_values) for r in contaminated_documents(docs, benchmark).collect()}
-    assert found == {(0, 0, 1.0, True), (2, 1, 1.0, True), (4, 2, 1.0, True)}
+    assert found == {(0, 0, 1.0, True), (2, 1, 1.0, True), (4, 2, 1.0, True), (9, 4, 1.0, True), (10, 4, 1.0, True)}
 
 
 def test_contamination_by_the_first_part_of_a_question(spark):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from punctuality.llm.chat import fold_events, format_conversations, parse, render
+from punctuality.llm.chat import escaped, fold_events, format_conversations, parse, render, unescaped
 from punctuality.llm.neighbours import nearest_neighbours
 from punctuality.llm.warc import canonical_url, resolve_revisits
 
@@ -27,6 +29,16 @@ def test_events_fold_and_control_strings_survive(spark):
     assert format_conversations(log.where("false")).count() == 0
 
 
+def test_random_control_strings_come_back(spark):
+    # Texts made up of pieces of control strings.
+    make = random.Random(4)
+    pieces = ["<", "<<", "[", "\\", "/", "SYS>>", "<<SYS>>", "</SYS>>", "s>", "</s>", "INST]", "[/INST]", "|end|>", "<|turn|>", "|", ">", "a", " "]
+    texts = ["<<SYS>>", *("".join(make.choices(pieces, k=make.randrange(9))) for _ in range(20_000))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").withColumn("safe", escaped(F.col("text")))
+    assert rows.where(unescaped(F.col("safe")) != F.col("text")).count() == 0
+    assert rows.where(F.col("safe").rlike(r"<\|(turn|text|end)\|>|</?s>|\[/?INST\]|<</?SYS>>")).count() == 0
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda d, h=0: dt.datetime(2024, 1, d, h)
     rows = [
