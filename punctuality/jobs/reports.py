@@ -2,9 +2,7 @@
 
 Each function takes a session and the folder holding the Parquet tables and
 returns a DataFrame. The `*_SQL` constants state the same results in plain
-SQL over the raw tables (as views named after them); they are written as the
-classic join of a "delayed" and a "total" aggregate, so they check the
-one-pass plans independently.
+SQL over the raw tables, as views named after them.
 """
 
 from __future__ import annotations
@@ -12,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctuality.functions.columns import day_number, delayed_filter, is_delayed, percentage, utc_day_number
+from punctuality.functions.columns import any_null, day_number, delayed_filter, is_delayed, percentage, utc_day_number
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
 from punctuality.operators.reports import EXPLORATION_REPORTS, cause_totals, count_by, delay_rate, most_delayed
 from punctuality.schema import CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
 from punctuality.sources.tables import load
+from punctuality.storage import new_run_dir
 
 #: Days within which rows are delivered, to compare.
-DELIVERY_ALLOWANCES = (30, 60, 120)
+DELIVERY_ALLOWANCES = (30, 60, 90, 180, 365)
 
 
 def cleaned_flights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,18 +119,22 @@ LATE_LOADED_RECORDS_SQL = (
     "SELECT YEAR, MONTH, count(*) AS rows, CAST(max(late) AS INTEGER) AS max_lateness_days, "
     "count(*) FILTER (WHERE late > 60) AS late_rows FROM l GROUP BY YEAR, MONTH"
 )
+_RATE = "CASE WHEN known AND count(*) FILTER (late{0}) > 0 THEN count(*) FILTER (late{0}) * 100.0::DOUBLE / count(*) FILTER (true{0}) END"
 LATE_DELIVERY_IMPACT_SQL = (
     "WITH f AS (SELECT *, CAST(LOADED_AT AT TIME ZONE 'UTC' AS DATE) - FL_DATE AS days FROM flight_records), r AS ("
     + " UNION ALL ".join(
-        f"SELECT '{name}' AS report, CAST({keys[0]} AS VARCHAR) AS key1, "
-        f"CAST({keys[1] if keys[1:] else 'NULL'} AS VARCHAR) AS key2, DEP_DELAY > 15 AS late, days FROM f"
+        f"SELECT '{name}' AS report, CAST({keys[0]} AS VARCHAR) AS key1, CAST({keys[1] if keys[1:] else 'NULL'} AS VARCHAR) AS key2, "
+        f"{' AND '.join(f'{k} IS NOT NULL' for k in keys)} AS known, coalesce(DEP_DELAY > 15, false) AS late, days FROM f"
         for name, keys, _ in EXPLORATION_REPORTS
     )
-    + ") SELECT report, key1, key2, allowance_days, count(*) AS total_flights, count(*) FILTER (WHERE days <= allowance_days) AS flights_in_time, "
-    "100.0::DOUBLE * count(*) FILTER (WHERE late) / count(*) AS delayed_pct, "
-    "100.0::DOUBLE * count(*) FILTER (WHERE late AND days <= allowance_days) / nullif(flights_in_time, 0) AS delayed_pct_in_time, "
-    "delayed_pct_in_time - delayed_pct AS change "
-    f"FROM r, (SELECT unnest({list(DELIVERY_ALLOWANCES)}) AS allowance_days) GROUP BY ALL"
+    + "), m AS (" + " UNION ALL ".join(f"SELECT '{name}' AS key1, {column} AS minutes, DEP_DELAY > 15 AS late, days FROM f" for name, column in CAUSES)
+    + f"), n AS (SELECT unnest({list(DELIVERY_ALLOWANCES)}) AS allowance_days) "
+    "SELECT allowance_days, report, key1, key2, count(*) FILTER (days > allowance_days) AS late_rows, count(*) FILTER (late AND days > allowance_days), "
+    f"{_RATE.format('')}, {_RATE.format(' AND days <= allowance_days')} FROM r, n GROUP BY allowance_days, report, key1, key2, known "
+    "HAVING late_rows > 0 AND count(*) FILTER (late) > 0 "
+    "UNION ALL SELECT allowance_days, 'cause', key1, NULL, count(*) FILTER (days > allowance_days) AS late_rows, "
+    "count(*) FILTER (late AND days > allowance_days), sum(minutes), sum(minutes) FILTER (days <= allowance_days) "
+    "FROM m, n GROUP BY allowance_days, key1 HAVING late_rows > 0"
 )
 CLEAN_FLIGHT_DELAYS_SQL = f"{_CLEAN_CTE} SELECT * FROM f"
 DELAY_RATE_BY_MARKET_ROUTE_SQL = (
@@ -454,36 +457,46 @@ def storm_airport_days(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def late_delivery_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+def delivery_impact(flights: DataFrame, allowances: tuple[int, ...] = DELIVERY_ALLOWANCES) -> DataFrame:
     """How far each delay report moves when rows delivered later than an allowance of days are left out.
 
-    It shows how long a stream should wait for late rows. Per group of the five
-    exploration reports and per allowance: all flights, those delivered in time,
-    the delayed percentage of either, and the difference. A row without a flight
-    date or delivery time is never in time; with no row in time, the percentage is NULL.
+    One row per allowance and report key with late rows: how many there are, how many
+    of them departed late, and the key's value over all rows and over those in time.
+    The value is the delayed percentage, or in the report 'cause' the cause's minutes;
+    it is null where the report has none, also because the key drops out of it.
     """
-    groups = [
-        F.struct(F.lit(name).alias("report"), *[
-            (F.col(keys[i]) if keys[i:] else F.lit(None)).cast("string").alias(f"key{i + 1}") for i in (0, 1)
-        ])
-        for name, keys, _ in EXPLORATION_REPORTS
-    ]
+    # Rows are counted once by the number of allowances they exceed; the counts then serve every allowance.
     days = utc_day_number("LOADED_AT") - day_number("FL_DATE")
-    rows = load(spark, base_dir, "flight_records").select(
-        F.explode(F.array(*groups)).alias("group"), is_delayed().alias("late"), days.alias("days")
-    )
-    in_time = [
-        F.struct(
-            F.lit(n).alias("allowance_days"), F.count_if(F.col("days") <= n).alias("flights"),
-            F.count_if(F.col("late") & (F.col("days") <= n)).alias("late"),
-        )
-        for n in DELIVERY_ALLOWANCES
-    ]
-    counts = rows.groupBy("group.report", "group.key1", "group.key2").agg(
-        F.count("*").alias("total_flights"), F.count_if("late").alias("delayed"), F.array(*in_time).alias("in_time")
-    )
-    return counts.withColumn("in_time", F.explode("in_time")).select(
-        "report", "key1", "key2", "in_time.allowance_days", "total_flights", F.col("in_time.flights").alias("flights_in_time"),
-        percentage(F.col("delayed"), F.col("total_flights")).alias("delayed_pct"),
-        percentage(F.col("in_time.late"), F.col("in_time.flights")).alias("delayed_pct_in_time"),
-    ).withColumn("change", F.col("delayed_pct_in_time") - F.col("delayed_pct"))
+    exceeded = F.size(F.filter(F.array(*map(F.lit, sorted(allowances))), lambda n: days > n)).alias("exceeded")
+    text = lambda keys, i: (F.col(keys[i]) if keys[i:] else F.lit(None)).cast("string").alias(f"key{i + 1}")
+    group = lambda name, keys: F.struct(F.lit(name).alias("report"), text(keys, 0), text(keys, 1), (any_null(keys) if keys else F.lit(False)).alias("unmatched"))
+    groups = F.array(*[group(name, keys) for name, keys, _ in EXPLORATION_REPORTS], group("cause", []))
+    causes = [column for _, column in CAUSES]
+    rows = flights.select(exceeded, is_delayed().alias("late"), *causes, F.explode(groups).alias("group"))
+    counts = rows.groupBy("group", "exceeded").agg(F.count("*").alias("rows"), F.count_if("late").alias("delayed"), *[F.sum(c).alias(c) for c in causes])
+
+    levels = F.array(*[F.struct(F.lit(n).alias("allowance_days"), F.lit(i).alias("level")) for i, n in enumerate(sorted(allowances))])
+    counts = counts.withColumn("of", F.explode(levels)).withColumn("in_time", F.col("exceeded") <= F.col("of.level"))
+    both = lambda c: F.struct(F.sum(c).alias("full"), F.sum(F.when(F.col("in_time"), F.col(c))).alias("kept")).alias(c)
+    sums = counts.groupBy("of.allowance_days", "group").agg(*map(both, ["rows", "delayed", *causes]))
+    late = lambda c: F.col(f"{c}.full") - F.coalesce(f"{c}.kept", F.lit(0))
+    out = sums.where(late("rows") > 0).select("*", "group.*", late("rows").alias("late_rows"), late("delayed").alias("late_delayed_rows"))
+    columns = ["allowance_days", "report", "key1", "key2", "late_rows", "late_delayed_rows"]
+    rate = lambda side: F.when(~F.col("unmatched") & (F.col(f"delayed.{side}") > 0), percentage(F.col(f"delayed.{side}"), F.col(f"rows.{side}"))).alias(f"{side}_value")
+    rates = out.where("report <> 'cause' and delayed.full > 0").select(*columns, rate("full"), rate("kept"))
+    minutes = F.array(*[F.struct(F.lit(name).alias("key1"), F.col(f"{c}.full").alias("full_value"), F.col(f"{c}.kept").alias("kept_value")) for name, c in CAUSES])
+    return rates.unionByName(out.where("report = 'cause'").drop("key1").select("*", F.inline(minutes)).select(rates.columns))
+
+
+def late_delivery_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write how each report moves when late rows are left out, and a summary per report, to choose how long a stream waits."""
+    out = new_run_dir(spark, "late-deliveries")
+    delivery_impact(load(spark, base_dir, "flight_records")).write.parquet(f"{out}/keys")
+    impact = spark.read.parquet(f"{out}/keys")
+    moved = F.abs(F.col("kept_value") - F.col("full_value"))
+    impact.groupBy("report", "allowance_days").agg(
+        F.count("*").alias("keys"), F.count_if(F.coalesce(moved > 0, F.lit(False))).alias("keys_moved"),
+        F.count_if(F.col("kept_value").isNull() & F.col("full_value").isNotNull()).alias("keys_lost"),
+        F.avg(moved).alias("average_move"), F.max(moved).alias("largest_move"),
+    ).write.parquet(f"{out}/summary")
+    return impact
