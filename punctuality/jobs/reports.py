@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctuality.functions.columns import any_null, day_number, delayed_filter, is_delayed, percentage, utc_day_number
+from punctuality.functions.columns import day_number, delayed_filter, is_delayed, percentage, utc_day_number
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
-from punctuality.operators.reports import EXPLORATION_REPORTS, cause_totals, count_by, delay_rate, most_delayed
+from punctuality.operators.reports import (
+    EXPLORATION_REPORTS,
+    cause_totals,
+    count_by,
+    delay_rate,
+    keys_known,
+    most_delayed,
+    report_groups,
+)
 from punctuality.schema import CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
 from punctuality.sources.tables import load
 from punctuality.storage import new_run_dir
@@ -468,9 +476,7 @@ def delivery_impact(flights: DataFrame, allowances: tuple[int, ...] = DELIVERY_A
     # Rows are counted once by the number of allowances they exceed; the counts then serve every allowance.
     days = utc_day_number("LOADED_AT") - day_number("FL_DATE")
     exceeded = F.size(F.filter(F.array(*map(F.lit, sorted(allowances))), lambda n: days > n)).alias("exceeded")
-    text = lambda keys, i: (F.col(keys[i]) if keys[i:] else F.lit(None)).cast("string").alias(f"key{i + 1}")
-    group = lambda name, keys: F.struct(F.lit(name).alias("report"), text(keys, 0), text(keys, 1), (any_null(keys) if keys else F.lit(False)).alias("unmatched"))
-    groups = F.array(*[group(name, keys) for name, keys, _ in EXPLORATION_REPORTS], group("cause", []))
+    groups = report_groups([*EXPLORATION_REPORTS, ("cause", [], "")])
     causes = [column for _, column in CAUSES]
     rows = flights.select(exceeded, is_delayed().alias("late"), *causes, F.explode(groups).alias("group"))
     counts = rows.groupBy("group", "exceeded").agg(F.count("*").alias("rows"), F.count_if("late").alias("delayed"), *[F.sum(c).alias(c) for c in causes])
@@ -482,7 +488,7 @@ def delivery_impact(flights: DataFrame, allowances: tuple[int, ...] = DELIVERY_A
     late = lambda c: F.col(f"{c}.full") - F.coalesce(f"{c}.kept", F.lit(0))
     out = sums.where(late("rows") > 0).select("*", "group.*", late("rows").alias("late_rows"), late("delayed").alias("late_delayed_rows"))
     columns = ["allowance_days", "report", "key1", "key2", "late_rows", "late_delayed_rows"]
-    rate = lambda side: F.when(~F.col("unmatched") & (F.col(f"delayed.{side}") > 0), percentage(F.col(f"delayed.{side}"), F.col(f"rows.{side}"))).alias(f"{side}_value")
+    rate = lambda side: F.when(keys_known() & (F.col(f"delayed.{side}") > 0), percentage(F.col(f"delayed.{side}"), F.col(f"rows.{side}"))).alias(f"{side}_value")
     rates = out.where("report <> 'cause' and delayed.full > 0").select(*columns, rate("full"), rate("kept"))
     minutes = F.array(*[F.struct(F.lit(name).alias("key1"), F.col(f"{c}.full").alias("full_value"), F.col(f"{c}.kept").alias("kept_value")) for name, c in CAUSES])
     return rates.unionByName(out.where("report = 'cause'").drop("key1").select("*", F.inline(minutes)).select(rates.columns))

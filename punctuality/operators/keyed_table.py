@@ -28,9 +28,10 @@ def _listed(spark: SparkSession, path: str) -> list[str]:
     return [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
-def versions(spark: SparkSession, path: str) -> list[str]:
-    """The complete version folders of a table, newest first."""
+def versions(spark: SparkSession, path: str, until: str | None = None) -> list[str]:
+    """The complete version folders of a table, newest first; with `until`, only those up to that one."""
     names = sorted((x for x in _listed(spark, path) if x.startswith(_VERSION)), reverse=True)
+    names = [x for x in names if until is None or f"{path}/{x}" <= until]
     return [f"{path}/{x}" for x in names if "_SUCCESS" in _listed(spark, f"{path}/{x}")]
 
 
@@ -40,10 +41,10 @@ def next_version(spark: SparkSession, path: str) -> str:
     return f"{path}/{_VERSION}{max(numbers, default=0) + 1:08d}"
 
 
-def partition_folders(spark: SparkSession, path: str, partition_by: list[str]) -> dict[str, str]:
+def partition_folders(spark: SparkSession, path: str, partition_by: list[str], until: str | None = None) -> dict[str, str]:
     """For each partition (as a relative folder) the newest complete version that has it."""
     found: dict[str, str] = {}
-    for version in versions(spark, path):
+    for version in versions(spark, path, until):
         folders = [""]
         for column in partition_by:
             folders = [f"{x}/{y}" for x in folders for y in _listed(spark, version + x) if y.startswith(f"{column}=")]
@@ -52,13 +53,15 @@ def partition_folders(spark: SparkSession, path: str, partition_by: list[str]) -
     return found
 
 
-def read_current(spark: SparkSession, path: str, schema: StructType | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """The table's current rows. An empty table needs `schema`."""
+def read_current(
+    spark: SparkSession, path: str, schema: StructType | None = None, partition_by: list[str] | None = None, until: str | None = None
+) -> DataFrame:
+    """The table's current rows, or those it had as of the version `until`. An empty table needs `schema`."""
     reader = spark.read.schema(schema) if schema else spark.read
     if not partition_by:
-        return reader.parquet(versions(spark, path)[0])
+        return reader.parquet(versions(spark, path, until)[0])
     folders: dict[str, list[str]] = {}
-    for folder, version in partition_folders(spark, path, partition_by).items():
+    for folder, version in partition_folders(spark, path, partition_by, until).items():
         folders.setdefault(version, []).append(version + folder)
     parts = [reader.option("basePath", version).parquet(*some) for version, some in folders.items()]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)

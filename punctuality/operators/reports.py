@@ -110,6 +110,18 @@ EXPLORATION_REPORTS: list[tuple[str, list[str], str]] = [
 ]
 
 
+def report_groups(reports: list[tuple[str, list[str], str]] = EXPLORATION_REPORTS) -> Column:
+    """The report keys that a row counts for, as an array of (report, key1, key2), keys as text."""
+    text = lambda keys, i: (F.col(keys[i]) if keys[i:] else F.lit(None)).cast("string").alias(f"key{i + 1}")
+    return F.array(*[F.struct(F.lit(name).alias("report"), text(keys, 0), text(keys, 1)) for name, keys, _ in reports])
+
+
+def keys_known(reports: list[tuple[str, list[str], str]] = EXPLORATION_REPORTS) -> Column:
+    """Whether a row of (report, key1, key2) has all its keys: one with a NULL key shows no total and no percentage."""
+    pairs = [name for name, keys, _ in reports if len(keys) > 1]
+    return F.col("key1").isNotNull() & (F.col("key2").isNotNull() | ~F.col("report").isin(pairs))
+
+
 def _all_keys(reports: list[tuple[str, list[str], str]]) -> list[str]:
     out: list[str] = []
     for _, keys, _ in reports:

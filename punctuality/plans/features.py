@@ -43,7 +43,7 @@ class Block:
 # airport) suits linear ones, "wide" adds market and destination blocks, and
 # "compact_tree" is the tree set with airport ids coded by frequency, so the
 # block is as wide as the number of airports rather than the largest id.
-# "present_tree" is the tree set without the slots that are zero in every row.
+# "present_tree" and "present_linear" are without the slots that are zero in every row.
 PRESETS: dict[str, list[Block]] = {
     "tree": [
         Block("MONTH", NUMBER), Block("DAY_OF_MONTH", NUMBER), Block("DAY_OF_WEEK", ONEHOT_INT),
@@ -65,6 +65,11 @@ PRESETS: dict[str, list[Block]] = {
         Block("DAY_OF_WEEK", NUMBER), Block("DISTANCE", NUMBER),
         Block("UNIQUE_CARRIER", ONEHOT_INDEX), Block("ORIGIN_AIRPORT_ID", ONEHOT_INT),
     ],
+    "present_linear": [
+        Block("YEAR", NUMBER), Block("MONTH", NUMBER), Block("DAY_OF_MONTH", NUMBER),
+        Block("DAY_OF_WEEK", NUMBER), Block("DISTANCE", NUMBER),
+        Block("UNIQUE_CARRIER", ONEHOT_INDEX), Block("ORIGIN_AIRPORT_ID", ONEHOT_VALUE),
+    ],
     "wide": [
         Block("MONTH", ONEHOT_INT), Block("DAY_OF_MONTH", ONEHOT_INT), Block("DAY_OF_WEEK", ONEHOT_INT),
         Block("UNIQUE_CARRIER", ONEHOT_INDEX), Block("ORIGIN_AIRPORT_ID", ONEHOT_INT),
@@ -75,7 +80,7 @@ PRESETS: dict[str, list[Block]] = {
 }
 
 # Which modelling-column set (completeness filter) each feature set uses.
-MODEL_PRESET = {"tree": "tree", "compact_tree": "tree", "present_tree": "tree", "linear": "linear", "wide": "wide"}
+MODEL_PRESET = {"tree": "tree", "compact_tree": "tree", "present_tree": "tree", "linear": "linear", "present_linear": "linear", "wide": "wide"}
 
 # The eleven encodable columns of the modelling data: three string columns
 # coded by frequency, eight integer columns one-hot encoded on their raw value.

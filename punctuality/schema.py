@@ -79,6 +79,12 @@ AIRPORT_SCHEMA = T.StructType(
     ]
 )
 
+# Corrected departure delays that carriers send on their own, often before the flight is delivered.
+EARLY_CORRECTION_SCHEMA = T.StructType(
+    [T.StructField("CORRECTION_ID", T.LongType(), True), T.StructField("SENT_AT", T.TimestampType(), True)]
+    + [FEED_SCHEMA[c] for c in ["FL_DATE", "UNIQUE_CARRIER", "FL_NUM", "ORIGIN_AIRPORT_ID", "DEP_DELAY"]]
+)
+
 # Raw delivery files as lines.
 FILE_LINE_SCHEMA = T.StructType(
     [
@@ -94,6 +100,7 @@ TABLE_SCHEMAS = {
     "scheduled_flights": SCHEDULE_SCHEMA,
     "airports": AIRPORT_SCHEMA,
     "flight_files": FILE_LINE_SCHEMA,
+    "early_corrections": EARLY_CORRECTION_SCHEMA,
 }
 
 # A flight is identified by these four columns.

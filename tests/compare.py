@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flight_records", "flight_revisions", "flight_files", "scheduled_flights", "airports"]
+TABLES = ["flight_records", "flight_revisions", "flight_files", "scheduled_flights", "airports", "early_corrections", "aircraft_legs"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
