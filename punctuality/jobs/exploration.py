@@ -20,6 +20,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctuality.jobs.ingest import FLIGHT_CSV_INGEST_SQL, ingest_folder
 from punctuality.jobs.reports import group_rates_sql
 from punctuality.operators.cleaning import CLEANED_VIEW, clean_delays, publish
 from punctuality.operators.reports import (
@@ -29,7 +30,8 @@ from punctuality.operators.reports import (
     reports_from_suite,
     suite_aggregate,
 )
-from punctuality.sources.tables import read_flight_csv, read_table, table_path
+from punctuality.schema import CAUSES
+from punctuality.sources.tables import read_table, table_path
 from punctuality.storage import new_run_dir
 
 
@@ -42,16 +44,26 @@ def _long_sql(name: str, keys: list[str]) -> str:
 
 
 EXPLORATION_REPORT_SUITE_SQL = " UNION ALL ".join(_long_sql(n, k) for n, k, _ in EXPLORATION_REPORTS)
+#: The reports and cause totals of the flights in the delivery files.
+FOLDER_REPORTS_SQL = (
+    f"WITH flight_records AS ({FLIGHT_CSV_INGEST_SQL}) "
+    f"SELECT *, CAST(NULL AS DOUBLE) AS minutes FROM ({EXPLORATION_REPORT_SUITE_SQL}) "
+    + " ".join(f"UNION ALL SELECT 'cause', '{name}', NULL, NULL, NULL, NULL, sum({column}) FROM flight_records" for name, column in CAUSES)
+)
 
 
-def run_exploration(spark: SparkSession, flights_path: str, out_dir: str, csv: bool = False) -> DataFrame:
+def run_exploration(spark: SparkSession, flights_path: str, out_dir: str, csv: bool = False, named_by: str = "path") -> DataFrame:
     """Clean, publish, and write `cause_totals`, `rate_reports` (long form) and one table per report.
 
     Also keeps `aggregate`, the single grouping-sets result everything else is
     cut from (one row per report group plus the cause totals row). With `csv`,
-    `flights_path` is a folder of CSV delivery files with headers.
+    `flights_path` is a folder of CSV delivery files with headers, whose flights and
+    quarantined lines are stored under `deliveries`.
     """
-    flights = read_flight_csv(spark, flights_path) if csv else read_table(spark, flights_path, "flight_records")
+    if csv:
+        flights = ingest_folder(spark, flights_path, f"{out_dir}/deliveries", named_by)
+    else:
+        flights = read_table(spark, flights_path, "flight_records")
     cleaned = publish(clean_delays(flights), CLEANED_VIEW)
     suite_aggregate(spark.table(CLEANED_VIEW), with_causes=True).write.mode("overwrite").parquet(f"{out_dir}/aggregate")
     suite = spark.read.parquet(f"{out_dir}/aggregate")
@@ -69,6 +81,16 @@ def run_exploration(spark: SparkSession, flights_path: str, out_dir: str, csv: b
     return long
 
 
+def folder_reports(spark: SparkSession, folder: str, out_dir: str, named_by: str = "path") -> DataFrame:
+    """Run the exploration job over a folder of delivery files; return all six reports in long form.
+
+    The cause totals are the report `cause`, one row per cause with its `minutes`.
+    """
+    rates = run_exploration(spark, folder, out_dir, csv=True, named_by=named_by)
+    totals = spark.read.parquet(f"{out_dir}/cause_totals").unpivot([], [name for name, _ in CAUSES], "key1", "minutes")
+    return rates.unionByName(totals.select(F.lit("cause").alias("report"), "key1", "minutes"), allowMissingColumns=True)
+
+
 def exploration_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the exploration job over the flight table; return the five reports in long form."""
     return run_exploration(spark, table_path(base_dir, "flight_records"), new_run_dir(spark, "exploration"))

@@ -13,7 +13,7 @@ flights is split over many tasks, a quiet month gets one file.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,15 +70,21 @@ def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
     return read_current(spark, path, STORED_SCHEMA, [FLIGHT_MONTH]).select(*FLIGHT_COLUMNS)
 
 
+def months_written(spark: SparkSession, path: str, since: str | None) -> Column:
+    """Whether a row of the table is in a month that was written after the version `since` (None: before the first)."""
+    now = partition_folders(spark, path, [FLIGHT_MONTH])
+    then = partition_folders(spark, path, [FLIGHT_MONTH], since) if since else {}
+    values = [folder.rpartition("=")[2] for folder, version in now.items() if then.get(folder) != version]
+    return is_any_of([FLIGHT_MONTH], [(int(x) if x.isdigit() else None,) for x in values])  # a flight without a date has no month
+
+
 def changed_flights(spark: SparkSession, path: str, since: str, columns: list[str]) -> DataFrame:
     """What changed in `columns` since a version of the table: (columns, `change`), the rows that came (1) or went (-1).
 
     A flight with another value goes with the old one and comes with the new one. Only
     months written since that version are read; rows that are the same in both cancel out.
     """
-    now, then = (partition_folders(spark, path, [FLIGHT_MONTH], until) for until in (None, since))
-    values = [folder.rpartition("=")[2] for folder, version in now.items() if then.get(folder) != version]
-    written = is_any_of([FLIGHT_MONTH], [(int(x) if x.isdigit() else None,) for x in values])  # a flight without a date has no month
+    written = months_written(spark, path, since)
     read = lambda until, change: read_current(spark, path, STORED_SCHEMA, [FLIGHT_MONTH], until).where(written).select(*columns, F.lit(change).alias("change"))
     both = read(None, 1).unionByName(read(since, -1))
     return both.groupBy(*columns).agg(F.sum("change").alias("change")).where("change <> 0")
