@@ -589,7 +589,7 @@ def _tree_job(spark: SparkSession, base_dir: str, name: str) -> tuple[str, DataF
     results = ["indexed_label", "predicted_index", "predicted_label", "probability_delayed"]
     per_flight(scored, *results).write.parquet(f"{out}/predictions")
     trees.described(spark, f"{out}/model").write.parquet(f"{out}/nodes")
-    train_rows = counts.where("split = 'train'").agg(F.sum("rows")).first()[0]
+    train_rows = counts.where("split = 'train'").agg(F.sum("rows")).first()[0] or 0
     preds = spark.read.parquet(f"{out}/predictions")
     summary = holdout_summary(preds, name, train_rows, label="indexed_label", prediction="predicted_index", weight="rows")
     summary.write.parquet(f"{out}/summary")
@@ -616,8 +616,8 @@ def tree_holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """The decision tree's impurity-based importance per slot, with what the slot stands for."""
     out, _, _, trees = _fit_trees(spark, base_dir, "decision_tree")
-    weights = trees.model.featureImportances
-    pairs = [(int(i), float(v)) for i, v in zip(weights.indices, weights.values) if v > 0]
+    weights = trees.model and trees.model.featureImportances
+    pairs = [(int(i), float(v)) for i, v in zip(weights.indices, weights.values) if v > 0] if weights else []
     table = spark.createDataFrame(pairs, "slot int, importance double").join(FT.full_slots(spark, trees.encoding), "slot")
     table.select(F.col("full_slot").alias("slot"), "column", "value", "importance").write.parquet(f"{out}/importance")
     trees.encoding.release()
@@ -662,9 +662,12 @@ def _logistic_job(spark: SparkSession, base_dir: str, name: str, reg: float, max
     train = data.where(F.col("split") == "train")
     split_sizes_df = data.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     split_sizes_df.write.mode("overwrite").parquet(f"{out}/split_counts")
-    model = fit_logistic(train, reg=reg, max_iter=max_iter)
-    scored = model.transform(ex.rows.where(F.col("split") == "test"))
-    scored = scored.withColumn("probability_delayed", class_probability("probability", 1))
+    model = None if train.isEmpty() else fit_logistic(train, reg=reg, max_iter=max_iter)
+    test, nothing = data.where(F.col("split") == "test"), F.lit(None).cast("double")
+    if model:
+        scored = model.transform(test).withColumn("probability_delayed", class_probability("probability", 1))
+    else:
+        scored = test.withColumn("prediction", nothing).withColumn("probability_delayed", nothing)
     per_flight(scored, "prediction", "probability_delayed").write.mode("overwrite").parquet(f"{out}/predictions")
     train_rows = spark.read.parquet(f"{out}/split_counts").where("split = 'train'").first()
     preds = spark.read.parquet(f"{out}/predictions")
@@ -695,7 +698,8 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ex = prepare(spark, base_dir, "linear", keep=True, vectors=True)
     train = ex.rows.where(F.col("split") == "train")
-    return _stored(spark, coefficients_table(spark, fit_logistic(train, max_iter=100)), "logistic-coefficients", ex)
+    model = None if train.isEmpty() else fit_logistic(train, max_iter=100)
+    return _stored(spark, coefficients_table(spark, model), "logistic-coefficients", ex)
 
 
 # ------------------------------------------------------------ comparison
@@ -734,7 +738,7 @@ def score_schedule(spark: SparkSession, model_path: str, schedule: DataFrame, ou
     at zero, so every scheduled flight gets a score.
     """
     scored = DelayTrees.load(spark, model_path).score(latest_schedule(schedule))
-    late = F.when(F.col("probability_delayed") > 0.5, 1.0).otherwise(0.0)
+    late = (F.col("probability_delayed") > 0.5).cast("double")
     scored.select("SCHEDULE_ID", *FLIGHT_KEY, "probability_delayed", late.alias("predicted_delayed")).write.parquet(out_path)
     return spark.read.parquet(out_path)
 

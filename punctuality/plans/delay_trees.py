@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.plans import features as FT
-from punctuality.plans.models import class_probability, fit_decision_tree, fit_random_forest, tree_nodes
+from punctuality.plans.models import NODE_SCHEMA, class_probability, fit_decision_tree, fit_random_forest, tree_nodes
 
 PRESET = "present_tree"
 FEATURES = [b.column for b in FT.PRESETS[PRESET]]
@@ -34,21 +34,27 @@ def count_combinations(rows: DataFrame, path: str, *more: str) -> DataFrame:
 
 @dataclass
 class DelayTrees:
-    """A fitted tree or forest with the dictionaries, block widths and label codes that it needs."""
+    """A fitted tree or forest with the dictionaries, block widths and label codes that it needs.
+
+    Without a row to train on there is no `model`: all predictions are null, and there are no nodes.
+    """
 
     encoding: FT.Encoding
     labels: dict[str, float]
-    model: DecisionTreeClassificationModel | RandomForestClassificationModel
+    model: DecisionTreeClassificationModel | RandomForestClassificationModel | None
 
     def indexed(self, label: str) -> Column:
         """The index of a label (0 for the most frequent one)."""
-        return F.coalesce(*[F.when(F.col(label).cast("string") == text, F.lit(i)) for text, i in self.labels.items()])
+        return F.coalesce(F.lit(None).cast("double"), *[F.when(F.col(label).cast("string") == text, F.lit(i)) for text, i in self.labels.items()])
 
     def score(self, df: DataFrame) -> DataFrame:
         """`df` with `predicted_index`, `predicted_label` and `probability_delayed`.
 
         Values that training never had, and nulls, leave their one-hot block at zero.
         """
+        if self.model is None:
+            nothing = [("predicted_index", "double"), ("predicted_label", "string"), ("probability_delayed", "double")]
+            return df.select(*df.columns, *[F.lit(None).cast(kind).alias(name) for name, kind in nothing])
         late = self.labels.get("1.0")
         text = F.coalesce(*[F.when(F.col("prediction") == i, F.lit(text)) for text, i in self.labels.items()])
         return self.model.transform(FT.encode(df, self.encoding, vectors="features")).select(
@@ -58,21 +64,25 @@ class DelayTrees:
 
     def described(self, spark: SparkSession, path: str) -> DataFrame:
         """The table of nodes, with slots numbered as in the "tree" feature set. Stores the bare model at `path`."""
+        if self.model is None:
+            return spark.createDataFrame([], NODE_SCHEMA)
         slots = FT.full_slots(spark, self.encoding).select(F.col("slot").alias("split_slot"), "full_slot")
         nodes = tree_nodes(spark, self.model, path)
         return nodes.join(slots, "split_slot", "left").withColumn("split_slot", F.col("full_slot")).select(nodes.columns)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Stores all parts in a new folder."""
-        self.model.save(f"{path}/model")
+        if self.model:
+            self.model.save(f"{path}/model")
         self.encoding.save(spark, f"{path}/encoding")
-        spark.createDataFrame(list(self.labels.items()), "label string, code double").write.parquet(f"{path}/labels")
+        spark.createDataFrame(list(self.labels.items()) if self.model else [], "label string, code double").write.parquet(f"{path}/labels")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DelayTrees:
         """A decision tree that `save` stored."""
         labels = {r["label"]: r["code"] for r in spark.read.parquet(f"{path}/labels").collect()}
-        return cls(FT.Encoding.load(spark, f"{path}/encoding"), labels, DecisionTreeClassificationModel.load(f"{path}/model"))
+        model = DecisionTreeClassificationModel.load(f"{path}/model") if labels else None
+        return cls(FT.Encoding.load(spark, f"{path}/encoding"), labels, model)
 
 
 def fit_delay_trees(counts: DataFrame, train: Column | None = None, forest: bool = False) -> DelayTrees:
@@ -80,7 +90,10 @@ def fit_delay_trees(counts: DataFrame, train: Column | None = None, forest: bool
     encoding = FT.fit_encoding(counts, PRESET, weight="rows")
     labels = {r["label_text"]: r["label_index"] for r in FT.label_dictionary(counts, "label", weight="rows").collect()}
     fitted = DelayTrees(encoding, labels, None)
-    rows = FT.encode(counts if train is None else counts.where(train), encoding, vectors="features")
+    rows = counts if train is None else counts.where(train)
+    if rows.isEmpty():
+        return fitted
+    rows = FT.encode(rows, encoding, vectors="features")
     rows = rows.select(fitted.indexed("label").alias("indexed_label"), "features", F.col("rows").cast("double").alias("rows"))
     if forest:
         parts = F.least(F.col("rows"), F.lit(PARTS)).cast("int")

@@ -167,7 +167,9 @@ def class_probability(col: str, index: int) -> Column:
 
 
 def coefficients_table(spark, model) -> DataFrame:
-    """Intercept (slot -1) and the non-zero coefficients of a logistic model."""
+    """Intercept (slot -1) and the non-zero coefficients of a logistic model; no rows without a model."""
+    if model is None:
+        return spark.createDataFrame([], "slot int, coefficient double")
     coef = model.coefficients
     rows = [(-1, float(model.intercept))]
     if hasattr(coef, "indices"):
@@ -177,6 +179,12 @@ def coefficients_table(spark, model) -> DataFrame:
     return spark.createDataFrame(rows, "slot int, coefficient double")
 
 
+NODE_SCHEMA = (
+    "tree int, node int, prediction double, impurity double, gain double, rows long, left_child int, right_child int, "
+    "split_slot int, threshold double, left_categories array<double>, is_leaf boolean"
+)
+
+
 def tree_nodes(spark, model, path: str) -> DataFrame:
     """The fitted tree(s) as a node table, from the model's saved form.
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark, same_rows
 from punctuality.functions.columns import all_filled
+from punctuality.jobs import modelling
 from punctuality.operators.cleaning import clean_delays
 from punctuality.operators.reports import cause_totals, delay_rate, most_delayed
 from punctuality.plans import features as FT
 from punctuality.plans.split import with_split
+from punctuality.storage import new_run_dir
 
 SCHEMA = "id INT, UNIQUE_CARRIER STRING, DEP_DELAY DOUBLE, DEP_DEL15 DOUBLE, WEATHER_DELAY DOUBLE"
 ROWS = [
@@ -241,3 +243,15 @@ def test_upsert_replaces_rows_with_null_keys(spark):
     upsert(spark, path, spark.createDataFrame([(None, 5), ("B", 1)], schema), ["UNIQUE_CARRIER"])
     got = sorted((r.UNIQUE_CARRIER or "", r.total) for r in read_keyed(spark, path, ["UNIQUE_CARRIER", "total"]).collect())
     assert got == [("", 5), ("A", 1), ("B", 1)]
+
+
+def test_models_without_a_row_to_train_on_predict_nothing(spark, odd_dir):
+    base = new_run_dir(spark, "untrained")
+    spark.read.parquet(f"{odd_dir}/flight_records.parquet").limit(0).write.parquet(f"{base}/flight_records.parquet")
+    spark.read.parquet(f"{odd_dir}/scheduled_flights.parquet").write.parquet(f"{base}/scheduled_flights.parquet")
+    summaries = modelling.model_comparison(spark, base).collect()
+    assert len(summaries) == 4 and all(r.accuracy is None for r in summaries)
+    for job in (modelling.tree_rules, modelling.forest_rules, modelling.tree_feature_importance, modelling.logistic_coefficients, modelling.stored_model_backtest):
+        assert job(spark, base).isEmpty()
+    scores = modelling.score_scheduled_flights(spark, base)
+    assert scores.where("probability_delayed is not null or predicted_delayed is not null").isEmpty() and not scores.isEmpty()
