@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from punctuality.llm.blocks import mixed, texts
+from punctuality.llm.store import stored
 
 #: N-grams are told apart by a hash of so many bits.
 BITS, LONGEST = 16, 4
@@ -46,34 +47,58 @@ def _matrix(rows: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def fit_languages(examples: DataFrame, per_language: int = 250, landmarks: int = 300, ridge: float = 0.1) -> tuple[list[str], np.ndarray]:
+def fit_languages(
+    examples: DataFrame, per_language: int = 250, languages: int = 200, landmarks: int = 300, ridge: float = 0.1
+) -> tuple[list[str], np.ndarray]:
     """The languages of `examples` (text, lang), and the weight of each n-gram for each of them.
 
-    The fit takes at most `per_language` texts of a language, chosen by a hash of
-    the text, and `landmarks` of these as landmarks. Rows without text or
-    language are ignored.
+    The commonest `languages` are learnt, each from at most `per_language` different
+    texts, chosen by a hash of the text, with `landmarks` of all these as
+    landmarks. Rows without text or language are ignored. Only hashes are
+    compared to choose the texts, and only their kernel values come together for the fit.
     """
-    examples = examples.where("lang is not null and text is not null").select("lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = examples.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [presence(x).astype("<u4").tobytes() for x in texts(batch["text"])]
-            yield pa.record_batch([batch["lang"], batch["rank"], pa.array(rows, pa.binary())], ["lang", "rank", "grams"])
-
-    rows = sorted(sample.mapInArrow(grams, "lang string, rank int, grams binary").collect(), key=lambda r: (r["rank"], r["lang"], bytes(r["grams"])))
-    names = sorted({r["lang"] for r in rows})
-    if not names:
+    known = examples.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = known.join(F.broadcast(common), "lang").select("lang", "hash").distinct()
+    chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    sample = known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))  # one of equal texts
+    sample = stored(sample.mapInArrow(_grams, "lang string, rank int, grams binary"), "language-examples")
+
+    # Low ranks come first, so all languages take part.
+    marks = [np.frombuffer(r["grams"], "<u4") for r in sample.orderBy("rank", "lang").limit(landmarks).collect()]
+    if not marks:
         return [], np.zeros((1 << BITS, 0), np.float32)
-    texts_by = _matrix([np.frombuffer(r["grams"], "<u4") for r in rows])
+    marks = _matrix(marks)
+    shared = sample.sparkSession.sparkContext.broadcast(marks)  # landmarks times n-grams: of fixed size
+    rows = sample.mapInArrow(_kernel(shared), "lang string, rank int, near binary").collect()
+    rows.sort(key=lambda r: (r["lang"], r["rank"]))
+    names = sorted({r["lang"] for r in rows})
     truth = np.array([[1.0 if r["lang"] == name else -1.0 for name in names] for r in rows])
-    marks = texts_by[:landmarks]  # ranks come first, so all languages take part
-    near, own = (texts_by @ marks.T).astype(np.float64), (marks @ marks.T).astype(np.float64)
+    near, own = np.array([np.frombuffer(r["near"], "<f4") for r in rows], np.float64), (marks @ marks.T).astype(np.float64)
     left = near.T @ near + ridge * own + 1e-6 * len(rows) * np.eye(len(marks))
     return names, marks.T @ np.linalg.solve(left, near.T @ truth).astype(np.float32)
 
 
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [presence(x).astype("<u4").tobytes() for x in texts(batch["text"])]
+        yield pa.record_batch([batch["lang"], batch["rank"], pa.array(rows, pa.binary())], ["lang", "rank", "grams"])
+
+
+def _kernel(shared) -> Callable:
+    """Each example's kernel values at the landmarks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 64):
+                some = batch.slice(start, 64)
+                near = _matrix([np.frombuffer(x, "<u4") for x in some["grams"].to_pylist()]) @ shared.value.T
+                yield pa.record_batch([some["lang"], some["rank"], pa.array([x.astype("<f4").tobytes() for x in near], pa.binary())], ["lang", "rank", "near"])
+
+    return run
+
+
 def identify_languages(docs: DataFrame, names: list[str], weights: np.ndarray) -> DataFrame:
     """`docs` with `lang_pred` and `score` (0 to 1) from the text alone.
 
