@@ -25,6 +25,8 @@ from punctuality.llm.store import stored
 #: N-grams are told apart by a hash of so many bits.
 BITS, LONGEST = 16, 4
 UNKNOWN = "und"
+#: So many tasks share the choice among a language's texts.
+SHARES = 32
 
 _RESULT = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
 
@@ -59,14 +61,15 @@ def fit_languages(
     """
     known = examples.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
     common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
-    order = Window.partitionBy("lang").orderBy("hash")
     chosen = known.join(F.broadcast(common), "lang").select("lang", "hash").distinct()
-    chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    for keys in (["lang", F.pmod("hash", F.lit(SHARES))], ["lang"]):  # the lowest hashes of each share first, then of these
+        order = Window.partitionBy(*keys).orderBy("hash")
+        chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
     sample = known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))  # one of equal texts
     sample = stored(sample.mapInArrow(_grams, "lang string, rank int, grams binary"), "language-examples")
 
     # Low ranks come first, so all languages take part.
-    marks = [np.frombuffer(r["grams"], "<u4") for r in sample.orderBy("rank", "lang").limit(landmarks).collect()]
+    marks = [_unpacked(r["grams"]) for r in sample.orderBy("rank", "lang").limit(landmarks).collect()]
     if not marks:
         return [], np.zeros((1 << BITS, 0), np.float32)
     marks = _matrix(marks)
@@ -80,9 +83,18 @@ def fit_languages(
     return names, marks.T @ np.linalg.solve(left, near.T @ truth).astype(np.float32)
 
 
+def _unpacked(grams: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(grams, np.uint8)))
+
+
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each example's n-grams, with a bit for every hash."""
     for batch in batches:
-        rows = [presence(x).astype("<u4").tobytes() for x in texts(batch["text"])]
+        rows = []
+        for text in texts(batch["text"]):
+            found = np.zeros(1 << BITS, bool)
+            found[presence(text)] = True
+            rows.append(np.packbits(found).tobytes())
         yield pa.record_batch([batch["lang"], batch["rank"], pa.array(rows, pa.binary())], ["lang", "rank", "grams"])
 
 
@@ -93,7 +105,7 @@ def _kernel(shared) -> Callable:
         for batch in batches:
             for start in range(0, len(batch), 64):
                 some = batch.slice(start, 64)
-                near = _matrix([np.frombuffer(x, "<u4") for x in some["grams"].to_pylist()]) @ shared.value.T
+                near = _matrix([_unpacked(x) for x in some["grams"].to_pylist()]) @ shared.value.T
                 yield pa.record_batch([some["lang"], some["rank"], pa.array([x.astype("<f4").tobytes() for x in near], pa.binary())], ["lang", "rank", "near"])
 
     return run

@@ -231,3 +231,15 @@ def test_composed_transducers_rewrite_in_order():
         state, tag = both[state, tag]
         out.append(tag)
     assert out == ["OTHER", "reported INSULT", "OTHER", "OTHER", "negated INSULT"]
+
+
+def test_languages_are_learnt_from_few_different_texts(spark):
+    # Made-up words; one text makes up most of a language, and stray values stand in the column.
+    rows = [("aa", f"lorem ipsum dolor {i} amet") for i in range(40)] + [("aa", "lorem lorem")] * 300
+    rows += [("bb", f"zwölf große Würfel {i} Füße") for i in range(40)] + [(f"junk {i}", "x y") for i in range(30)] + [(None, "z"), ("aa", None)]
+    examples = spark.createDataFrame(rows, "lang string, text string")
+    names, weights = fit_languages(examples, per_language=20, languages=2, landmarks=10)
+    assert names == ["aa", "bb"] and weights.shape[1] == 2
+    docs = spark.createDataFrame([(1, "dolor amet ipsum"), (2, "Füße und Würfel"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(docs, names, weights).collect()} == {1: "aa", 2: "bb", 3: "und"}
+    assert fit_languages(examples.where("lang is null"))[0] == []
