@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from punctuality.jobs import modelling, records, reports
 from punctuality.operators.records import rule_checks
 from punctuality.operators.reports import suite_aggregate
+from punctuality.plans import delay_trees
 from punctuality.plans import features as FT
 from punctuality.sources.tables import load
 
@@ -69,3 +70,17 @@ def test_naive_bayes_scoring_is_map_only(spark, tiny_dir):
 def test_no_python_in_plans(spark, tiny_dir, query):
     text = plan(query(spark, tiny_dir))
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_training_rows_are_spread_by_their_width(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(delay_trees, "fit_decision_tree", lambda rows, weight: fitted.append(rows.groupBy(F.spark_partition_id()).count().collect()))
+    monkeypatch.setattr(delay_trees, "TASK_BYTES", 40_000)
+    # One file's worth of made-up combinations, 200 airports wide.
+    counts = spark.range(0, 2000, 1, 1).select(
+        *[F.lit(1).alias(c) for c in ("MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK")], F.lit("C").alias("UNIQUE_CARRIER"), F.lit("City").alias("ORIGIN_CITY_NAME"),
+        (F.col("id") % 200).cast("int").alias("ORIGIN_AIRPORT_ID"), (F.col("id") % 2).cast("double").alias("label"), F.lit(3).alias("rows"),
+    )
+    trees = delay_trees.fit_delay_trees(counts)
+    assert trees.encoding.size > 200
+    assert max(r["count"] for r in fitted[0]) * 4 * trees.encoding.size < 1.5 * 40_000
