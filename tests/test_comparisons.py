@@ -7,10 +7,11 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duck, rows_of_duck, rows_of_spark, same_rows
 from punctuality.jobs import comparisons as C
-from punctuality.operators.track_record import track_records
+from punctuality.operators.track_record import periods_before, periods_of, track_records
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -41,6 +42,16 @@ def test_track_record_counts_what_was_known(spark):
             assert got[i] == (len(known), sum(d is not None and d > 15 for d in known), known.count(None)), (days, i)
 
 
+def test_a_year_is_made_up_of_few_periods(spark):
+    for days in (365, 20, 1):
+        frame = spark.range(-3, 1100).select(F.col("id").cast("int").alias("day"))
+        held = {r.day: {tuple(x) for x in r.of} for r in frame.select("day", periods_of(F.col("day"), days).alias("of")).collect()}
+        for r in frame.where("day > 400").select("day", periods_before(F.col("day"), days).alias("before")).collect():
+            before = [tuple(x) for x in r.before]
+            assert len(before) <= 2 * days.bit_length() and sum(1 << level for level, _ in before) == days
+            assert all(held[d] & set(before) for d in range(r.day - days, r.day))
+
+
 def test_effects_of_carriers_and_airports_are_separated(spark):
     # Made-up counts that follow the model exactly: carrier B is 10 points later than A, but flies mostly from the punctual airport.
     carriers, airports = {"A": 0.0, "B": 0.1, "C": 0.05}, {1: 0.1, 2: 0.3, 3: 0.2}
