@@ -43,17 +43,19 @@ def rate_error_bars(flights: DataFrame, draws: int = DRAWS, share: float = 0.95,
 
 def _redrawn(days: list[dt.date], draws: int, share: float, seed: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {day: i for i, day in enumerate(days)}
+        calendar = np.array(days, "datetime64[D]")
         # How often each day is drawn in each sample; the same in every task.
         times = np.random.default_rng(seed).multinomial(len(days), np.full(len(days), 1 / len(days)), draws).T.astype(float) if days else None
         for batch in batches:
             bounds = []
-            for known, of_key in zip(batch["delayed_pct"].is_valid().to_pylist(), batch["days"].to_pylist(), strict=True):
+            for i, known in enumerate(batch["delayed_pct"].is_valid().to_pylist()):
                 if not known:
                     bounds.append((None, None))
                     continue
-                drawn = times[[place[x["FL_DATE"]] for x in of_key]]
-                late, flights = np.array([[x["late"] for x in of_key], [x["all"] for x in of_key]]) @ drawn
+                # One key at a time, as arrays: a batch holds thousands of keys with a calendar each.
+                of_key = batch["days"][i].values
+                day, late, flights = (of_key.field(x).to_numpy(zero_copy_only=False) for x in ("FL_DATE", "late", "all"))
+                late, flights = np.stack([late, flights]) @ times[np.searchsorted(calendar, day)]
                 rates = late[flights > 0] * 100 / flights[flights > 0]
                 bounds.append(tuple(np.quantile(rates, [(1 - share) / 2, (1 + share) / 2])) if len(rates) else (None, None))
             low, high = (pa.array([x[i] for x in bounds], pa.float64()) for i in (0, 1))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,20 @@ def test_bars_cover_a_planted_rate(spark):
     assert all(abs(r[c] - again[r.key1][c]) < 0.15 * (r.high_pct - r.low_pct) for r in bars for c in ("low_pct", "high_pct"))
 
 
+def test_bars_need_little_memory_beside_the_batch():
+    # 300 made-up keys with a flight on each of 1000 days: as Python objects they would take some 100 MB.
+    days = [dt.date(2021, 1, 1) + dt.timedelta(d) for d in range(1000)]
+    of_key = [{"FL_DATE": d, "late": 1.0, "all": 4.0} for d in days]
+    batch = pa.RecordBatch.from_pydict({"delayed_pct": [25.0] * 300, "days": pa.array([of_key] * 300)})
+    redrawn = error_bars._redrawn(days, 10, 0.95, 1)
+    tracemalloc.start()
+    found = next(redrawn(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["low_pct"].to_pylist() == found["high_pct"].to_pylist() == [25.0] * 300
+    assert peak < 5e6
+
+
 def test_curve_is_the_best_that_never_falls(spark):
     make = random.Random(6)
     rows = [(round(make.random(), 1), float(make.random() < 0.4)) for _ in range(300)]
