@@ -84,3 +84,10 @@ def test_training_rows_are_spread_by_their_width(spark, monkeypatch):
     trees = delay_trees.fit_delay_trees(counts)
     assert trees.encoding.size > 200
     assert max(r["count"] for r in fitted[0]) * 4 * trees.encoding.size < 1.5 * 40_000
+
+
+def test_encoded_rows_are_spread_by_their_number(spark, tiny_dir, monkeypatch):
+    rows = load(spark, tiny_dir, "flight_records").count()
+    monkeypatch.setattr(modelling, "ROWS_PER_TASK", rows // 40)
+    examples = modelling.prepare(spark, tiny_dir, "tree")
+    assert max(r["count"] for r in examples.rows.groupBy(F.spark_partition_id()).count().collect()) <= 1.5 * rows / 40
