@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,10 @@ def tune_logistic_penalty(spark: SparkSession, base_dir: str, penalties: tuple[f
     """
     out = new_run_dir(spark, "logistic-penalty")
     examples = prepare(spark, base_dir, "present_linear", keep=True, vectors=True)
-    rows = examples.rows.withColumn("fold", split_bucket(FOLD_SEED) % FOLDS)
+    # Every fit reads the rows several times, so their folds are drawn once, and keys stay behind.
+    rows = examples.rows.select("label", "features", "split", (split_bucket(FOLD_SEED) % FOLDS).alias("fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    examples.rows.unpersist()
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     quality, chosen, final = {}, max(penalties), None
     sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}  # one row per fold
@@ -67,6 +70,6 @@ def tune_logistic_penalty(spark: SparkSession, base_dir: str, penalties: tuple[f
         final = held_out and held_out["auc"]
     result = [(p, quality.get(p), p == chosen, final if p == chosen else None) for p in penalties]
     spark.createDataFrame(result, "penalty double, cv_auc double, chosen boolean, test_auc double").coalesce(1).write.parquet(f"{out}/quality")
-    examples.rows.unpersist()
+    rows.unpersist()
     examples.encoding.release()
     return spark.read.parquet(f"{out}/quality")

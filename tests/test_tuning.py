@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from punctuality.jobs import tuning
 from punctuality.operators.ranking import area_under_curve, with_totals_before
 from punctuality.plans.features import Encoding
+from punctuality.schema import FLIGHT_KEY
 
 
 def test_running_totals_over_ranges(spark):
@@ -48,3 +49,10 @@ def test_too_few_rows_choose_the_largest_penalty(spark, tiny_dir, tmp_path):
     spark.read.parquet(f"{tiny_dir}/flight_records.parquet").limit(0).write.parquet(f"{tmp_path}/flight_records.parquet")
     rows = tuning.tune_logistic_penalty(spark, str(tmp_path), (0.1, 0.3)).collect()
     assert sorted(map(tuple, rows)) == [(0.1, None, False, None), (0.3, None, True, None)]
+
+
+def test_fits_read_no_flight_keys(spark, tiny_dir, monkeypatch):
+    read, fit = [], tuning.fit_penalties
+    monkeypatch.setattr(tuning, "fit_penalties", lambda train, penalties: read.append(train.columns) or fit(train, penalties))
+    tuning.tune_logistic_penalty(spark, tiny_dir, (0.3,))
+    assert len(read) == tuning.FOLDS and not {c for columns in read for c in columns} & set(FLIGHT_KEY)
