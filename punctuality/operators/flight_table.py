@@ -120,18 +120,19 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applie
         newer = F.col("_at").isNull() | (F.struct("REVISED_AT", "REVISION_ID") > F.struct("_at", "_id"))
         newest = winners.join(seen, FLIGHT_KEY, "left").where(newer).drop("_at", "_id")
     stored = read_current(spark, path, STORED_SCHEMA, [FLIGHT_MONTH]).where(is_any_of([FLIGHT_MONTH], months))
-    merged = apply_revisions(stored.select(*FLIGHT_COLUMNS), newest.drop(FLIGHT_MONTH), deduplicated=True)
-    merged = merged.persist(StorageLevel.DISK_ONLY)
-    # Months whose flights were all deleted are stored without rows, or their old version would show.
-    left = {tuple(r) for r in with_month(merged.select("FL_DATE")).select(FLIGHT_MONTH).distinct().collect()}
-    emptied = sorted((x for x in months if x not in left and x[0] is not None))
+    merged = apply_revisions(stored.select(*FLIGHT_COLUMNS), newest.drop(FLIGHT_MONTH), deduplicated=True, won=True)
     folders = partition_folders(spark, path, [FLIGHT_MONTH])
     touched = [f"/{FLIGHT_MONTH}={x[0]}" for x in months]
     size = sum(stored_bytes(spark, folders[x] + x) for x in touched if x in folders)
-    write_version(_laid_out(merged, month_bytes(merged, size)), path, [FLIGHT_MONTH], emptied)
+    # Flights are merged twice, but the first time with their keys alone: cheaper than keeping all of them on disk.
+    sizes = month_bytes(merged, size).persist(StorageLevel.MEMORY_AND_DISK)
+    # Months whose flights were all deleted are stored without rows, or their old version would show.
+    left = {r[FLIGHT_MONTH] for r in sizes.collect()}
+    emptied = sorted(x for x in months if x[0] not in left and x[0] is not None)
+    write_version(_laid_out(merged, sizes), path, [FLIGHT_MONTH], emptied)
     if applied_path is not None:
         # Recorded after the flight table, so a replay after a failure re-applies the same winners.
         upsert(spark, applied_path, newest.select(*APPLIED_COLUMNS), FLIGHT_KEY, partition_by=[FLIGHT_MONTH])
-    merged.unpersist()
+    sizes.unpersist()
     winners.unpersist()
     return len(months)

@@ -50,15 +50,16 @@ def revision_rows(winners: DataFrame) -> DataFrame:
     )
 
 
-def apply_revisions(flights: DataFrame, revisions: DataFrame, deduplicated: bool = False) -> DataFrame:
+def apply_revisions(flights: DataFrame, revisions: DataFrame, deduplicated: bool = False, won: bool = False) -> DataFrame:
     """Merge corrections: 'U' replaces or adds a flight, 'D' removes it.
 
     Keys without a revision keep their row; a 'D' for an unknown key does
     nothing. Applying the same revisions again changes nothing, and the order
-    in which revisions arrive does not matter.
+    in which revisions arrive does not matter. `deduplicated` flights and `won`
+    revisions have one row per key already.
     """
     base = flights if deduplicated else dedupe_flights(flights)
-    winners = winning_revisions(revisions)
+    winners = revisions if won else winning_revisions(revisions)
     kept = base.join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
     return kept.select(*FLIGHT_COLUMNS).unionByName(revision_rows(winners))
 

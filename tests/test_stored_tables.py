@@ -12,7 +12,9 @@ from punctuality.jobs.ingest import ingest_lines, read_ingested
 from punctuality.jobs.records import validate_flights
 from punctuality.operators.flight_table import merge_revisions, read_flight_table, write_flight_table
 from punctuality.operators.keyed_table import read_keyed, upsert
+from punctuality.operators.records import dedupe_flights
 from punctuality.schema import FEED_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA, REVISION_SCHEMA, TABLE_SCHEMAS
+from punctuality.sources.tables import load
 from punctuality.storage import new_run_dir
 
 
@@ -66,3 +68,12 @@ def test_jobs_accept_tables_without_rows(spark):
     folder = new_run_dir(spark, "empty-tables")
     flights.write.parquet(f"{folder}/flight_records.parquet")
     assert modelling.naive_bayes_job(spark, folder).count() <= 1
+
+
+def test_merge_keeps_no_copy_of_the_flights(spark, small_dir, monkeypatch):
+    flights, revisions = (load(spark, small_dir, x) for x in ("flight_records", "flight_revisions"))
+    path = write_flight_table(dedupe_flights(flights.where("YEAR = 2021 and MONTH = 3")), f"{new_run_dir(spark, 'merge')}/flights")
+    kept, persist = [], type(flights).persist
+    monkeypatch.setattr(type(flights), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    merge_revisions(spark, path, revisions.where("YEAR = 2021 and MONTH = 3"))
+    assert kept and not any("LOADED_AT" in columns for columns in kept)  # corrections don't have it
