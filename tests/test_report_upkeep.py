@@ -52,7 +52,7 @@ def test_only_changed_months_are_read_and_reruns_change_nothing(spark, tables):
     assert 0 < changes.count() <= 2 * revisions.count()
     month = revisions.select(F.date_format("FL_DATE", "yyyyMM")).first()[0]
     filters = re.findall(r"PartitionFilters: \[(.*?)\]", changes._jdf.queryExecution().executedPlan().toString())
-    assert filters and all(re.findall(r"\d{6}\b", x) == [month] for x in filters)
+    assert filters and all(re.findall(r"(?<![#\d])\d{6}\b", x) == [month] for x in filters)
     assert U.refresh_reports(spark, flights, reports) > before
     assert stored(spark, reports) == recount(spark, flights)
 
