@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import urlparse
 
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from punctuality.llm.store import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -26,6 +28,14 @@ def test_one_of_each_group_of_near_copies_stays(spark):
     assert sorted(kept, key=str) == sorted([(3, text), (None, other), (7, "something else"), (None, None), (None, None)], key=str)
 
 
+def test_documents_kept_between_steps_take_little_room(spark, small_dir, tmp_path):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").coalesce(1)
+    docs.write.parquet(f"{tmp_path}/plain")
+    size = lambda df: sum(os.path.getsize(urlparse(x).path) for x in df.inputFiles())
+    kept = stored(docs, "kept-documents")
+    assert kept.count() == docs.count() and size(kept) < 0.8 * size(spark.read.parquet(f"{tmp_path}/plain"))
+
+
 def test_texts_stay_when_no_language_can_be_learnt(spark):
     docs = spark.createDataFrame([(1, "a text", None, "a", 6), (2, "123", None, "a", 3), (3, None, None, "a", 0), (None, "é", None, "a", 1)], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
