@@ -106,6 +106,8 @@ def upsert(
             changed = changes.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
             match = [current[k].eqNullSafe(changed[f"_k_{k}"]) for k in keys]
             rows = current.join(changed, match, "left_anti").select(*changes.columns).unionByName(changes)
+        if partition_by:  # or every task would write a small file into every partition
+            rows = rows.hint("rebalance", *partition_by)
         write_version(rows, path, partition_by)
     finally:
         changes.unpersist()

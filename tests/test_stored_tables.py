@@ -35,6 +35,15 @@ def test_failed_upsert_leaves_the_table_and_can_be_repeated(spark, partition_by)
     assert read() == {(0, 100), (6, 6), *((i, i) for i in range(1, 6))}
 
 
+def test_upsert_writes_few_files_per_partition(spark):
+    path = f"{new_run_dir(spark, 'few-files')}/table"
+    rows = spark.range(0, 400, 1, 8).select("id", (F.col("id") % 5).cast("int").alias("part"))
+    for changes in (rows, rows.where("id < 100")):
+        upsert(spark, path, changes, ["id"], ["part"])
+        table = read_keyed(spark, path, ["id", "part"], ["part"])
+        assert table.count() == 400 and len(table.inputFiles()) == 5
+
+
 def flight(day: dt.date, number: int, **changed) -> dict:
     row = dict.fromkeys(FLIGHT_COLUMNS)
     row.update(YEAR=day.year, MONTH=day.month, FL_DATE=day, UNIQUE_CARRIER="A", FL_NUM=number, ORIGIN_AIRPORT_ID=1)
