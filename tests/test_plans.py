@@ -86,6 +86,17 @@ def test_training_rows_are_spread_by_their_width(spark, monkeypatch):
     assert max(r["count"] for r in fitted[0]) * 4 * trees.encoding.size < 1.5 * 40_000
 
 
+def test_forest_rows_do_not_grow_with_the_flights_of_a_combination(spark, monkeypatch):
+    monkeypatch.setattr(delay_trees, "FOREST_ROWS", 100)
+    for flights in (1, 5, 40):  # of each of 50 combinations
+        counts = spark.range(50).select(F.lit(flights).cast("bigint").alias("rows"))
+        parts = [r[0] for r in counts.select(delay_trees.forest_parts(50 * flights)).collect()]
+        assert min(parts) >= 1 and sum(parts) <= 50 + 100
+    few = spark.createDataFrame([(1,), (7,), (90,)], "rows bigint")
+    assert [r[0] for r in few.select(delay_trees.forest_parts(98)).collect()] == [1, 7, delay_trees.PARTS]
+
+
+
 def test_encoded_rows_are_spread_by_their_number(spark, tiny_dir, monkeypatch):
     rows = load(spark, tiny_dir, "flight_records").count()
     monkeypatch.setattr(modelling, "ROWS_PER_TASK", rows // 40)
