flight_table_refresh: size the written files without merging the flights twice

Symptom: A load merged the stored flights with the changes twice, once only to decide how many files each month gets, and summed the sizes of the delivery files twice.
Evidence: Over 0.06 GB of tables a run read 13,447,532 rows, planned 35 exchanges and shuffled 974 MB; 79 MB of that were parsed lines moved only to look up the size of their file.
Fix: A month's size after a merge now comes from its stored files plus the rows that the changes add. Only months with nothing but deletions are checked for flights that are left. The ingest sums the delivery sizes once and knows how few they are before it joins them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2440 -> 1962 s, shuffle 9.86 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 6.55 GB, longest task 69 -> 58 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10954 -> 9145 s, shuffle 58.84 -> 46.32 GB, spill 15.30 -> 14.79 GB, read 59.53 -> 39.52 GB, longest task 142 -> 134 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2388 -> 2191 s, shuffle 9.89 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 6.55 GB, longest task 59 -> 60 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -90,6 +90,18 @@ def changed_flights(spark: SparkSession, path: str, since: str, columns: list[st
     return both.groupBy(*columns).agg(F.sum("change").alias("change")).where("change <> 0")
 
 
+def _merged_bytes(stored: DataFrame, held: dict[int | None, int], upserts: dict[int | None, int]) -> DataFrame:
+    """Estimated stored bytes per month after a merge: the bytes `held` before, and those of as many rows as `upserts` tells.
+
+    A row's bytes are taken from the largest month, so the other months aren't read for this.
+    """
+    largest = max(held, key=held.get, default=None)
+    rows = stored.where(is_any_of([FLIGHT_MONTH], [(largest,)])).count() if held else 0
+    row_bytes = held[largest] / rows if rows else 0
+    months = [F.struct(F.lit(x).cast("int").alias(FLIGHT_MONTH), F.lit(float(held.get(x, 0) + upserts.get(x, 0) * row_bytes)).alias("bytes")) for x in held | upserts]
+    return stored.sparkSession.range(1).select(F.inline(F.array(*months)))
+
+
 def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applied_path: str | None = None) -> int:
     """Upsert and delete corrections in the stored table; returns the months rewritten.
 
@@ -120,19 +132,20 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applie
         newer = F.col("_at").isNull() | (F.struct("REVISED_AT", "REVISION_ID") > F.struct("_at", "_id"))
         newest = winners.join(seen, FLIGHT_KEY, "left").where(newer).drop("_at", "_id")
     stored = read_current(spark, path, STORED_SCHEMA, [FLIGHT_MONTH]).where(is_any_of([FLIGHT_MONTH], months))
-    merged = apply_revisions(stored.select(*FLIGHT_COLUMNS), newest.drop(FLIGHT_MONTH), deduplicated=True, won=True)
+    merge = lambda flights, changes: apply_revisions(flights.select(*FLIGHT_COLUMNS), changes.drop(FLIGHT_MONTH), deduplicated=True, won=True)
+    upserts = dict(newest.where("CHANGE_TYPE = 'U'").groupBy(FLIGHT_MONTH).count().collect())
     folders = partition_folders(spark, path, [FLIGHT_MONTH])
-    touched = [f"/{FLIGHT_MONTH}={x[0]}" for x in months]
-    size = sum(stored_bytes(spark, folders[x] + x) for x in touched if x in folders)
-    # Flights are merged twice, but the first time with their keys alone: cheaper than keeping all of them on disk.
-    sizes = month_bytes(merged, size).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = {x[0]: f"/{FLIGHT_MONTH}={x[0]}" for x in months}
+    held = {month: stored_bytes(spark, folders[x] + x) for month, x in touched.items() if x in folders}
     # Months whose flights were all deleted are stored without rows, or their old version would show.
-    left = {r[FLIGHT_MONTH] for r in sizes.collect()}
-    emptied = sorted(x for x in months if x[0] not in left and x[0] is not None)
-    write_version(_laid_out(merged, sizes), path, [FLIGHT_MONTH], emptied)
+    emptied = [x for x in months if x[0] not in upserts and x[0] is not None]
+    if emptied:
+        within = is_any_of([FLIGHT_MONTH], emptied)
+        left = with_month(merge(stored.where(within), newest.where(within))).select(FLIGHT_MONTH).distinct().collect()
+        emptied = sorted({*emptied} - {tuple(r) for r in left})
+    write_version(_laid_out(merge(stored, newest), _merged_bytes(stored, held, upserts)), path, [FLIGHT_MONTH], emptied)
     if applied_path is not None:
         # Recorded after the flight table, so a replay after a failure re-applies the same winners.
         upsert(spark, applied_path, newest.select(*APPLIED_COLUMNS), FLIGHT_KEY, partition_by=[FLIGHT_MONTH])
-    sizes.unpersist()
     winners.unpersist()
     return len(months)

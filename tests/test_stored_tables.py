@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from punctuality.jobs import modelling
 from punctuality.jobs.ingest import ingest_lines, read_ingested
 from punctuality.jobs.records import validate_flights
+from punctuality.operators import flight_table
 from punctuality.operators.flight_table import merge_revisions, read_flight_table, write_flight_table
 from punctuality.operators.keyed_table import read_keyed, upsert
 from punctuality.operators.records import dedupe_flights
@@ -86,3 +87,31 @@ def test_merge_keeps_no_copy_of_the_flights(spark, small_dir, monkeypatch):
     monkeypatch.setattr(type(flights), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
     merge_revisions(spark, path, revisions.where("YEAR = 2021 and MONTH = 3"))
     assert kept and not any("LOADED_AT" in columns for columns in kept)  # corrections don't have it
+
+
+def test_file_sizes_after_a_merge_come_without_reading_the_flights(spark, monkeypatch):
+    rows = [tuple(flight(dt.date(2024, month, 1 + n % 28), n)[c] for c in FLIGHT_COLUMNS) for month, n in [*((3, n) for n in range(200)), (4, 0)]]
+    path = write_flight_table(spark.createDataFrame(rows, FLIGHT_SCHEMA), f"{new_run_dir(spark, 'merge-sizes')}/flights")
+    changes = [(n, "U", dt.datetime(2024, 7, 1), *[flight(dt.date(2024, month, 1), 1000 + n)[c] for c in FEED_COLUMNS]) for month, n in [(3, 0), (4, 1), *((5, n) for n in range(2, 202))]]
+    sizes, lay_out = [], flight_table.bucket_by_size
+    monkeypatch.setattr(flight_table, "bucket_by_size", lambda df, groups, sized, *rest, **more: sizes.append(sized) or lay_out(df, groups, sized, *rest, **more))
+    merge_revisions(spark, path, spark.createDataFrame(changes, REVISION_SCHEMA))
+    assert len(sizes) == 1 and not sizes[0].inputFiles()
+    march, april, may = (r.bytes for r in sizes[0].orderBy("FLIGHT_MONTH").collect())
+    assert april < march and 0.9 * march < may < 1.1 * march  # a month that comes with the changes is sized by its rows
+
+
+def test_merge_deletes_in_a_month_without_other_changes(spark):
+    rows = [tuple(flight(dt.date(2024, month, 1), n)[c] for c in FLIGHT_COLUMNS) for month, n in [(3, 1), (3, 2), (4, 1), (5, 1)]]
+    path = write_flight_table(spark.createDataFrame(rows, FLIGHT_SCHEMA), f"{new_run_dir(spark, 'merge-deletes')}/flights")
+    gone = [(i, "D", dt.datetime(2024, 7, 1), *[flight(dt.date(2024, month, 1), 1)[c] for c in FEED_COLUMNS]) for i, month in enumerate((3, 4))]
+    assert merge_revisions(spark, path, spark.createDataFrame(gone, REVISION_SCHEMA)) == 2
+    assert sorted((r.MONTH, r.FL_NUM) for r in read_flight_table(spark, path).collect()) == [(3, 2), (5, 1)]
+
+
+def test_merge_matches_no_flight_with_an_incomplete_key(spark):
+    rows = [tuple(flight(dt.date(2024, 3, 1), n)[c] for c in FLIGHT_COLUMNS) for n in (None, None, 1, 1, 2, 2)]
+    path = write_flight_table(spark.createDataFrame(rows, FLIGHT_SCHEMA), f"{new_run_dir(spark, 'merge-nulls')}/flights")
+    changes = [(i, kind, dt.datetime(2024, 7, 1), *[flight(dt.date(2024, 3, 1), n)[c] for c in FEED_COLUMNS]) for i, (kind, n) in enumerate([("U", None), (None, 1)])]
+    merge_revisions(spark, path, spark.createDataFrame(changes, REVISION_SCHEMA))
+    assert sorted(r.FL_NUM or 0 for r in read_flight_table(spark, path).collect()) == [0, 0, 0, 2, 2]
