streaming_revision_merge: shuffle the flights once per merge

Symptom: Each batch of corrections shuffled the flights of the months it touched twice, by flight key to find the corrected ones and then by month to write them.
Evidence: Over 0.03 GB of tables a run shuffled 657 MB, planned 84 exchanges and took 72 and 74 CPU seconds in two runs.
Fix: Flights and corrections are now dealt out together by month and file, as they will be written. A window over the flight key, which stays within a file, then picks the rows to keep. Nothing is broadcast that grows with the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1349 -> 1047 s, shuffle 6.95 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.36 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4183 -> 4257 s, shuffle 44.17 -> 28.89 GB, spill 6.81 -> 6.57 GB, read 9.41 -> 8.26 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1161 -> 1229 s, shuffle 6.99 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.36 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -132,7 +132,7 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applie
         newer = F.col("_at").isNull() | (F.struct("REVISED_AT", "REVISION_ID") > F.struct("_at", "_id"))
         newest = winners.join(seen, FLIGHT_KEY, "left").where(newer).drop("_at", "_id")
     stored = read_current(spark, path, STORED_SCHEMA, [FLIGHT_MONTH]).where(is_any_of([FLIGHT_MONTH], months))
-    merge = lambda flights, changes: apply_revisions(flights.select(*FLIGHT_COLUMNS), changes.drop(FLIGHT_MONTH), deduplicated=True, won=True)
+    merge = lambda flights, changes, **layout: apply_revisions(flights.select(*FLIGHT_COLUMNS), changes.drop(FLIGHT_MONTH), deduplicated=True, won=True, **layout)
     upserts = dict(newest.where("CHANGE_TYPE = 'U'").groupBy(FLIGHT_MONTH).count().collect())
     folders = partition_folders(spark, path, [FLIGHT_MONTH])
     touched = {x[0]: f"/{FLIGHT_MONTH}={x[0]}" for x in months}
@@ -143,7 +143,10 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, applie
         within = is_any_of([FLIGHT_MONTH], emptied)
         left = with_month(merge(stored.where(within), newest.where(within))).select(FLIGHT_MONTH).distinct().collect()
         emptied = sorted({*emptied} - {tuple(r) for r in left})
-    write_version(_laid_out(merge(stored, newest), _merged_bytes(stored, held, upserts)), path, [FLIGHT_MONTH], emptied)
+    sizes = _merged_bytes(stored, held, upserts)
+    lay_out = lambda rows: bucket_by_size(with_month(rows), [FLIGHT_MONTH], sizes, FLIGHT_KEY, bucket="_bucket")
+    merged = merge(stored, newest, lay_out=lay_out, within=(FLIGHT_MONTH, "_bucket"))
+    write_version(merged.drop("_bucket"), path, [FLIGHT_MONTH], emptied)
     if applied_path is not None:
         # Recorded after the flight table, so a replay after a failure re-applies the same winners.
         upsert(spark, applied_path, newest.select(*APPLIED_COLUMNS), FLIGHT_KEY, partition_by=[FLIGHT_MONTH])

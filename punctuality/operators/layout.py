@@ -46,14 +46,18 @@ def bucket_by_size(
     group_bytes: DataFrame,
     hash_cols: list[str],
     target: int = TARGET_FILE_BYTES,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Repartition `df` so each group is split into ceil(bytes / target) buckets.
 
     `group_bytes` has the `groups` columns and `bytes`, one row per group. The
     bucket counts are joined in; rows of a group go to a bucket by a hash of
-    `hash_cols`.
+    `hash_cols`. `bucket` names a column to keep the bucket's number in: with the
+    groups, it lets later steps work within the buckets without another shuffle.
     """
     files = F.greatest(F.ceil(F.col("bytes") / F.lit(target)).cast("int"), F.lit(1))
     sized = df.join(group_bytes.select(*groups, files.alias("_files")), groups, "left")
-    bucket = F.pmod(F.hash(*[F.col(c) for c in hash_cols]), F.coalesce("_files", F.lit(1)))
-    return sized.repartition(*[F.col(c) for c in groups], bucket).select(*df.columns)
+    number = F.pmod(F.hash(*[F.col(c) for c in hash_cols]), F.coalesce("_files", F.lit(1)))
+    if bucket:
+        return sized.select(*df.columns, number.alias(bucket)).repartition(*groups, bucket)
+    return sized.repartition(*[F.col(c) for c in groups], number).select(*df.columns)

@@ -9,11 +9,13 @@ every copy travelling to one reducer as a window sort would require.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from punctuality.functions.columns import any_null
 from punctuality.schema import CAUSES, FLIGHT_COLUMNS, FLIGHT_KEY
 
 
@@ -44,24 +46,34 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def revision_rows(winners: DataFrame) -> DataFrame:
-    """Winning 'U' revisions as flight rows, delivered at their revision time."""
-    return winners.where(F.col("CHANGE_TYPE") == "U").select(
-        *[F.col("REVISED_AT").alias(c) if c == "LOADED_AT" else F.col(c) for c in FLIGHT_COLUMNS]
+    """Winning revisions as flight rows, delivered at their revision time; `_stays` tells those that are 'U'."""
+    return winners.select(
+        *[F.col("REVISED_AT").alias(c) if c == "LOADED_AT" else F.col(c) for c in FLIGHT_COLUMNS],
+        F.col("CHANGE_TYPE").eqNullSafe("U").alias("_stays"), F.lit(True).alias("_revision"),
     )
 
 
-def apply_revisions(flights: DataFrame, revisions: DataFrame, deduplicated: bool = False, won: bool = False) -> DataFrame:
+def apply_revisions(
+    flights: DataFrame, revisions: DataFrame, deduplicated: bool = False, won: bool = False,
+    lay_out: Callable[[DataFrame], DataFrame] | None = None, within: tuple[str, ...] = (),
+) -> DataFrame:
     """Merge corrections: 'U' replaces or adds a flight, 'D' removes it.
 
     Keys without a revision keep their row; a 'D' for an unknown key does
     nothing. Applying the same revisions again changes nothing, and the order
     in which revisions arrive does not matter. `deduplicated` flights and `won`
     revisions have one row per key already.
+
+    `lay_out` can deal the rows out as they will be written, by the columns
+    `within` that it adds. They follow from the key, so flights meet their
+    revisions there, and the rows are shuffled once for both.
     """
     base = flights if deduplicated else dedupe_flights(flights)
     winners = revisions if won else winning_revisions(revisions)
-    kept = base.join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
-    return kept.select(*FLIGHT_COLUMNS).unionByName(revision_rows(winners))
+    rows = base.select(*FLIGHT_COLUMNS, F.lit(True).alias("_stays"), F.lit(False).alias("_revision")).unionByName(revision_rows(winners))
+    rows = lay_out(rows) if lay_out else rows
+    revised = F.max("_revision").over(Window.partitionBy(*within, *FLIGHT_KEY)) & ~any_null(FLIGHT_KEY)  # nulls match nothing
+    return rows.withColumn("_revised", revised).where("_stays AND (_revision OR NOT _revised)").select(*FLIGHT_COLUMNS, *within)
 
 
 # --------------------------------------------------------------- validation

@@ -115,3 +115,14 @@ def test_merge_matches_no_flight_with_an_incomplete_key(spark):
     changes = [(i, kind, dt.datetime(2024, 7, 1), *[flight(dt.date(2024, 3, 1), n)[c] for c in FEED_COLUMNS]) for i, (kind, n) in enumerate([("U", None), (None, 1)])]
     merge_revisions(spark, path, spark.createDataFrame(changes, REVISION_SCHEMA))
     assert sorted(r.FL_NUM or 0 for r in read_flight_table(spark, path).collect()) == [0, 0, 0, 2, 2]
+
+
+def test_merge_shuffles_the_flights_once(spark, monkeypatch):
+    rows = [tuple(flight(dt.date(2024, 3, 1), n)[c] for c in FLIGHT_COLUMNS) for n in range(9)]
+    path = write_flight_table(spark.createDataFrame(rows, FLIGHT_SCHEMA), f"{new_run_dir(spark, 'merge-shuffles')}/flights")
+    plans, write = [], flight_table.write_version
+    monkeypatch.setattr(flight_table, "write_version", lambda df, *rest: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *rest))
+    change = (1, "U", dt.datetime(2024, 7, 1), *[flight(dt.date(2024, 3, 1), 1)[c] for c in FEED_COLUMNS])
+    merge_revisions(spark, path, spark.createDataFrame([change], REVISION_SCHEMA))
+    together, _, apart = plans[0].partition("Union")  # flights and corrections are shuffled together, and not before
+    assert together.count("Exchange hashpartitioning") == 1 and "LeftAnti" not in apart
