streaming_daily_delay_counts: store each month in one file again

Symptom: The daily counts took far more CPU than their few rows need, and each batch was slower to read back.
Evidence: Streams that keep state run without adaptive execution, where Spark ignores the rebalance hint. Every task then wrote a small file into every month: 1,186 files for 60 months over 1.5 million flights. Over 150,000 flights a run took 28.2 s of executor CPU and 637 tasks.
Fix: Without adaptive execution, upserted rows are dealt out by their partition columns before they are written. A month of daily counts has one row per day and airport, so one task holds it easily.
Effect: at 1 GB of input CPU 1514 -> 638 s, shuffle 0.05 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.40 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 1805 -> 1148 s, shuffle 0.12 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.32 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 135 -> 102 MB; with hot keys, at 1 GB of input CPU 1241 -> 615 s, shuffle 0.04 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 135 -> 102 MB.

@@ -107,7 +107,9 @@ def upsert(
             match = [current[k].eqNullSafe(changed[f"_k_{k}"]) for k in keys]
             rows = current.join(changed, match, "left_anti").select(*changes.columns).unionByName(changes)
         if partition_by:  # or every task would write a small file into every partition
-            rows = rows.hint("rebalance", *partition_by)
+            # Streams that keep state run without adaptive execution, and Spark then ignores the hint.
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            rows = rows.hint("rebalance", *partition_by) if adaptive else rows.repartition(*partition_by)
         write_version(rows, path, partition_by)
     finally:
         changes.unpersist()

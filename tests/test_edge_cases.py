@@ -168,6 +168,24 @@ def test_watermark_finalises_days_and_drops_rows_past_the_allowance(spark):
     assert d(2024, 2, 20) not in got
 
 
+def test_daily_counts_are_stored_in_one_file_per_month(spark):
+    from punctuality.operators.keyed_table import read_keyed
+    from punctuality.schema import FLIGHT_SCHEMA
+    from punctuality.storage import new_run_dir
+    from punctuality.streaming.flight_streams import start_daily_counts
+
+    run = new_run_dir(spark, "daily-files")
+    none = spark.createDataFrame([], FLIGHT_SCHEMA)
+    for _ in range(2):
+        days = spark.range(90).selectExpr("date_add(DATE'2024-01-01', CAST(id AS INT)) AS FL_DATE", "CAST(id % 7 AS INT) AS ORIGIN_AIRPORT_ID")
+        days = days.unionByName(spark.sql("SELECT CAST(NULL AS DATE) AS FL_DATE, CAST(NULL AS INT) AS ORIGIN_AIRPORT_ID"))
+        none.unionByName(days, allowMissingColumns=True).write.mode("append").parquet(f"{run}/landing")
+        start_daily_counts(spark, f"{run}/landing", f"{run}/daily", f"{run}/ck").awaitTermination()
+    counts = read_keyed(spark, f"{run}/daily", ["FL_DATE", "ORIGIN_AIRPORT_ID", "flights"], ["FL_MONTH"])
+    assert len(counts.inputFiles()) == 4  # three months, and flights without a date
+    assert counts.count() == 91 and {r.flights for r in counts.collect()} == {2}
+
+
 def test_streaming_merge_keeps_the_latest_revision_when_an_older_one_arrives_late(spark):
     import datetime as dt
 
